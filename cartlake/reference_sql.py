@@ -1,0 +1,44 @@
+"""DuckDB statements of what some reports return, written independently of the Spark
+code and used to test it. Each file in ``operators/sql`` holds one query body; reports
+built on cleaned transactions or on other reports get those as common table expressions.
+Tables are read under their raw names (transactions, products, clickstream, ...)."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "operators" / "sql"
+
+# query -> the reports it reads as CTEs (cleaned transactions are a CTE block of their own)
+DEPENDS = {
+    "daily_kpis": ["clean"],
+    "customer_metrics": ["clean"],
+    "customer_segments": ["clean", "customer_metrics"],
+    "customer_ltv": ["clean", "customer_metrics", "customer_segments"],
+    "top_products": ["clean"],
+    "etl_row_counts": ["clean"],
+    "funnel_counts": [],
+    "storage_usage": [],
+    "route_files": [],
+    "late_arrivals": [],
+}
+
+
+def _read(name: str) -> str:
+    lines = (SQL_DIR / f"{name}.sql").read_text().splitlines()
+    return "\n".join(line for line in lines if not line.startswith("--")).strip()
+
+
+def query(name: str) -> str:
+    ctes = []
+    for dep in DEPENDS[name]:
+        if dep == "clean":
+            ctes.append(_read("clean_transactions"))
+        else:
+            ctes.append(f"{dep} AS (\n{_read(dep)}\n)")
+    body = _read(name)
+    return f"WITH {',\n'.join(ctes)}\n{body}" if ctes else body
+
+
+def all_queries() -> dict[str, str]:
+    return {name: query(name) for name in DEPENDS}

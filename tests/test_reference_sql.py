@@ -1,0 +1,42 @@
+"""Each report with a DuckDB statement must return the same rows as that statement."""
+
+import pytest
+
+from cartlake import reference_sql
+from cartlake.plans import checks, reports
+from tests.helpers import duck, same_rows
+
+JOBS = {
+    "daily_kpis": reports.daily_kpis,
+    "customer_metrics": reports.customer_metrics,
+    "customer_segments": reports.customer_segments,
+    "customer_ltv": reports.customer_ltv,
+    "top_products": reports.top_products,
+    "etl_row_counts": reports.etl_row_counts,
+    "funnel_counts": reports.funnel_counts,
+    "storage_usage": checks.storage_usage,
+    "route_files": checks.route_files,
+    "late_arrivals": reports.late_arrivals,
+}
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql.DEPENDS))
+def test_matches_reference_sql(spark, sf001, name):
+    df = JOBS[name](spark, sf001)
+    cols, expected = duck(sf001, reference_sql.query(name))
+    assert df.columns == cols
+    ok, why = same_rows([tuple(r) for r in df.collect()], expected)
+    assert ok, why
+
+
+def test_every_reference_has_a_job():
+    assert set(JOBS) == set(reference_sql.DEPENDS)
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql.DEPENDS))
+def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
+    odd = f"{data_dir}/odd"
+    df = JOBS[name](spark, odd)
+    cols, expected = duck(odd, reference_sql.query(name))
+    ok, why = same_rows([tuple(r) for r in df.collect()], expected)
+    assert ok, why
