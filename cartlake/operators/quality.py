@@ -67,13 +67,13 @@ def table_checks(df: DataFrame, table: str, *, min_rows: int | None = None,
         frac = F.when(rows > 0, F.col(f"_null_{i}") / rows).otherwise(F.lit(0.0))
         structs.append(_row(table, "null_pct", c, frac, null_limit, frac <= null_limit,
                             F.format_string("null fraction %.4f above %.4f", frac,
-                                            F.lit(null_limit))))
+                                            F.lit(float(null_limit)))))
     if fresh_column:
         age = (F.unix_micros(as_of_lit(as_of)) - F.unix_micros(F.col("_newest"))) / 3.6e9
         structs.append(_row(table, "freshness", fresh_column, age, max_age_hours,
                             age <= max_age_hours,
                             F.coalesce(F.format_string("newest row %.2f hours old, limit %.0f",
-                                                       age, F.lit(max_age_hours)),
+                                                       age, F.lit(float(max_age_hours))),
                                        F.lit("no timestamps"))))
     return _rows(agg, structs)
 
