@@ -9,7 +9,8 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "operators" / "sql"
 
-# query -> the reports it reads as CTEs (cleaned transactions are a CTE block of their own)
+# query -> what it reads as CTEs: "clean" (cleaned transactions), "products" (the
+# conformed catalog) or another report
 DEPENDS = {
     "daily_kpis": ["clean"],
     "customer_metrics": ["clean"],
@@ -21,6 +22,21 @@ DEPENDS = {
     "storage_usage": [],
     "route_files": [],
     "late_arrivals": [],
+    "conform_products": ["products"],
+    "gross_daily_kpis": ["clean"],
+    "daily_revenue": ["clean"],
+    "volume_trend": ["clean"],
+    "top_customers": ["clean"],
+    "ltv_tiers": ["clean"],
+    "profile_transactions": ["clean"],
+    "quarantine_rows": [],
+    "top_product_names": ["clean"],
+    "revenue_by_category": ["clean", "products"],
+    "return_rates": ["clean", "products"],
+    "top_products_by_category": ["clean", "products"],
+    "enrich_products": ["clean", "products"],
+    "category_summary": ["products"],
+    "profile_products": ["products"],
 }
 
 
@@ -34,10 +50,17 @@ def query(name: str) -> str:
     for dep in DEPENDS[name]:
         if dep == "clean":
             ctes.append(_read("clean_transactions"))
+        elif dep == "products":
+            ctes.append(f"conformed_products AS (\n{_read('conformed_products')}\n)")
         else:
             ctes.append(f"{dep} AS (\n{_read(dep)}\n)")
     body = _read(name)
-    return f"WITH {',\n'.join(ctes)}\n{body}" if ctes else body
+    if not ctes:
+        return body
+    if body.upper().startswith("WITH "):
+        # the report's own CTEs follow the shared ones in a single WITH clause
+        return f"WITH {',\n'.join(ctes)},\n{body[5:]}"
+    return f"WITH {',\n'.join(ctes)}\n{body}"
 
 
 def all_queries() -> dict[str, str]:
