@@ -246,8 +246,12 @@ def sessionize(clicks: DataFrame, gap_seconds: int = 30 * 60,
         F.last("last_start", ignorenulls=True)
         .over(by_customer.rowsBetween(Window.unboundedPreceding, -1)).alias("open_start"),
     )
+    # Events tied on time with a session's first event belong to that session, so the
+    # first event sorts ahead of its ties.
+    in_bucket_starts_first = Window.partitionBy("customer_id", "bucket").orderBy(
+        "timestamp", F.desc("is_start"))
     running = F.max(F.when(F.col("is_start"), F.col("timestamp"))).over(
-        in_bucket.rowsBetween(Window.unboundedPreceding, 0))
+        in_bucket_starts_first.rowsBetween(Window.unboundedPreceding, 0))
     assigned = flagged.join(carried, ["customer_id", "bucket"]).withColumn(
         "session_start", F.coalesce(running, F.col("open_start")))
 

@@ -37,8 +37,25 @@ DEPENDS = {
     "enrich_products": ["clean", "products"],
     "category_summary": ["products"],
     "profile_products": ["products"],
+    "conversion_funnel": ["funnel_counts"],
+    "event_funnel_daily": ["funnel_counts"],
+    "event_funnel_total": [],
+    "session_funnel_month": [],
+    "session_metrics": [],
+    "clickstream_rollup": [],
+    "profile_clickstream": [],
+    "mask_pii": [],
+    "conform_reviews": [],
+    "profile_reviews": [],
+    "top_rated_products": [],
+    "co_purchases": ["clean"],
+    "sessionize": [],
 }
 
+# Statements that leave out a free-text column of the query (its derived id); tests
+# compare the other columns, and they are not offered as whole-result statements.
+PARTIAL = {"sessionize": ("derived_session_id",)}
+
 
 def _read(name: str) -> str:
     lines = (SQL_DIR / f"{name}.sql").read_text().splitlines()
@@ -64,4 +81,4 @@ def query(name: str) -> str:
 
 
 def all_queries() -> dict[str, str]:
-    return {name: query(name) for name in DEPENDS}
+    return {name: query(name) for name in DEPENDS if name not in PARTIAL}

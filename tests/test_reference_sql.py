@@ -32,15 +32,33 @@ JOBS = {
     "enrich_products": reports.enrich_products,
     "category_summary": reports.category_summary,
     "profile_products": reports.profile_products,
+    "conversion_funnel": reports.conversion_funnel,
+    "event_funnel_daily": reports.event_funnel_daily,
+    "event_funnel_total": reports.event_funnel_total,
+    "session_funnel_month": reports.session_funnel_month,
+    "session_metrics": reports.session_metrics,
+    "clickstream_rollup": reports.clickstream_rollup,
+    "profile_clickstream": reports.profile_clickstream,
+    "mask_pii": reports.mask_pii,
+    "conform_reviews": etl.conform_reviews,
+    "profile_reviews": reports.profile_reviews,
+    "top_rated_products": reports.top_rated_products,
+    "co_purchases": reports.co_purchases,
+    "sessionize": reports.sessionize,
 }
 
 
+def _spark_rows(df, name):
+    dropped = reference_sql.PARTIAL.get(name, ())
+    return df.drop(*dropped), [tuple(r) for r in df.drop(*dropped).collect()]
+
+
 @pytest.mark.parametrize("name", sorted(reference_sql.DEPENDS))
 def test_matches_reference_sql(spark, sf001, name):
-    df = JOBS[name](spark, sf001)
+    df, rows = _spark_rows(JOBS[name](spark, sf001), name)
     cols, expected = duck(sf001, reference_sql.query(name))
     assert df.columns == cols
-    ok, why = same_rows([tuple(r) for r in df.collect()], expected)
+    ok, why = same_rows(rows, expected)
     assert ok, why
 
 
@@ -51,7 +69,7 @@ def test_every_reference_has_a_job():
 @pytest.mark.parametrize("name", sorted(reference_sql.DEPENDS))
 def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
     odd = f"{data_dir}/odd"
-    df = JOBS[name](spark, odd)
+    _, rows = _spark_rows(JOBS[name](spark, odd), name)
     cols, expected = duck(odd, reference_sql.query(name))
-    ok, why = same_rows([tuple(r) for r in df.collect()], expected)
+    ok, why = same_rows(rows, expected)
     assert ok, why
