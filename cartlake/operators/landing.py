@@ -49,7 +49,8 @@ def flag_large_files(files: DataFrame, limit: int = LARGE_FILE_BYTES) -> DataFra
 
 
 def _extension(path: Column) -> Column:
-    return F.regexp_extract(path, r"\.([^./]*)$", 1)
+    """The text after the last '.' of the path; null when there is none."""
+    return F.when(path.contains("."), F.substring_index(path, ".", -1))
 
 
 def _expected(dataset: Column) -> Column:
@@ -64,7 +65,7 @@ def check_file_format(files: DataFrame) -> DataFrame:
     return routed.select(
         "path", "dataset", _extension(F.col("path")).alias("extension"),
         _expected(F.col("dataset")).alias("expected"),
-    ).withColumn("format_ok", F.col("extension") == F.col("expected"))
+    ).withColumn("format_ok", F.coalesce(F.col("extension") == F.col("expected"), F.lit(False)))
 
 
 def utf8_ok(content: Column) -> Column:
@@ -227,7 +228,8 @@ def validate_files(files: DataFrame, ledger: DataFrame, large_limit: int = LARGE
     joined = base.join(schema, "path", "left").join(dups, "path", "left")
 
     unknown = F.col("dataset").isNull()
-    bad_ext = ~unknown & (F.col("extension") != _expected(F.col("dataset")))
+    bad_ext = ~unknown & ~F.coalesce(F.col("extension") == _expected(F.col("dataset")),
+                                      F.lit(False))
     bad_utf8 = ~unknown & ~bad_ext & ~F.col("utf8")
     stopped = unknown | bad_ext | bad_utf8
     early_error = (

@@ -67,9 +67,9 @@ def retention_plan(listing: DataFrame, as_of: str = DEFAULT_AS_OF,
     spark = listing.sparkSession
     rules = spark.createDataFrame(
         list(policy), "zone string, infrequent int, archive int, expire int")
-    age_seconds = F.unix_timestamp(as_of_lit(as_of)) - F.unix_timestamp("modification_time")
+    age_micros = F.unix_micros(as_of_lit(as_of)) - F.unix_micros(F.col("modification_time"))
     files = listing.select("path", _zone().alias("zone"),
-                           F.floor(age_seconds / 86400).cast("int").alias("age_days"))
+                           F.floor(age_micros / 86_400_000_000).cast("int").alias("age_days"))
     joined = files.join(F.broadcast(rules), "zone", "left")
     age = F.col("age_days")
     action = (

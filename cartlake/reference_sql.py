@@ -50,11 +50,22 @@ DEPENDS = {
     "top_rated_products": [],
     "co_purchases": ["clean"],
     "sessionize": [],
+    "check_range": [],
+    "check_references": ["clean"],
+    "check_business_rules": ["clean"],
+    "quality_trends": [],
+    "quality_suite": ["clean", "products"],
+    "file_manifest": [],
+    "retention_plan": [],
+    "flag_large_files": [],
+    "check_file_format": [],
+    "check_file_encoding": [],
+    "find_duplicate_files": [],
 }
 
 # Statements that leave out a free-text column of the query (its derived id); tests
 # compare the other columns, and they are not offered as whole-result statements.
-PARTIAL = {"sessionize": ("derived_session_id",)}
+PARTIAL = {"sessionize": ("derived_session_id",), "quality_suite": ("reason",)}
 
 
 def _read(name: str) -> str:
