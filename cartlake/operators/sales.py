@@ -274,8 +274,7 @@ def current_kpis(tx: DataFrame, clicks: DataFrame, as_of: str = DEFAULT_AS_OF,
     sales = (
         between_dates(tx.where(completed()), start_prev, end)
         .groupBy(period("transaction_date").alias("period"))
-        .agg(F.sum("total_amount").cast("decimal(38,10)").alias("revenue"),
-             F.count(F.lit(1)).alias("orders"))
+        .agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("orders"))
     )
     sessions = (
         clicks.where((F.col("timestamp") >= F.lit(start_prev).cast("timestamp"))
@@ -291,11 +290,10 @@ def current_kpis(tx: DataFrame, clicks: DataFrame, as_of: str = DEFAULT_AS_OF,
         .join(sessions, "period", "left")
         .select(
             "period",
-            F.coalesce("revenue", F.lit(0)).cast("decimal(38,10)").alias("revenue"),
-            F.coalesce("orders", F.lit(0)).cast("decimal(38,10)").alias("orders"),
-            F.try_divide("revenue", "orders").cast("decimal(38,10)").alias("avg_order_value"),
-            F.try_divide(F.col("buying").cast("decimal(38,10)") * 100, F.col("sessions"))
-            .cast("decimal(38,10)").alias("conversion_rate"),
+            F.coalesce("revenue", F.lit(0)).cast("double").alias("revenue"),
+            F.coalesce("orders", F.lit(0)).cast("double").alias("orders"),
+            (F.col("revenue").cast("double") / F.col("orders")).alias("avg_order_value"),
+            (F.col("buying") * F.lit(100.0) / F.col("sessions")).alias("conversion_rate"),
         )
     )
     long = periods.select(
@@ -311,8 +309,8 @@ def current_kpis(tx: DataFrame, clicks: DataFrame, as_of: str = DEFAULT_AS_OF,
     )
     return wide.select(
         "metric",
-        F.col("cur").cast("double").alias("current"),
-        F.col("prev").cast("double").alias("previous"),
+        F.col("cur").alias("current"),
+        F.col("prev").alias("previous"),
         F.when(F.col("prev") != 0, ratio_pct(F.col("cur") - F.col("prev"), F.col("prev")))
         .alias("change_pct"),
     )

@@ -61,6 +61,20 @@ DEPENDS = {
     "check_file_format": [],
     "check_file_encoding": [],
     "find_duplicate_files": [],
+    "transaction_etl": ["clean"],
+    "conform_clickstream": [],
+    "export_csv": ["clean"],
+    "export_jsonl": [],
+    "scan_table": ["clean"],
+    "reprocess_date": ["clean"],
+    "refresh_partitions": ["clean"],
+    "stream_funnel": [],
+    "merge_master": ["clean", "products"],
+    "product_performance": ["clean", "products"],
+    "revenue_trend": ["clean"],
+    "detect_anomalies": ["clean"],
+    "current_kpis": ["clean"],
+    "schema_drift": [],
 }
 
 # Statements that leave out a free-text column of the query (its derived id); tests
