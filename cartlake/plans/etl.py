@@ -375,9 +375,15 @@ def validate_landing(spark: SparkSession, landing_files: DataFrame, ledger: Data
     return stored
 
 
-def validate_files(spark: SparkSession, root: str) -> DataFrame:
-    lake = open_lake(spark, root)
-    return landing.validate_files(lake.raw("landing_files"), lake.raw("file_ledger"))
+def validate_files(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Verdicts for every landing file; the hashes of valid files are appended to a copy
+    of the ledger kept with the verdicts."""
+    lake = open_lake(spark, root, as_of)
+    zone = work_path(spark, "landing-validation")
+    lake.raw("file_ledger").write.mode("overwrite").parquet(f"{zone}/ledger")
+    return validate_landing(spark, lake.raw("landing_files"), spark.read.parquet(f"{zone}/ledger"),
+                            f"{zone}/verdicts", f"{zone}/ledger", as_of).select(
+        *landing.VERDICT_COLUMNS)
 
 
 def lake_refresh(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
