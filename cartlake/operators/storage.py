@@ -38,19 +38,23 @@ def file_manifest(listing: DataFrame, prefix: str = "") -> DataFrame:
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """List a directory tree as (path relative to root, modification_time, length).
-    The binaryFile source is asked for metadata columns only, so no content is read."""
-    base = root.rstrip("/") + "/"
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-             .select("path", "modificationTime", "length"))
-    rel = F.regexp_replace("path", r"^.*?" + _escape(base.split("://")[-1].lstrip("/")), "")
-    return files.select(rel.alias("path"), F.col("modificationTime").alias("modification_time"),
-                        "length")
-
-
-def _escape(text: str) -> str:
-    import re
-    return re.escape(text)
+    """List a directory tree as (path relative to root, modification_time, length),
+    empty files included. Only file metadata is read, through the Hadoop file system
+    listing that Spark's own file sources use; no content is opened."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = fs.makeQualified(base).toString().rstrip("/") + "/"
+    rows = []
+    it = fs.listFiles(base, True)
+    while it.hasNext():
+        status = it.next()
+        full = status.getPath().toString()
+        rows.append((full[len(prefix):] if full.startswith(prefix) else full,
+                     status.getModificationTime() * 1000, status.getLen()))
+    listed = spark.createDataFrame(rows, "path string, mtime_micros long, length long")
+    return listed.select("path", F.timestamp_micros("mtime_micros").alias("modification_time"),
+                         "length")
 
 
 def storage_usage(listing: DataFrame) -> DataFrame:

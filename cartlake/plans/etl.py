@@ -159,7 +159,7 @@ def export_transactions_csv(clean: DataFrame, path: str) -> DataFrame:
           else F.col(c).cast("string").alias(c) for c in EXPORT_COLUMNS])
     files.write_csv(rendered, path)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS])
-    return (clean.sparkSession.read.options(**files.CSV_OPTIONS).schema(schema).csv(path))
+    return clean.sparkSession.read.options(**files.CSV_READBACK_OPTIONS).schema(schema).csv(path)
 
 
 def export_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,8 @@ from cartlake.contracts import DatasetContract
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true",
                "mode": "PERMISSIVE"}
+# Reading back an export: an unquoted empty field is null, a quoted "" is the empty string.
+CSV_READBACK_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000null", "emptyValue": ""}
 
 
 def read_csv_text(spark: SparkSession, paths: Sequence[str] | str,
@@ -25,12 +27,17 @@ def read_csv_text(spark: SparkSession, paths: Sequence[str] | str,
     """Headered CSV files as text columns, aligned by header name; a column a file lacks
     is null. ``source_file`` records the file each row came from."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    first_lines = (
-        spark.read.text(paths).select(F.input_file_name().alias("file"), "value")
-        .groupBy("file").agg(F.first("value").alias("header"))
-    )
+    # A file's header is the first line of its first block. Row ids grow with row order
+    # inside a task, and the first block is read by one task, so the least id there is
+    # the header; only one row per file survives the partial aggregate.
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("rid"), "value")
+    first_lines = (lines.where(F.col("block") == 0).groupBy("file")
+                   .agg(F.min_by("value", "rid").alias("header")))
     groups: dict[str, list[str]] = {}
-    for row in first_lines.collect():  # one row per file: file names and headers only
+    for row in first_lines.collect():  # one row per file: its name and header only
         groups.setdefault(row["header"], []).append(row["file"])
     out = None
     for header, files in groups.items():
@@ -39,7 +46,7 @@ def read_csv_text(spark: SparkSession, paths: Sequence[str] | str,
         part = spark.read.options(**CSV_OPTIONS).schema(schema).csv(files)
         part = part.select(*[F.col(c) if c in names else F.lit(None).cast("string").alias(c)
                              for c in columns],
-                           F.input_file_name().alias("source_file"))
+                           F.col("_metadata.file_path").alias("source_file"))
         out = part if out is None else out.unionByName(part)
     if out is None:
         out = spark.createDataFrame([], T.StructType(
@@ -53,20 +60,32 @@ def read_csv(spark: SparkSession, path: str, contract: DatasetContract) -> DataF
 
 def read_jsonl(spark: SparkSession, path: str, contract: DatasetContract,
                corrupt_column: str = "_corrupt_record") -> DataFrame:
-    """JSON Lines with the declared schema; unparseable lines land in ``corrupt_column``
-    (kept apart by the caller), empty lines are skipped."""
+    """JSON Lines with the declared schema; lines that are not strict JSON (single quotes
+    included) land in ``corrupt_column`` for the caller to keep apart; empty lines are
+    skipped."""
     schema = T.StructType(list(contract.schema.fields)
                           + [T.StructField(corrupt_column, T.StringType())])
     return (spark.read.schema(schema).option("mode", "PERMISSIVE")
+            .option("allowSingleQuotes", "false")
             .option("columnNameOfCorruptRecord", corrupt_column).json(path))
 
 
 def split_corrupt(df: DataFrame, corrupt_column: str = "_corrupt_record") -> tuple[DataFrame, DataFrame]:
+    """(parsed rows, rejected lines) of an already stored parse result; Spark does not
+    query the corrupt-record column of a raw JSON scan on its own."""
     good = df.where(F.col(corrupt_column).isNull()).drop(corrupt_column)
     bad = df.where(F.col(corrupt_column).isNotNull()).select(corrupt_column)
     return good, bad
 
 
+def read_jsonl_split(spark: SparkSession, path: str, contract: DatasetContract, staging: str,
+                     corrupt_column: str = "_corrupt_record") -> tuple[DataFrame, DataFrame]:
+    """Parse JSON Lines once into ``staging`` (Parquet), then return (rows, rejected
+    lines) from the stored result."""
+    read_jsonl(spark, path, contract, corrupt_column).write.mode("overwrite").parquet(staging)
+    return split_corrupt(spark.read.parquet(staging), corrupt_column)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                       mode: str = "overwrite", dynamic: bool = False) -> None:
     """Snappy Parquet, partitioned. The rebalance hint lets adaptive execution size the
