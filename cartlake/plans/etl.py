@@ -329,6 +329,11 @@ def quality_suite(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) ->
     return quality.quality_suite(lake.transactions(), lake.products(), as_of)
 
 
+def quality_summary(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Total, passed and failed checks of the standard suite, success rate, all passed."""
+    return quality.quality_summary(quality_suite(spark, root, as_of))
+
+
 def publish(spark: SparkSession, tx: DataFrame, products: DataFrame, curated: str,
             as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
     """Run the suite; copy both datasets to ``curated`` only if every check passed.

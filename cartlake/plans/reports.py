@@ -62,6 +62,16 @@ def current_kpis(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     return sales.current_kpis(lake.transactions(), lake.raw("clickstream"), as_of, days)
 
 
+def status_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned transactions per status, as the transaction ETL reports them."""
+    return sales.status_distribution(open_lake(spark, root).transactions())
+
+
+def revenue_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Sum, mean, min and max of cleaned totals over every status."""
+    return sales.revenue_summary(open_lake(spark, root).transactions())
+
+
 def etl_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.etl_row_counts(open_lake(spark, root).raw("transactions"))
 

@@ -75,8 +75,14 @@ DEPENDS = {
     "detect_anomalies": ["clean"],
     "current_kpis": ["clean"],
     "schema_drift": [],
+    "status_distribution": ["clean"],
+    "revenue_summary": ["clean"],
+    "quality_summary": ["clean", "products", "quality_suite_rows"],
 }
 
+# Reports read under another CTE name than their own file.
+ALIASES = {"quality_suite_rows": "quality_suite"}
+
 # Statements that leave out a free-text column of the query (its derived id); tests
 # compare the other columns, and they are not offered as whole-result statements.
 PARTIAL = {"sessionize": ("derived_session_id",), "quality_suite": ("reason",)}
@@ -95,7 +101,11 @@ def query(name: str) -> str:
         elif dep == "products":
             ctes.append(f"conformed_products AS (\n{_read('conformed_products')}\n)")
         else:
-            ctes.append(f"{dep} AS (\n{_read(dep)}\n)")
+            body = _read(ALIASES.get(dep, dep))
+            if body.upper().startswith("WITH "):
+                # a report with CTEs of its own becomes a subquery
+                body = f"SELECT * FROM ({body})"
+            ctes.append(f"{dep} AS (\n{body}\n)")
     body = _read(name)
     if not ctes:
         return body

@@ -71,6 +71,9 @@ JOBS = {
     "detect_anomalies": reports.detect_anomalies,
     "current_kpis": reports.current_kpis,
     "schema_drift": checks.schema_drift,
+    "status_distribution": reports.status_distribution,
+    "revenue_summary": reports.revenue_summary,
+    "quality_summary": etl.quality_summary,
 }
 
 
