@@ -53,7 +53,7 @@ def test_sessionize_windows_are_partitioned(spark, sf0001):
     specs = []
     for i, line in enumerate(lines):
         if re.match(r"\(\d+\) Window$", line.strip()):
-            args = lines[i + 1]
+            args = next(line for line in lines[i + 1:] if line.startswith("Arguments:"))
             specs.append(re.search(r"\], \[([^\[\]]*)\], \[[^\[\]]*\]\s*$", args).group(1))
     assert specs and all(s.strip() for s in specs), specs
 
