@@ -78,16 +78,6 @@ def check_file_encoding(files: DataFrame) -> DataFrame:
 
 # --- per-file parsing helpers (run inside tasks, one file's bytes at a time) ---------
 
-CSV_FACTS = T.StructType([
-    T.StructField("header", T.ArrayType(T.StringType())),
-    T.StructField("records", T.LongType()),
-])
-JSON_FACTS = T.StructType([
-    T.StructField("first_bad_line", T.IntegerType()),
-    T.StructField("records", T.LongType()),
-])
-
-
 def csv_facts(text: str) -> tuple[list[str] | None, int]:
     """Header (first record, unquoted) and number of non-blank data records after it."""
     if not text:
@@ -117,27 +107,56 @@ def json_facts(text: str, required: list[str], sample: int = JSON_SAMPLE_LINES)
     return first_bad, sum(1 for line in lines if line)
 
 
-@F.pandas_udf(CSV_FACTS)
-def _csv_facts_udf(content: pd.Series) -> pd.DataFrame:
-    headers, counts = [], []
-    for raw in content:
-        header, n = csv_facts(bytes(raw).decode("utf-8")) if raw is not None else (None, 0)
-        headers.append(header)
-        counts.append(n)
-    return pd.DataFrame({"header": headers, "records": counts})
+FILE_FACTS = T.StructType([
+    T.StructField("header", T.ArrayType(T.StringType())),
+    T.StructField("first_bad_line", T.IntegerType()),
+    T.StructField("records", T.LongType()),
+])
 
 
-def _json_facts_udf(required: list[str], sample: int):
-    @F.pandas_udf(JSON_FACTS)
-    def run(content: pd.Series) -> pd.DataFrame:
-        bad, counts = [], []
-        for raw in content:
-            b, n = json_facts(bytes(raw).decode("utf-8"), required, sample) \
-                if raw is not None else (None, 0)
-            bad.append(b)
-            counts.append(n)
-        return pd.DataFrame({"first_bad_line": pd.array(bad, dtype="Int32"), "records": counts})
-    return run
+def _facts_udf(sample: int):
+    """Arrow-batched helper: parse each file's bytes as its dataset's format. Files that
+    are not to be parsed arrive as nulls and are not decoded."""
+    required = {name: list(c.required) for name, c in DATASETS.items()}
+
+    @F.pandas_udf(FILE_FACTS)
+    def parse(dataset: pd.Series, content: pd.Series) -> pd.DataFrame:
+        headers, bad, counts = [], [], []
+        for name, raw in zip(dataset, content):
+            header = first_bad = count = None
+            if raw is not None and name is not None:
+                text = bytes(raw).decode("utf-8")
+                if EXPECTED_EXTENSION[name] == "csv":
+                    header, count = csv_facts(text)
+                else:
+                    first_bad, count = json_facts(text, required[name], sample)
+            headers.append(header)
+            bad.append(first_bad)
+            counts.append(count)
+        return pd.DataFrame({"header": headers,
+                             "first_bad_line": pd.array(bad, dtype="Int32"),
+                             "records": pd.array(counts, dtype="Int64")})
+    return parse
+
+
+def file_facts(files: DataFrame, sample: int = JSON_SAMPLE_LINES,
+               parse_needs_extension: bool = False) -> DataFrame:
+    """Everything a verdict needs, in one scan of the bytes: routing, extension, UTF-8,
+    MD5, length and the parse facts. Only routed UTF-8 files (with the right extension
+    when ``parse_needs_extension``) are sent to the parser."""
+    path, content = F.col("path"), F.col("content")
+    dataset = dataset_of(path)
+    ext = _extension(path)
+    utf8 = utf8_ok(content)
+    parse_it = dataset.isNotNull() & utf8
+    if parse_needs_extension:
+        parse_it = parse_it & F.coalesce(ext == _expected(dataset), F.lit(False))
+    return files.select(
+        "path", "length", "modification_time",
+        dataset.alias("dataset"), ext.alias("extension"), utf8.alias("utf8"),
+        F.md5(content).alias("file_hash"), F.length(content).alias("content_length"),
+        _facts_udf(sample)(dataset, F.when(parse_it, content)).alias("f"),
+    )
 
 
 def _required_array(dataset: Column) -> Column:
@@ -148,32 +167,25 @@ def _required_array(dataset: Column) -> Column:
     return expr
 
 
+def _missing_columns() -> Column:
+    return F.array_sort(F.array_except(
+        _required_array(F.col("dataset")),
+        F.coalesce(F.col("f.header"), F.array().cast("array<string>"))))
+
+
 def check_csv_headers(files: DataFrame) -> DataFrame:
-    routed = files.select("path", "content", dataset_of(F.col("path")).alias("dataset")).where(
-        F.col("dataset").isin(*CSV_DATASETS) & utf8_ok(F.col("content")))
-    facts = routed.select("path", "dataset", F.length("content").alias("_len"),
-                          _csv_facts_udf("content").alias("f"))
-    missing = F.array_sort(F.array_except(_required_array(F.col("dataset")),
-                                          F.coalesce(F.col("f.header"),
-                                                     F.array().cast("array<string>"))))
+    facts = file_facts(files).where(F.col("dataset").isin(*CSV_DATASETS) & F.col("utf8"))
+    missing = _missing_columns()
     return facts.select(
         "path", "dataset", missing.alias("missing"),
-        ((F.size(missing) == 0) & (F.col("_len") > 0)).alias("header_ok"),
+        ((F.size(missing) == 0) & (F.col("content_length") > 0)).alias("header_ok"),
         F.col("f.records").alias("row_count"),
     )
 
 
 def check_json_fields(files: DataFrame, sample: int = JSON_SAMPLE_LINES) -> DataFrame:
-    routed = files.select("path", "content", dataset_of(F.col("path")).alias("dataset")).where(
-        F.col("dataset").isin(*JSON_DATASETS) & utf8_ok(F.col("content")))
-    parts = []
-    for name in JSON_DATASETS:
-        udf = _json_facts_udf(list(DATASETS[name].required), sample)
-        parts.append(routed.where(F.col("dataset") == name).select(
-            "path", "dataset", udf("content").alias("f")))
-    facts = parts[0]
-    for p in parts[1:]:
-        facts = facts.unionByName(p)
+    facts = file_facts(files, sample).where(
+        F.col("dataset").isin(*JSON_DATASETS) & F.col("utf8"))
     return facts.select(
         "path", "dataset", F.col("f.first_bad_line").isNull().alias("fields_ok"),
         F.col("f.first_bad_line").alias("first_bad_line"),
@@ -181,20 +193,24 @@ def check_json_fields(files: DataFrame, sample: int = JSON_SAMPLE_LINES) -> Data
     )
 
 
+def _with_originals(hashed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Adds ``duplicate_of``: the ledger's original for a known hash, else the earliest
+    (modification_time, path) with the same hash when that is another file. A window over
+    per-file rows (path, time, hash), so the bytes are read once and never shuffled."""
+    first = F.min(F.struct("modification_time", "path")).over(Window.partitionBy("file_hash"))
+    known = ledger.select("file_hash", F.col("original_path").alias("_ledger_path"))
+    out = hashed.withColumn("_first", first.getField("path")).join(known, "file_hash", "left")
+    return out.withColumn("duplicate_of", F.coalesce(
+        F.col("_ledger_path"), F.when(F.col("path") != F.col("_first"), F.col("_first"))))
+
+
 def find_duplicate_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """MD5 of each file's bytes; a hash already in the ledger points at its original,
-    otherwise the earliest (modification_time, path) with that hash is the original.
-    Only (path, hash, time) travel through the shuffle, never the bytes."""
+    otherwise the earliest (modification_time, path) with that hash is the original."""
     hashed = files.select("path", "modification_time", F.md5("content").alias("file_hash"))
-    first = hashed.groupBy("file_hash").agg(
-        F.min_by("path", F.struct("modification_time", "path")).alias("_first"))
-    known = ledger.select("file_hash", F.col("original_path").alias("_ledger_path"))
-    out = hashed.join(first, "file_hash").join(known, "file_hash", "left")
-    duplicate_of = F.coalesce(
-        F.col("_ledger_path"), F.when(F.col("path") != F.col("_first"), F.col("_first")))
-    return out.select(
-        "path", "file_hash", duplicate_of.isNotNull().alias("is_duplicate"),
-        duplicate_of.alias("duplicate_of"),
+    return _with_originals(hashed, ledger).select(
+        "path", "file_hash", F.col("duplicate_of").isNotNull().alias("is_duplicate"),
+        "duplicate_of",
     )
 
 
@@ -206,26 +222,19 @@ def validate_files(files: DataFrame, ledger: DataFrame, large_limit: int = LARGE
                    sample: int = JSON_SAMPLE_LINES) -> DataFrame:
     """One verdict per file. Unknown dataset, wrong extension or non-UTF-8 bytes end the
     checks with one error; otherwise schema and duplicate errors accumulate."""
-    base = files.select(
-        "path", "length", "modification_time",
-        dataset_of(F.col("path")).alias("dataset"),
-        _extension(F.col("path")).alias("extension"),
-        utf8_ok(F.col("content")).alias("utf8"),
-    )
-    csv_rows = check_csv_headers(files).select(
-        "path", F.col("header_ok").alias("_schema_ok"), F.col("row_count").alias("_rows"),
-        F.when(~F.col("header_ok"), F.when(
-            F.size("missing") > 0,
-            F.concat(F.lit("missing required columns: "), F.array_join("missing", ", ")))
-            .otherwise(F.lit("empty CSV file"))).alias("_schema_error"))
-    json_rows = check_json_fields(files, sample).select(
-        "path", F.col("fields_ok").alias("_schema_ok"), F.col("row_count").alias("_rows"),
-        F.when(~F.col("fields_ok"), F.format_string(
-            "line %d is not a JSON object with every required field",
-            F.col("first_bad_line"))).alias("_schema_error"))
-    schema = csv_rows.unionByName(json_rows)
-    dups = find_duplicate_files(files, ledger).select("path", "file_hash", "duplicate_of")
-    joined = base.join(schema, "path", "left").join(dups, "path", "left")
+    facts = _with_originals(file_facts(files, sample, parse_needs_extension=True), ledger)
+    is_csv = F.col("dataset").isin(*CSV_DATASETS)
+    missing = _missing_columns()
+    csv_ok = (F.size(missing) == 0) & (F.col("content_length") > 0)
+    json_ok = F.col("f.first_bad_line").isNull()
+    schema_ok = F.when(is_csv, csv_ok).otherwise(json_ok)
+    schema_error = F.when(is_csv, F.when(~csv_ok, F.when(
+        F.size(missing) > 0,
+        F.concat(F.lit("missing required columns: "), F.array_join(missing, ", ")))
+        .otherwise(F.lit("empty CSV file")))).otherwise(F.when(~json_ok, F.format_string(
+            "line %d is not a JSON object with every required field", F.col("f.first_bad_line"))))
+    joined = facts.withColumns({"_schema_ok": schema_ok, "_schema_error": schema_error,
+                                "_rows": F.col("f.records")})
 
     unknown = F.col("dataset").isNull()
     bad_ext = ~unknown & ~F.coalesce(F.col("extension") == _expected(F.col("dataset")),
