@@ -51,9 +51,14 @@ def run_to_sink(df: DataFrame, path: str, checkpoint: str, mode: str = "append",
 
 def close_bounded(spark: SparkSession, emitted_path: str, schema: T.StructType,
                   batch_result: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Emitted rows plus the batch rows for keys the stream has not emitted."""
+    """Emitted rows plus the batch rows for keys the stream has not emitted.
+
+    Written as an outer join and a null test rather than an anti join: Catalyst pushes
+    anti joins below an aggregate on its grouping keys, which for session windows would
+    match emitted session starts against single events before sessions are merged."""
     emitted = spark.read.schema(schema).parquet(emitted_path)
-    rest = batch_result.join(emitted.select(*key), list(key), "left_anti")
+    seen = emitted.select(*key).withColumn("_emitted", F.lit(True))
+    rest = batch_result.join(seen, list(key), "left").where(F.col("_emitted").isNull())
     return emitted.unionByName(rest.select(*emitted.columns))
 
 
