@@ -8,6 +8,8 @@ is stored.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -40,6 +42,7 @@ CLEAN_SCHEMA = T.StructType([
     T.StructField("day", T.IntegerType()),
 ])
 DAY_PARTS = ("year", "month", "day")
+log = logging.getLogger("cartlake")
 
 
 def read_processed(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -56,7 +59,7 @@ class EtlResult:
 
 
 def run_transaction_etl(spark: SparkSession, raw: DataFrame, target: str,
-                        as_of: str = DEFAULT_AS_OF) -> EtlResult:
+                        as_of: str = DEFAULT_AS_OF, report: bool = True) -> EtlResult:
     """Clean raw transaction text and replace the day-partitioned table at ``target``.
     Row counts at each stage are observed during the single write, not by extra scans."""
     use_utc(spark)
@@ -89,8 +92,20 @@ def run_transaction_etl(spark: SparkSession, raw: DataFrame, target: str,
         "rows_written": written_obs.get.get("n", 0),
     }
     counts["rows_deduplicated"] = counts["rows_written"]
-    return EtlResult(table, counts, sales.status_distribution(table),
-                     sales.revenue_summary(table))
+    result = EtlResult(table, counts, sales.status_distribution(table),
+                       sales.revenue_summary(table))
+    if report:
+        report_etl(result)
+    return result
+
+
+def report_etl(result: EtlResult) -> None:
+    """Log the stage counts, rows per status and the revenue summary. Both summaries are
+    small aggregates over two columns of the written table."""
+    log.info("transaction ETL rows: %s", result.counts)
+    statuses = {r["status"]: r["count"] for r in result.status_distribution.collect()}
+    log.info("transaction ETL rows per status: %s", statuses)
+    log.info("transaction ETL totals: %s", result.revenue_summary.first().asDict())
 
 
 def transaction_etl(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
@@ -334,12 +349,18 @@ def quality_summary(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
     return quality.quality_summary(quality_suite(spark, root, as_of))
 
 
+def log_notify(summary: dict) -> None:
+    log.info("quality summary: %s", summary)
+
+
 def publish(spark: SparkSession, tx: DataFrame, products: DataFrame, curated: str,
-            as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
-    """Run the suite; copy both datasets to ``curated`` only if every check passed.
-    Returns (per-dataset outcome, quality summary)."""
+            as_of: str = DEFAULT_AS_OF,
+            notify: Callable[[dict], None] = log_notify) -> tuple[DataFrame, DataFrame]:
+    """Run the suite; copy both datasets to ``curated`` only if every check passed, and
+    hand the quality summary to ``notify``. Returns (per-dataset outcome, summary)."""
     results = quality.quality_suite(tx, products, as_of).persist()
     summary = quality.quality_summary(results)
+    notify(summary.first().asDict())
     failed = {r["table_name"]: r["n"] for r in
               results.where(~F.col("passed")).groupBy("table_name")
               .agg(F.count(F.lit(1)).alias("n")).collect()}

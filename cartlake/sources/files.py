@@ -55,7 +55,17 @@ def read_csv_text(spark: SparkSession, paths: Sequence[str] | str,
 
 
 def read_csv(spark: SparkSession, path: str, contract: DatasetContract) -> DataFrame:
-    return read_csv_text(spark, path, contract.required)
+    """Every contract column as text, aligned by header name."""
+    return read_csv_text(spark, path, [f.name for f in contract.schema.fields])
+
+
+def read_csv_typed(spark: SparkSession, path: str, contract: DatasetContract) -> DataFrame:
+    """Headered CSV (quoted multi-line fields allowed) cast to the declared schema; a
+    value that does not cast becomes null. Text is kept exactly, padding included."""
+    text = read_csv(spark, path, contract)
+    return text.select(
+        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in contract.schema.fields],
+        "source_file")
 
 
 def read_jsonl(spark: SparkSession, path: str, contract: DatasetContract,

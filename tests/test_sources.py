@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from cartlake.contracts import PRODUCTS, TRANSACTIONS
+from cartlake.contracts import PRODUCTS, REVIEWS, TRANSACTIONS
 from cartlake.operators import storage
 from cartlake.sources import files
 
@@ -52,3 +52,17 @@ def test_export_round_trips_and_listing_keeps_empty_files(spark):
     files.write_csv(df, out)
     back = spark.read.options(**files.CSV_READBACK_OPTIONS).schema(df.schema).csv(out)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_reviews_csv_with_multiline_text_is_typed(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up review rows for the test.
+    _write(folder, "r.csv",
+           "review_id,product_id,customer_id,rating,review_text,review_date,"
+           "verified_purchase,helpful_votes\n"
+           'r1,p1,c1,5,"  Great, ""really""\nsecond line ",2025-03-01,true,3\n'
+           "r2,p2,c2,x,,2025-03-02,,-1\n")
+    rows = {r.review_id: r for r in files.read_csv_typed(spark, folder, REVIEWS).collect()}
+    assert rows["r1"].review_text == '  Great, "really"\nsecond line '
+    assert rows["r1"].rating == 5 and str(rows["r1"].review_date) == "2025-03-01"
+    assert rows["r2"].rating is None and rows["r2"].helpful_votes == -1
