@@ -98,3 +98,13 @@ RAW_TRANSACTIONS_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in RAW_TRANSACTION_COLUMNS]
     + [T.StructField("source_file", T.StringType())]
 )
+
+# The cleaned transaction table as stored in the processed zone, partitioned by
+# year, month and day of transaction_date.
+CLEAN_TRANSACTIONS_SCHEMA = schema_of(
+    "transaction_id string, customer_id string, product_id string, quantity int, "
+    "price decimal(10,2), total_amount decimal(21,2), transaction_date timestamp, "
+    "status string, processing_timestamp timestamp, processing_date date, "
+    "revenue_category string, transaction_hour int, day_of_week int, is_weekend boolean, "
+    "year int, month int, day int"
+)

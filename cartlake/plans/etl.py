@@ -16,31 +16,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartlake.contracts import CLEAN_TRANSACTIONS_SCHEMA
 from cartlake.functions.calendar import DEFAULT_AS_OF, as_of_lit, date_lit
 from cartlake.operators import cleaning, landing, quality, sales
 from cartlake.plans.lake import open_lake
 from cartlake.session import use_utc, work_path
 from cartlake.sources import files
 
-CLEAN_SCHEMA = T.StructType([
-    T.StructField("transaction_id", T.StringType()),
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("product_id", T.StringType()),
-    T.StructField("quantity", T.IntegerType()),
-    T.StructField("price", T.DecimalType(10, 2)),
-    T.StructField("total_amount", T.DecimalType(21, 2)),
-    T.StructField("transaction_date", T.TimestampType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("processing_timestamp", T.TimestampType()),
-    T.StructField("processing_date", T.DateType()),
-    T.StructField("revenue_category", T.StringType()),
-    T.StructField("transaction_hour", T.IntegerType()),
-    T.StructField("day_of_week", T.IntegerType()),
-    T.StructField("is_weekend", T.BooleanType()),
-    T.StructField("year", T.IntegerType()),
-    T.StructField("month", T.IntegerType()),
-    T.StructField("day", T.IntegerType()),
-])
+CLEAN_SCHEMA = CLEAN_TRANSACTIONS_SCHEMA
 DAY_PARTS = ("year", "month", "day")
 log = logging.getLogger("cartlake")
 

@@ -1,8 +1,9 @@
 """A lake snapshot: lazily read raw tables and the cleaned views derived from them.
 
 ``root`` is a folder with one Parquet table per raw dataset (``transactions.parquet``
-and so on). Cleaned views are lazy DataFrames; jobs that need a stored table write it
-under the session's checkpoint folder.
+and so on). Cleaned views are lazy DataFrames computed from the raw tables, unless
+``processed`` names a processed zone written by the cleaning jobs; then they are read
+from there, and lookbacks prune its day partitions.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.contracts import CLEAN_TRANSACTIONS_SCHEMA
 from cartlake.functions.calendar import DEFAULT_AS_OF
 from cartlake.operators import cleaning
 from cartlake.session import use_utc
@@ -22,6 +24,7 @@ class Lake:
     spark: SparkSession
     root: str
     as_of: str = DEFAULT_AS_OF
+    processed: str | None = None
 
     def __post_init__(self) -> None:
         use_utc(self.spark)
@@ -30,18 +33,32 @@ class Lake:
         return read_table(self.spark, self.root, name)
 
     # cleaned views, each the output of the matching cleaning job
+    def _stored(self, name: str, schema=None) -> DataFrame | None:
+        if not self.processed:
+            return None
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(f"{self.processed.rstrip('/')}/{name}")
+
     def transactions(self) -> DataFrame:
+        stored = self._stored("transactions", CLEAN_TRANSACTIONS_SCHEMA)
+        if stored is not None:
+            return stored
         return cleaning.clean_transactions(self.raw("transactions"), self.as_of)
 
     def products(self) -> DataFrame:
-        return cleaning.conform_products(self.raw("products"))
+        stored = self._stored("products")
+        return stored if stored is not None else cleaning.conform_products(self.raw("products"))
 
     def clickstream(self) -> DataFrame:
-        return cleaning.conform_clickstream(self.raw("clickstream"))
+        stored = self._stored("clickstream")
+        return stored if stored is not None else \
+            cleaning.conform_clickstream(self.raw("clickstream"))
 
     def reviews(self) -> DataFrame:
-        return cleaning.conform_reviews(self.raw("reviews"))
+        stored = self._stored("reviews")
+        return stored if stored is not None else cleaning.conform_reviews(self.raw("reviews"))
 
 
-def open_lake(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> Lake:
-    return Lake(spark, root, as_of)
+def open_lake(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+              processed: str | None = None) -> Lake:
+    return Lake(spark, root, as_of, processed)

@@ -62,3 +62,15 @@ def test_catalog_is_joined_after_aggregating_sales(spark, sf0001):
     text = plan(reports.top_products(spark, sf0001))
     # the fact side reaches the join as an aggregate, never as raw rows
     assert "HashAggregate" in text and "Join" in text
+
+
+def test_reports_read_a_processed_zone(spark, sf0001):
+    zone = work_path(spark, "test-processed")
+    lake = open_lake(spark, sf0001)
+    etl.run_transaction_etl(spark, lake.raw("transactions"), f"{zone}/transactions")
+    stored = open_lake(spark, sf0001, processed=zone)
+    from_zone = sorted(map(tuple, sales.daily_kpis(stored.transactions()).collect()))
+    from_raw = sorted(map(tuple, sales.daily_kpis(lake.transactions()).collect()))
+    assert from_zone == from_raw
+    filters = re.findall(r"PartitionFilters: \[(.*?)\]", plan(sales.daily_kpis(stored.transactions())))
+    assert any("make_date" in f for f in filters)
