@@ -217,16 +217,24 @@ def discover_schema(spark: SparkSession, landing_files: DataFrame, dataset: str,
         lines.write.mode("overwrite").text(staging)
         inferred = spark.read.option("mode", "DROPMALFORMED").json(staging)
     else:
-        # keep each file whole so quoted newlines survive; one header line on top
-        header = routed.select(F.substring_index(text, "\n", 1).alias("h")).groupBy("h") \
-            .count().orderBy(F.desc("count"), "h").limit(1)
-        body = routed.select(F.regexp_replace(text, r"^[^\n]*\n?", "").alias("value"),
-                             F.substring_index(text, "\n", 1).alias("h"))
-        common = body.join(header.select("h"), "h").select("value")
-        header.select(F.regexp_replace("h", "\r$", "").alias("value")).unionByName(common) \
-            .coalesce(1).write.mode("overwrite").text(staging)
-        inferred = spark.read.options(header="true", inferSchema="true", escape='"',
+        # Files sharing the most common header line are staged as their bodies, each
+        # kept whole (quoted newlines survive) and ending in a newline, across many
+        # files; Spark infers the types and the header names the columns.
+        first_line = F.regexp_replace(F.substring_index(text, "\n", 1), "\r$", "")
+        header = (routed.select(first_line.alias("h")).groupBy("h").count()
+                  .orderBy(F.desc("count"), "h").first())
+        if header is None:
+            return spark.createDataFrame([], "value string")
+        body = F.regexp_replace(text, r"^[^\n]*\n?", "")
+        bodies = routed.where(first_line == header["h"]).select(body.alias("value")).where(
+            F.col("value") != "").select(
+            F.when(F.col("value").endswith("\n"), F.col("value"))
+            .otherwise(F.concat("value", F.lit("\n"))).alias("value"))
+        bodies.write.mode("overwrite").text(staging)
+        names = [n.strip().strip('"') for n in header["h"].split(",")]
+        inferred = spark.read.options(header="false", inferSchema="true", escape='"',
                                       multiLine="true").csv(staging)
+        inferred = inferred.toDF(*names[:len(inferred.columns)])
     return inferred
 
 

@@ -120,3 +120,12 @@ def test_validate_files_matches_a_python_reading(spark, sf001):
         assert (r.dataset, r.valid) == (dataset, valid), f.path
         if valid:
             assert r.row_count == count, f.path
+
+
+def test_discover_table_infers_and_registers(spark, sf001):
+    tx = {r.column: r.data_type for r in etl.discover_table(spark, sf001, "transactions").collect()}
+    assert {"transaction_id", "quantity", "transaction_date"} <= set(tx)
+    assert spark.table("raw_transactions").columns[:3] == ["transaction_id", "customer_id",
+                                                            "product_id"]
+    products = {r.column for r in etl.discover_table(spark, sf001, "products").collect()}
+    assert {"product_id", "price", "stock"} <= products
