@@ -175,11 +175,15 @@ SESSION_SCHEMA = T.StructType([
 ] + [T.StructField(f"has_{stage}", T.BooleanType()) for stage, _, _ in FUNNEL_STAGES])
 
 
+def _session_key() -> Column:
+    """Customers are sessionized across source sessions; anonymous events by session."""
+    return F.coalesce(F.col("customer_id"), F.concat(F.lit("anon#"), F.col("session_id")))
+
+
 def gap_sessions(clicks: DataFrame, gap: str = "30 minutes") -> DataFrame:
     """Sessions per customer (anonymous events per source session) split by ``gap``,
     with funnel stage flags (batch or stream)."""
-    key = F.coalesce(F.col("customer_id"), F.concat(F.lit("anon#"), F.col("session_id")))
-    s = clicks.groupBy(key.alias("session_key"),
+    s = clicks.groupBy(_session_key().alias("session_key"),
                        F.session_window("timestamp", gap).alias("s")).agg(
         F.first("customer_id", ignorenulls=True).alias("customer_id"),
         F.count(F.lit(1)).alias("event_count"), *_stage_flags())
@@ -196,9 +200,17 @@ def stream_sessions(spark: SparkSession, root: str, gap: str = "30 minutes",
     clicks = table_stream(spark, root, "clickstream", CLICKSTREAM.schema).withWatermark(
         "timestamp", delay)
     run_to_sink(gap_sessions(clicks, gap), f"{base}/sessions", f"{base}/checkpoint")
-    batch = gap_sessions(spark.read.schema(CLICKSTREAM.schema).parquet(
-        f"{root}/clickstream.parquet"), gap)
-    return close_bounded(spark, f"{base}/sessions", SESSION_SCHEMA, batch,
+    # Emitted sessions are final and leave each key in time order, so only a key's events
+    # after its last emitted session can form sessions still open: a tail as long as the
+    # watermark delay, not the whole history.
+    emitted = spark.read.schema(SESSION_SCHEMA).parquet(f"{base}/sessions")
+    last_end = emitted.groupBy("session_key").agg(F.max("session_end").alias("_last_end"))
+    source = spark.read.schema(CLICKSTREAM.schema).parquet(f"{root}/clickstream.parquet")
+    tail = (source.withColumn("session_key", _session_key())
+            .join(last_end, "session_key", "left")
+            .where(F.col("_last_end").isNull() | (F.col("timestamp") >= F.col("_last_end")))
+            .drop("session_key", "_last_end"))
+    return close_bounded(spark, f"{base}/sessions", SESSION_SCHEMA, gap_sessions(tail, gap),
                          ["session_key", "session_start"])
 
 
