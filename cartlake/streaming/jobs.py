@@ -121,7 +121,16 @@ def stream_kpis(spark: SparkSession, root: str, size: str = "1 hour", slide: str
     tx_stream = (spark.readStream.schema(cleaned.schema).parquet(f"{base}/transactions/table")
                  .withWatermark("transaction_date", delay))
     run_to_sink(window_kpis(tx_stream, size, slide), f"{base}/kpis", f"{base}/kpis-checkpoint")
-    return close_bounded(spark, f"{base}/kpis", KPI_SCHEMA, window_kpis(cleaned, size, slide),
+    # Windows leave the stream in order of their end; an open window starts after the
+    # last emitted end minus one window length, so older rows cannot belong to it.
+    last_end = spark.read.schema(KPI_SCHEMA).parquet(f"{base}/kpis").agg(
+        F.max("window_end")).first()[0]
+    open_rows = cleaned
+    if last_end is not None:
+        open_rows = cleaned.where(F.col("transaction_date") >= F.lit(
+            last_end.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp") - F.expr(
+            f"INTERVAL {size}"))
+    return close_bounded(spark, f"{base}/kpis", KPI_SCHEMA, window_kpis(open_rows, size, slide),
                          ["window_start"])
 
 
@@ -159,11 +168,13 @@ def stream_funnel(spark: SparkSession, root: str, delay: str = "3 days") -> Data
     clicks = table_stream(spark, root, "clickstream", CLICKSTREAM.schema).withWatermark(
         "timestamp", delay)
     run_to_sink(day_sessions(clicks), f"{base}/day-sessions", f"{base}/checkpoint")
-    batch = day_sessions(spark.read.schema(CLICKSTREAM.schema).parquet(f"{root}/clickstream.parquet"))
     emitted = spark.read.schema(DAY_SESSION_SCHEMA).parquet(f"{base}/day-sessions")
-    done_days = emitted.select("date").distinct()
-    rows = emitted.unionByName(batch.join(done_days, "date", "left_anti"))
-    return funnel_from_day_sessions(rows)
+    # Days leave the stream in order, so only days after the last emitted one are open.
+    last_day = emitted.agg(F.max("date")).first()[0]
+    source = spark.read.schema(CLICKSTREAM.schema).parquet(f"{root}/clickstream.parquet")
+    if last_day is not None:
+        source = source.where(F.to_date("timestamp") > F.lit(str(last_day)).cast("date"))
+    return funnel_from_day_sessions(emitted.unionByName(day_sessions(source)))
 
 
 SESSION_SCHEMA = T.StructType([

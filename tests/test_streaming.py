@@ -32,3 +32,10 @@ def test_stream_kpis_cover_every_window_once(spark, sf0001):
     assert kpis.count() == kpis.select("window_start").distinct().count()
     rows = jobs.stream_transactions(spark, sf0001)
     assert kpis.agg(F.sum("orders")).first()[0] == rows.count()
+
+
+def test_stream_kpis_equal_batch_windows_over_the_same_rows(spark, sf0001):
+    streamed = sorted(map(tuple, jobs.stream_kpis(spark, sf0001, size="1 day").collect()))
+    rows = jobs.stream_transactions(spark, sf0001)
+    batch = sorted(map(tuple, jobs.window_kpis(rows, "1 day").collect()))
+    assert streamed == batch
