@@ -235,34 +235,38 @@ def merge_batch(spark: SparkSession, batch_clean: DataFrame, table: str, staging
     """Fold cleaned rows into the day-partitioned table at ``table`` so that each id keeps
     its least version by the cleaning order, across batches.
 
-    Touched partitions are those of the batch's winners and of stored versions of the
-    batch's ids; they are rebuilt (stored rows minus those ids, plus the winners), staged,
-    and then replace exactly those partitions. Re-running a batch changes nothing."""
+    The stored day partitions that hold any of the batch's ids are found from a narrow
+    scan of (transaction_id, year, month, day); only those partitions and the batch's own
+    are read in full. They are rebuilt (stored rows minus the batch's ids, plus the
+    winners), staged, and then replace exactly those partitions, so re-running a batch
+    changes nothing."""
     parts = ("year", "month", "day")
-    have_table = _exists(spark, table)
-    ids = batch_clean.select("transaction_id").distinct()
-    if have_table:
-        stored = spark.read.parquet(table).select(*INGEST_COLUMNS)
-        old = stored.join(ids, "transaction_id", "left_semi")
-        candidates = batch_clean.select(*INGEST_COLUMNS).unionByName(old)
-    else:
-        stored = None
-        candidates = batch_clean.select(*INGEST_COLUMNS)
-    winners = cleaning.deduplicate(candidates)
-    if stored is None:
-        winners.write.mode("overwrite").partitionBy(*parts).parquet(table)
+    batch = batch_clean.select(*INGEST_COLUMNS)
+    if not _exists(spark, table):
+        cleaning.deduplicate(batch).write.mode("overwrite").partitionBy(*parts).parquet(table)
         return
-    touched = candidates.select(*parts).distinct()
-    # Null-safe: rows without a date live in the partition whose values are all null.
-    same_partition = [stored[c].eqNullSafe(touched[c]) for c in parts]
-    keep = (stored.join(touched, same_partition, "left_semi")
-            .join(ids, "transaction_id", "left_anti"))
-    rebuilt = keep.unionByName(winners)
-    rebuilt.write.mode("overwrite").partitionBy(*parts).parquet(staging)
+    stored = spark.read.parquet(table).select(*INGEST_COLUMNS)
+    ids = batch.select("transaction_id").distinct()
+    holding = (stored.select("transaction_id", *parts).join(ids, "transaction_id", "left_semi")
+               .select(*parts))
+    # one row per touched day: partition values only
+    touched = {_partition_key(r) for r in holding.unionByName(batch.select(*parts))
+               .distinct().collect()}
+    local = stored.where(F.concat_ws("-", *parts).isin(sorted(touched)))
+    old = local.join(ids, "transaction_id", "left_semi")
+    winners = cleaning.deduplicate(batch.unionByName(old))
+    keep = local.join(ids, "transaction_id", "left_anti")
+    keep.unionByName(winners).write.mode("overwrite").partitionBy(*parts).parquet(staging)
     (spark.read.parquet(staging).select(*INGEST_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(table))
 
 
+def _partition_key(row) -> str:
+    """The text ``concat_ws('-', year, month, day)`` gives for a partition ('' when the
+    date is null)."""
+    return "-".join(str(v) for v in row if v is not None)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
