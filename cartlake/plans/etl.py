@@ -285,10 +285,11 @@ GROUP BY 1, 2
 
 
 def save_named_report(spark: SparkSession, name: str, query: str, description: str = "") -> None:
-    """Save a query under a name as a view; its comment carries the description."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
-    if description:
-        spark.conf.set(f"cartlake.report.{name}.description", description)
+    """Save a query under a name as a view whose comment carries the description."""
+    if not name.isidentifier():
+        raise ValueError(f"report name must be an identifier: {name!r}")
+    comment = description.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} COMMENT '{comment}' AS {query}")
 
 
 def named_report(spark: SparkSession, root: str, name: str = DEFAULT_REPORT[0],

@@ -129,3 +129,15 @@ def test_discover_table_infers_and_registers(spark, sf001):
                                                             "product_id"]
     products = {r.column for r in etl.discover_table(spark, sf001, "products").collect()}
     assert {"product_id", "price", "stock"} <= products
+
+
+def test_named_report_and_run_sql_with_parameters(spark, sf0001):
+    etl.register_lake_views(spark, sf0001)
+    etl.save_named_report(spark, "completed_by_day",
+                          "SELECT to_date(transaction_date) AS d, count(*) AS n FROM transactions "
+                          "WHERE status = 'completed' GROUP BY 1", "it's the daily count")
+    total = spark.table("completed_by_day").agg(F.sum("n")).first()[0]
+    direct = etl.run_sql(spark, sf0001, "SELECT count(*) FROM transactions "
+                         "WHERE status = :s AND transaction_date IS NOT NULL",
+                         args={"s": "completed"}).first()[0]
+    assert total == direct
