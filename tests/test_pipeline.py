@@ -137,7 +137,6 @@ def test_named_report_and_run_sql_with_parameters(spark, sf0001):
                           "SELECT to_date(transaction_date) AS d, count(*) AS n FROM transactions "
                           "WHERE status = 'completed' GROUP BY 1", "it's the daily count")
     total = spark.table("completed_by_day").agg(F.sum("n")).first()[0]
-    direct = etl.run_sql(spark, sf0001, "SELECT count(*) FROM transactions "
-                         "WHERE status = :s AND transaction_date IS NOT NULL",
+    direct = etl.run_sql(spark, sf0001, "SELECT count(*) FROM transactions WHERE status = :s",
                          args={"s": "completed"}).first()[0]
     assert total == direct
