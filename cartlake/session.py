@@ -9,10 +9,33 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+MIB = 1024 * 1024
+
+
+def scale_conf(input_bytes: int, total_cores: int, target_partition_mib: int = 256) -> dict[str, str]:
+    """Shuffle and scan sizing for an input of ``input_bytes`` on ``total_cores``.
+
+    Shuffle partitions start at about one per ``target_partition_mib`` of input (never
+    fewer than two waves of cores), so a wide stage at full size does not spill; adaptive
+    execution then coalesces small stages to the advisory size and splits skewed join
+    partitions at five times the median. Scan splits match the target so map tasks read
+    one advisory-sized chunk each."""
+    partitions = max(2 * total_cores, -(-input_bytes // (target_partition_mib * MIB)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": f"{target_partition_mib}m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{target_partition_mib}m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{target_partition_mib}m",
+    }
+
+
 def build_session(app_name: str = "cartlake", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """A session configured the way the jobs expect: UTC calendar, adaptive execution
-    with skew-join splitting, Arrow for pandas exchange, and no web UI."""
+    with skew-join splitting, Arrow for pandas exchange, and no web UI. ``conf`` adds
+    settings, for example :func:`scale_conf` for a large input."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -25,6 +48,8 @@ def build_session(app_name: str = "cartlake", master: str | None = None,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
