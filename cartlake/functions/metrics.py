@@ -23,9 +23,11 @@ def pct(part: Column | str, whole: Column | str) -> Column:
 
 
 def ratio_pct(numerator: Column | str, denominator: Column | str) -> Column:
-    """100 x a / b rounded half up to 2 places for any numeric a, b; null when b is 0."""
-    a = _col(numerator).cast("decimal(38,10)")
-    b = _col(denominator).cast("decimal(38,10)")
+    """100 x a / b rounded half up to 2 places for numeric a, b (4 decimals, 16 integer
+    digits); null when b is 0. The operands' narrow decimal type leaves the quotient
+    about 14 decimals, so the final rounding is not a second rounding of a rounded value."""
+    a = _col(numerator).cast("decimal(20,4)")
+    b = _col(denominator).cast("decimal(20,4)")
     return F.when(b != 0, F.round(a * 100 / b, 2).cast("double"))
 
 
