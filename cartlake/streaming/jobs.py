@@ -276,17 +276,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def ingest_incremental(spark: SparkSession, landing: str, table: str, checkpoint: str,
                        max_files_per_trigger: int | None = None,
-                       as_of: str = DEFAULT_AS_OF) -> DataFrame:
+                       as_of: str = DEFAULT_AS_OF, ledger: str | None = None) -> DataFrame:
     """Clean newly landed transaction CSV files into the partitioned table at ``table``.
 
-    Each micro-batch checks its new files' headers (files without every required
-    column are skipped), cleans their rows and merges them with :func:`merge_batch`.
-    The checkpoint records processed files, so a restart continues with the rest."""
+    Each micro-batch gives its new files a full verdict (routing, extension, UTF-8,
+    header, duplicate bytes against the ``ledger`` table when one is named); rows of
+    files that fail are not loaded. The rest are cleaned and merged with
+    :func:`merge_batch`, and the hashes of loaded files are appended to the ledger. The
+    checkpoint records processed files, so a restart continues with the rest."""
     use_utc(spark)
     from cartlake.operators import landing as landing_checks
 
-    text_schema = T.StructType([T.StructField(c, T.StringType())
-                                for c in RAW_COLUMNS])
+    text_schema = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
+    ledger_schema = "file_hash string, original_path string, recorded_at timestamp"
     reader = (spark.readStream.schema(text_schema).option("header", "true")
               .option("escape", '"').option("multiLine", "true")
               .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv"))
@@ -304,12 +306,19 @@ def ingest_incremental(spark: SparkSession, landing: str, table: str, checkpoint
                  .select(_local_path(F.col("path")).alias("path"),
                          F.col("modificationTime").alias("modification_time"),
                          "length", "content"))
-        good = landing_checks.check_csv_headers(files).where("header_ok").select("path")
+        known = (sess.read.schema(ledger_schema).parquet(ledger)
+                 if ledger and _exists(sess, ledger) else sess.createDataFrame([], ledger_schema))
+        verdicts = landing_checks.validate_files(files, known).persist()
+        good = verdicts.where("valid").select("path")
         rows = batch.withColumn("path", _local_path(F.col("source_file"))).join(
             good, "path", "left_semi")
         clean = cleaning.clean_transactions(rows, as_of)
         merge_batch(sess, clean.select(*INGEST_COLUMNS), table,
                     f"{checkpoint}-staging/batch-{batch_id}")
+        if ledger:
+            landing_checks.new_ledger_rows(verdicts, known, F.lit(as_of).cast("timestamp")) \
+                .write.mode("append").parquet(ledger)
+        verdicts.unpersist()
 
     query = (stream.writeStream.foreachBatch(process)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -317,8 +326,6 @@ def ingest_incremental(spark: SparkSession, landing: str, table: str, checkpoint
     return spark.read.parquet(table).select(*INGEST_COLUMNS)
 
 
-
-
 def _local_path(c: Column) -> Column:
     """'file:///a/b' and 'file:/a/b' -> '/a/b', so file names from different readers match."""
     return F.regexp_replace(c, r"^file:/+", "/")
