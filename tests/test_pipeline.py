@@ -140,3 +140,30 @@ def test_named_report_and_run_sql_with_parameters(spark, sf0001):
     direct = etl.run_sql(spark, sf0001, "SELECT count(*) FROM transactions WHERE status = :s",
                          args={"s": "completed"}).first()[0]
     assert total == direct
+
+
+def test_reprocessing_one_day_leaves_other_partitions_untouched(spark, sf0001):
+    import os
+    zone = work_path(spark, "test-reprocess")
+    lake = open_lake(spark, sf0001)
+    etl.run_transaction_etl(spark, lake.raw("transactions"), zone, report=False)
+
+    def listing():
+        out = {}
+        for folder, _, names in os.walk(zone.replace("file:", "")):
+            for n in names:
+                if n.endswith(".parquet"):
+                    p = os.path.join(folder, n)
+                    with open(p, "rb") as f:
+                        out[p] = hashlib.md5(f.read()).hexdigest()
+        return out
+
+    before = listing()
+    rows = etl.reprocess_day(spark, lake.raw("transactions"), zone, "2025-02-15")
+    after = listing()
+    day = "year=2025/month=2/day=15"
+    assert {p: h for p, h in before.items() if day not in p} == \
+        {p: h for p, h in after.items() if day not in p}
+    expected = lake.transactions().where(F.to_date("transaction_date") == "2025-02-15")
+    assert sorted(r.transaction_id for r in rows.collect()) == \
+        sorted(r.transaction_id for r in expected.collect())
