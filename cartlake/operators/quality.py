@@ -298,93 +298,136 @@ def quality_trends(raw: DataFrame) -> DataFrame:
     )
 
 
-def quality_scorecard(tx: DataFrame, products: DataFrame, clicks: DataFrame,
-                      reviews: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Each dataset against the documented targets: required fields 0% null, optional
-    fields under 10% null, no duplicate keys, invalid values under 0.1%, newest row under
-    24 hours old, every product reference resolvable, and every value of the declared
-    type. One row per (dataset, dimension, column)."""
-    def null_rows(df, name, required, optional):
-        rows = []
-        agg = df.agg(F.count(F.lit(1)).alias("_rows"),
-                     *[F.count_if(F.col(c).isNull()).alias(f"_n_{c}") for c in required + optional])
-        for c in required:
-            rows.append((name, "completeness", c, f"_n_{c}", 0.0))
-        for c in optional:
-            rows.append((name, "completeness", c, f"_n_{c}", 0.10))
-        structs = [F.struct(
-            F.lit(ds).alias("dataset"), F.lit(dim).alias("dimension"), F.lit(col).alias("column"),
-            F.coalesce(F.try_divide(F.col(n), F.col("_rows")), F.lit(0.0)).cast("double")
-            .alias("observed"),
-            F.lit(target).alias("target"),
-            (F.coalesce(F.try_divide(F.col(n), F.col("_rows")), F.lit(0.0)) <= target
-             if target > 0 else F.col(n) == 0).alias("passed"))
-            for ds, dim, col, n, target in rows]
-        return agg.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
-
-    def share(df, name, dim, col, cond, target, strict_zero=False):
-        agg = df.agg(F.count(F.lit(1)).alias("_rows"), F.count_if(cond).alias("_bad"))
-        obs = F.coalesce(F.try_divide(F.col("_bad"), F.col("_rows")), F.lit(0.0)).cast("double")
-        return agg.select(
-            F.lit(name).alias("dataset"), F.lit(dim).alias("dimension"),
-            F.lit(col).alias("column"), obs.alias("observed"),
-            F.lit(float(target)).alias("target"),
-            ((F.col("_bad") == 0) if strict_zero else (obs < target)).alias("passed"))
-
-    def dup(df, name, key):
-        agg = df.groupBy(key).count().agg(
-            F.count_if(F.col("count") > 1).alias("_bad"), F.sum("count").alias("_rows"))
-        return agg.select(
-            F.lit(name).alias("dataset"), F.lit("uniqueness").alias("dimension"),
-            F.lit(key).alias("column"),
-            F.coalesce(F.try_divide(F.col("_bad"), F.col("_rows")), F.lit(0.0)).cast("double")
-            .alias("observed"),
-            F.lit(0.0).alias("target"), (F.col("_bad") == 0).alias("passed"))
-
-    def fresh(df, name, ts):
-        agg = df.agg(F.max(ts).alias("_newest"))
+def type_consistency(raw_tx: DataFrame, declared=DECLARED_TRANSACTION_TYPES) -> DataFrame:
+    """Per declared typed column of raw transactions: the share of non-null values that
+    do not parse as the declared type; the target is none."""
+    typed = [(n, t) for n, t in declared if t != "string" and n in raw_tx.columns]
+    agg = raw_tx.agg(*[F.count(F.col(n)).alias(f"_n_{n}") for n, _ in typed],
+                     *[F.count_if(F.col(n).isNotNull() & _parses(n, t).isNull()).alias(f"_u_{n}")
+                       for n, t in typed])
+    structs = [F.struct(
+        F.lit("transactions").alias("dataset"), F.lit("type_consistency").alias("dimension"),
+        F.lit(n).alias("column"),
+        F.coalesce(F.try_divide(F.col(f"_u_{n}"), F.col(f"_n_{n}")), F.lit(0.0)).cast("double")
+        .alias("observed"),
+        F.lit(0.0).alias("target"), (F.col(f"_u_{n}") == 0).alias("passed")) for n, _ in typed]
+    return agg.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+
+
+SCORE_SCHEMA = "dataset string, dimension string, column string, observed double, " \
+    "target double, passed boolean"
+
+# Documented targets: required fields never null, optional fields under 10% null,
+# invalid values under 0.1%, newest row under 24 hours old.
+OPTIONAL_NULL_TARGET = 0.10
+INVALID_TARGET = 0.001
+FRESHNESS_HOURS = 24.0
+
+
+def _scores(df: DataFrame, dataset: str, measures: list, fresh_column: str | None = None,
+            as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One aggregate over ``df`` scoring every measure
+    ``(dimension, column, bad-row condition, target, zero_required)``: observed is the
+    share of bad rows (0 for an empty table); passed means no bad row when
+    ``zero_required``, else a share under the target. Freshness is scored from the same
+    aggregate when ``fresh_column`` is given."""
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs += [F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_b{i}")
+             for i, (_, _, cond, _, _) in enumerate(measures)]
+    if fresh_column:
+        aggs.append(F.max(fresh_column).alias("_newest"))
+    agg = df.agg(*aggs)
+    structs = []
+    for i, (dimension, column, _, target, zero_required) in enumerate(measures):
+        share = F.coalesce(F.try_divide(F.col(f"_b{i}"), F.col("_rows")), F.lit(0.0)).cast("double")
+        passed = (F.col(f"_b{i}") == 0) if zero_required else (share < target)
+        structs.append(F.struct(
+            F.lit(dataset).alias("dataset"), F.lit(dimension).alias("dimension"),
+            F.lit(column).alias("column"), share.alias("observed"),
+            F.lit(float(target)).alias("target"), passed.alias("passed")))
+    if fresh_column:
         age = (F.unix_micros(as_of_lit(as_of)) - F.unix_micros(F.col("_newest"))) / 3.6e9
-        return agg.select(
-            F.lit(name).alias("dataset"), F.lit("freshness").alias("dimension"),
-            F.lit(ts).alias("column"), age.cast("double").alias("observed"),
-            F.lit(24.0).alias("target"), F.coalesce(age < 24, F.lit(False)).alias("passed"))
-
-    def refs(df, name):
-        parents = products.select("product_id").distinct()
-        orphans = df.select("product_id").join(parents, "product_id", "left_anti")
-        flagged = df.select(F.lit(0).alias("_o")).unionByName(orphans.select(F.lit(1).alias("_o")))
-        return share(flagged, name, "referential_integrity", "product_id", F.col("_o") == 1,
-                     0, True)
+        structs.append(F.struct(
+            F.lit(dataset).alias("dataset"), F.lit("freshness").alias("dimension"),
+            F.lit(fresh_column).alias("column"), age.cast("double").alias("observed"),
+            F.lit(FRESHNESS_HOURS).alias("target"),
+            F.coalesce(age < FRESHNESS_HOURS, F.lit(False)).alias("passed")))
+    return agg.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
+
+
+def _completeness(required, optional) -> list:
+    return ([("completeness", c, F.col(c).isNull(), 0.0, True) for c in required]
+            + [("completeness", c, F.col(c).isNull(), OPTIONAL_NULL_TARGET, False)
+               for c in optional])
+
 
+def _duplicates(df: DataFrame, dataset: str, key: str) -> DataFrame:
+    """Share of rows whose key repeats; passes only with no repeated key."""
+    agg = df.groupBy(key).count().agg(
+        F.count_if(F.col("count") > 1).alias("_keys"),
+        F.sum(F.when(F.col("count") > 1, F.col("count"))).alias("_bad"),
+        F.sum("count").alias("_rows"))
+    return agg.select(
+        F.lit(dataset).alias("dataset"), F.lit("uniqueness").alias("dimension"),
+        F.lit(key).alias("column"),
+        F.coalesce(F.try_divide(F.col("_bad"), F.col("_rows")), F.lit(0.0)).cast("double")
+        .alias("observed"),
+        F.lit(0.0).alias("target"), (F.coalesce(F.col("_keys"), F.lit(0)) == 0).alias("passed"))
+
+
+def _references(df: DataFrame, dataset: str, parents: DataFrame) -> DataFrame:
+    """Share of rows whose product_id is null or unknown to the catalog."""
+    known = parents.select("product_id").where(F.col("product_id").isNotNull()).distinct() \
+        .withColumn("_known", F.lit(True))
+    flagged = df.select("product_id").join(known, "product_id", "left")
+    return _scores(flagged, dataset, [("referential_integrity", "product_id",
+                                       F.col("_known").isNull(), 0.0, True)])
+
+
+def quality_scorecard(tx: DataFrame, products: DataFrame, clicks: DataFrame,
+                      reviews: DataFrame, as_of: str = DEFAULT_AS_OF,
+                      raw_tx: DataFrame | None = None) -> DataFrame:
+    """Each dataset against the documented quality targets: required fields 0% null,
+    optional fields under 10% null, no duplicate keys, invalid values under 0.1%, newest
+    row under 24 hours old, every product reference resolvable, and (given ``raw_tx``)
+    every raw value of its declared type. One row per (dataset, dimension, column).
+
+    Completeness, validity and freshness of a table come from one aggregate; keys and
+    references need one more pass each."""
+    statuses = ("completed", "returned", "refunded")
+    events = ("page_view", "product_view", "add_to_cart", "remove_from_cart",
+              "checkout_start", "purchase", "search")
     parts = [
-        null_rows(tx, "transactions", ["transaction_id", "customer_id", "product_id",
-                                       "quantity", "price", "total_amount", "status"],
-                  ["transaction_date"]),
-        null_rows(products, "products", ["product_id", "name", "category", "brand", "price",
-                                         "stock"], ["weight_kg", "rating", "review_count"]),
-        null_rows(clicks, "clickstream", ["session_id", "event_type", "page", "timestamp",
-                                          "device"], ["customer_id", "ip_address",
-                                                      "user_agent"]),
-        null_rows(reviews, "reviews", ["review_id", "product_id", "customer_id", "rating",
-                                       "review_date"], ["review_text"]),
-        dup(tx, "transactions", "transaction_id"),
-        dup(products, "products", "product_id"),
-        dup(reviews, "reviews", "review_id"),
-        share(tx, "transactions", "validity", "status",
-              ~F.col("status").isin("completed", "returned", "refunded"), 0.001),
-        share(tx, "transactions", "validity", "transaction_date",
-              F.col("transaction_date") > as_of_lit(as_of), 0.001),
-        share(clicks, "clickstream", "validity", "event_type",
-              ~F.col("event_type").isin("page_view", "product_view", "add_to_cart",
-                                        "remove_from_cart", "checkout_start", "purchase",
-                                        "search"), 0.001),
-        share(reviews, "reviews", "validity", "rating", ~F.col("rating").between(1, 5), 0.001),
-        share(reviews, "reviews", "validity", "helpful_votes", F.col("helpful_votes") < 0, 0.001),
-        fresh(tx, "transactions", "transaction_date"),
-        fresh(clicks, "clickstream", "timestamp"),
-        refs(tx, "transactions"),
-        refs(reviews, "reviews"),
+        _scores(tx, "transactions", _completeness(
+            ["transaction_id", "customer_id", "product_id", "quantity", "price",
+             "total_amount", "status"], ["transaction_date"]) + [
+            ("validity", "status", ~F.col("status").isin(*statuses), INVALID_TARGET, False),
+            ("validity", "transaction_date", F.col("transaction_date") > as_of_lit(as_of),
+             INVALID_TARGET, False),
+        ], "transaction_date", as_of),
+        _scores(products, "products", _completeness(
+            ["product_id", "name", "category", "brand", "price", "stock"],
+            ["weight_kg", "rating", "review_count"])),
+        _scores(clicks, "clickstream", _completeness(
+            ["session_id", "event_type", "page", "timestamp", "device"],
+            ["customer_id", "ip_address", "user_agent"]) + [
+            ("validity", "event_type", ~F.col("event_type").isin(*events), INVALID_TARGET,
+             False),
+        ], "timestamp", as_of),
+        _scores(reviews, "reviews", _completeness(
+            ["review_id", "product_id", "customer_id", "rating", "review_date"],
+            ["review_text"]) + [
+            ("validity", "rating", ~F.col("rating").between(1, 5), INVALID_TARGET, False),
+            ("validity", "helpful_votes", F.col("helpful_votes") < 0, INVALID_TARGET, False),
+        ]),
+        _duplicates(tx, "transactions", "transaction_id"),
+        _duplicates(products, "products", "product_id"),
+        _duplicates(reviews, "reviews", "review_id"),
+        _references(tx, "transactions", products),
+        _references(reviews, "reviews", products),
     ]
+    if raw_tx is not None:
+        parts.append(type_consistency(raw_tx))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

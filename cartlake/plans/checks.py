@@ -79,7 +79,7 @@ def check_business_rules(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
 def quality_scorecard(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     lake = open_lake(spark, root, as_of)
     return quality.quality_scorecard(lake.transactions(), lake.products(), lake.clickstream(),
-                                     lake.reviews(), as_of)
+                                     lake.reviews(), as_of, raw_tx=lake.raw("transactions"))
 
 
 def schema_drift(spark: SparkSession, root: str) -> DataFrame:
