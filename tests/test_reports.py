@@ -124,3 +124,30 @@ def test_co_purchases_match_brute_force_pairs(spark):
     for k, v in expected.items():
         assert got[k][0] == v[0]
         assert abs(got[k][1] - v[1]) < 1e-12 and abs(got[k][2] - v[2]) < 1e-12
+
+
+def test_scorecard_flags_nulls_duplicates_and_orphans(spark):
+    tx = spark.createDataFrame(
+        [("t1", "c1", "p1", 1, 10, 10, datetime(2025, 3, 31, 12), "completed"),
+         ("t1", None, "p9", 1, 10, 10, datetime(2025, 3, 31, 13), "pending")],
+        "transaction_id string, customer_id string, product_id string, quantity int, "
+        "price int, total_amount int, transaction_date timestamp, status string")
+    products = spark.createDataFrame(
+        [("p1", "A", "Books", "B", 1.0, 5, None, None, None, True)],
+        "product_id string, name string, category string, brand string, price double, "
+        "stock bigint, weight_kg double, rating double, review_count bigint, is_active boolean")
+    clicks_df = clicks(spark, [("s1", None, "page_view", "/", datetime(2025, 3, 31, 23))])
+    reviews = spark.createDataFrame(
+        [("r1", "p1", "c1", 5, None, None, True, 0)],
+        "review_id string, product_id string, customer_id string, rating int, "
+        "review_text string, review_date date, verified_purchase boolean, helpful_votes int")
+    rows = {(r.dataset, r.dimension, r.column): r for r in
+            quality.quality_scorecard(tx, products, clicks_df, reviews).collect()}
+    assert not rows[("transactions", "completeness", "customer_id")].passed
+    assert rows[("transactions", "completeness", "customer_id")].observed == 0.5
+    assert not rows[("transactions", "uniqueness", "transaction_id")].passed
+    assert not rows[("transactions", "referential_integrity", "product_id")].passed
+    assert not rows[("transactions", "validity", "status")].passed
+    assert rows[("products", "completeness", "rating")].passed is False
+    assert rows[("clickstream", "freshness", "timestamp")].passed
+    assert not rows[("reviews", "completeness", "review_date")].passed
