@@ -156,7 +156,8 @@ def enrich_products(products: DataFrame, tx: DataFrame, as_of: str = DEFAULT_AS_
         .groupBy("product_id")
         .agg(F.sum("quantity").cast("long").alias("units_sold_30d"))
     )
-    cat_avg = F.avg(F.col("price").cast("double")).over(Window.partitionBy("category"))
+    by_category = Window.partitionBy("category")
+    cat_avg = F.sum("price").over(by_category).cast("double") / F.count("price").over(by_category)
     enriched = products.select(
         "product_id", "category", "price", "stock",
         (F.col("price") * F.col("stock")).cast("decimal(21,2)").alias("stock_value"),

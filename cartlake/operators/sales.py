@@ -218,25 +218,37 @@ def daily_series(tx: DataFrame) -> DataFrame:
 def detect_anomalies(daily: DataFrame, metrics=ANOMALY_METRICS, days: int = 30,
                      z: float = 3.0) -> DataFrame:
     """Flag (metric, date) values more than ``z`` sample standard deviations from the mean
-    of the same metric over the preceding ``days`` calendar days (missing days absent)."""
+    of the same metric over the preceding ``days`` calendar days (missing days absent).
+
+    Values are summed as whole cents, so the mean and variance come from exact sums:
+    var = (n * sum(x^2) - sum(x)^2) / (n (n - 1)); only the final division and square
+    root are floating point."""
+    cents = "decimal(38,0)"
     long = daily.select(
         "date",
         F.explode(F.array(*[
-            F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+            F.struct(F.lit(m).alias("metric"), (F.col(m) * 100).cast(cents).alias("c"))
             for m in metrics
         ])).alias("mv"),
-    ).select("mv.metric", "date", "mv.value")
+    ).select("mv.metric", "date", "mv.c")
     w = Window.partitionBy("metric").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
     stats = long.select(
-        "metric", "date", "value",
-        F.avg("value").over(w).alias("baseline_mean"),
-        F.stddev_samp("value").over(w).alias("baseline_std"),
-        F.count("value").over(w).alias("_n"),
+        "metric", "date", "c",
+        F.sum("c").over(w).alias("_s1"),
+        F.sum(F.col("c") * F.col("c")).over(w).alias("_s2"),
+        F.count("c").over(w).alias("_n"),
     )
-    ok = (F.col("_n") >= 2) & (F.col("baseline_std") != 0)
-    zcol = F.when(ok, (F.col("value") - F.col("baseline_mean")) / F.col("baseline_std"))
+    n = F.col("_n")
+    mean = F.col("_s1").cast("double") / n / 100.0
+    var_num = (n.cast(cents) * F.col("_s2") - F.col("_s1") * F.col("_s1")).cast("double")
+    std = F.sqrt(var_num / (n * (n - 1))) / 100.0
+    value = F.col("c").cast("double") / 100.0
+    ok = (n >= 2) & (var_num != 0)
+    zcol = F.when(ok, (value - mean) / std)
     return stats.select(
-        "metric", "date", "value", "baseline_mean", "baseline_std",
+        "metric", "date", value.alias("value"),
+        F.when(n >= 1, mean).alias("baseline_mean"),
+        F.when(n >= 2, std).alias("baseline_std"),
         zcol.alias("z"),
         F.when(ok, F.abs(zcol) > z).alias("is_anomaly"),
     )

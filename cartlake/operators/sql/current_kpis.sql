@@ -16,8 +16,8 @@ WITH s AS (
   GROUP BY 1
 ), p AS (
   SELECT x.period, coalesce(s.revenue, 0) AS revenue, coalesce(s.orders, 0) AS orders,
-         s.revenue / nullif(s.orders, 0) AS aov,
-         100.0 * c.buying / nullif(c.sessions, 0) AS conv
+         CAST(s.revenue AS DOUBLE) / nullif(s.orders, 0) AS aov,
+         CAST(c.buying AS DOUBLE) * 100 / nullif(c.sessions, 0) AS conv
   FROM (VALUES ('current'), ('previous')) AS x(period)
   LEFT JOIN s USING (period) LEFT JOIN c USING (period)
 ), m AS (

@@ -5,7 +5,8 @@ WITH units AS (
 ), base AS (
   SELECT p.product_id, p.category, p.price, p.stock,
          CAST(p.price * p.stock AS DECIMAL(21,2)) AS stock_value,
-         avg(CAST(p.price AS DOUBLE)) OVER (PARTITION BY p.category) AS category_avg_price,
+         CAST(sum(p.price) OVER (PARTITION BY p.category) AS DOUBLE)
+           / count(p.price) OVER (PARTITION BY p.category) AS category_avg_price,
          CAST(coalesce(u.units_sold_30d, 0) AS BIGINT) AS units_sold_30d
   FROM conformed_products p LEFT JOIN units u USING (product_id)
 )
