@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from cartlake.functions.calendar import DEFAULT_AS_OF, lookback_start, month_bounds
 from cartlake.functions.metrics import avg_double, pct, ratio_pct
 from cartlake.operators.sales import lookback
+from cartlake.session import checkpoint_root
 
 MONEY = "decimal(38,2)"
 
@@ -410,7 +411,10 @@ def co_purchases(tx: DataFrame, min_support: int = 5) -> DataFrame:
     index = frequent.select(
         "product_id", "cnt",
         (F.dense_rank().over(Window.orderBy("product_id")) - 1).cast("int").alias("idx"))
-    index = index.persist()
+    # Written to the shared checkpoint folder: the index is read three times below and
+    # must not change between reads, even if an executor is lost.
+    checkpoint_root(tx.sparkSession)
+    index = index.checkpoint()
     n_items = index.count()
     # A single scalar: customers with a basket (every cleaned row has a customer).
     n_customers = _completed(tx).agg(F.count_distinct("customer_id")).first()[0]
