@@ -405,19 +405,20 @@ def co_purchases(tx: DataFrame, min_support: int = 5) -> DataFrame:
     Only products bought by at least ``min_support`` customers can be in a qualifying
     pair, so the item index covers those alone. Pair counts are accumulated inside each
     task over its customers (hash-partitioned by customer), then summed by pair."""
-    baskets = _completed(tx).select("customer_id", "product_id").distinct()
+    # Baskets are read three times (item counts, customer count, pair counts), so they
+    # are written once to the shared checkpoint folder instead of re-cleaning the input.
+    checkpoint_root(tx.sparkSession)
+    baskets = _completed(tx).select("customer_id", "product_id").distinct().checkpoint()
     counts = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("cnt"))
     frequent = counts.where(F.col("cnt") >= min_support)
     index = frequent.select(
         "product_id", "cnt",
         (F.dense_rank().over(Window.orderBy("product_id")) - 1).cast("int").alias("idx"))
-    # Written to the shared checkpoint folder: the index is read three times below and
-    # must not change between reads, even if an executor is lost.
-    checkpoint_root(tx.sparkSession)
+    # The index is read three times below and must not change between reads.
     index = index.checkpoint()
     n_items = index.count()
-    # A single scalar: customers with a basket (every cleaned row has a customer).
-    n_customers = _completed(tx).agg(F.count_distinct("customer_id")).first()[0]
+    # A single scalar: customers with a basket.
+    n_customers = baskets.agg(F.count_distinct("customer_id")).first()[0]
     if n_items < 2:
         spark = tx.sparkSession
         return spark.createDataFrame([], "product_a string, product_b string, support bigint, "
