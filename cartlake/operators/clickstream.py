@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.calendar import DEFAULT_AS_OF, date_lit, lookback_start, month_bounds
 from cartlake.functions.metrics import pct
+from cartlake.session import checkpoint_root
 
 # Funnel stages: (stage name, event_type, name of the event-count column), in order.
 FUNNEL_STAGES = (
@@ -236,7 +237,11 @@ def sessionize(clicks: DataFrame, gap_seconds: int = 30 * 60,
     prev = F.coalesce(F.lag("timestamp").over(in_bucket), F.col("prev_bucket_max"))
     flagged = known.join(edges, ["customer_id", "bucket"]).withColumn(
         "is_start", prev.isNull() | ((_micros(F.col("timestamp")) - _micros(prev)) > gap_us)
-    )
+    ).select("customer_id", "session_id", "timestamp", "bucket", "is_start")
+    # Flagged events feed both the per-bucket starts and the final assignment; writing
+    # them once to the shared checkpoint folder avoids running round 1 twice.
+    checkpoint_root(clicks.sparkSession)
+    flagged = flagged.checkpoint()
 
     # Round 2: the start of the session that is open at each bucket's first event.
     starts = flagged.groupBy("customer_id", "bucket").agg(
