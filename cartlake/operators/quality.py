@@ -50,13 +50,27 @@ def _rows(agg: DataFrame, structs: list[Column]) -> DataFrame:
 def table_checks(df: DataFrame, table: str, *, min_rows: int | None = None,
                  null_columns: Sequence[str] = (), null_limit: float = 0.01,
                  fresh_column: str | None = None, max_age_hours: float = 24,
-                 as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Row count, null fractions and freshness of one table in a single aggregate."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(null_columns)]
+                 as_of: str = DEFAULT_AS_OF, unique_key: Sequence[str] = ()) -> DataFrame:
+    """Row count, null fractions, freshness and (given ``unique_key``) key uniqueness of
+    one table in a single pass. With a key, rows are first aggregated per key value (null
+    keys form one group), which costs no extra shuffle on a table already partitioned by
+    that key, and the per-key results are rolled up."""
+    per_row = [F.count(F.lit(1)).alias("_rows")]
+    per_row += [F.count_if(F.col(c).isNull()).alias(f"_null_{i}")
+                for i, c in enumerate(null_columns)]
     if fresh_column:
-        aggs.append(F.max(fresh_column).alias("_newest"))
-    agg = df.agg(*aggs)
+        per_row.append(F.max(fresh_column).alias("_newest"))
+    if unique_key:
+        per_key = df.groupBy(*unique_key).agg(*per_row)
+        agg = per_key.agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("_rows"),
+            *[F.coalesce(F.sum(f"_null_{i}"), F.lit(0)).alias(f"_null_{i}")
+              for i in range(len(null_columns))],
+            *([F.max("_newest").alias("_newest")] if fresh_column else []),
+            F.count_if(F.col("_rows") > 1).alias("_dups"),
+        )
+    else:
+        agg = df.agg(*per_row)
     rows = F.col("_rows")
     structs = []
     if min_rows is not None:
@@ -75,6 +89,10 @@ def table_checks(df: DataFrame, table: str, *, min_rows: int | None = None,
                             F.coalesce(F.format_string("newest row %.2f hours old, limit %.0f",
                                                        age, F.lit(float(max_age_hours))),
                                        F.lit("no timestamps"))))
+    if unique_key:
+        d = F.col("_dups")
+        structs.append(_row(table, "unique", ",".join(unique_key), d, 0, d == 0,
+                            F.format_string("%d key values repeat", d)))
     return _rows(agg, structs)
 
 
@@ -125,19 +143,13 @@ def quality_suite(tx: DataFrame, products: DataFrame, as_of: str = DEFAULT_AS_OF
     parts = [
         safe_check(spark, "transactions", "table", None, lambda: table_checks(
             tx, "transactions", min_rows=100, null_columns=TRANSACTION_NULL_COLUMNS,
-            null_limit=0.01, fresh_column="transaction_date", max_age_hours=48, as_of=as_of)),
-        safe_check(spark, "transactions", "unique", "transaction_id",
-                   lambda: check_unique(tx, "transactions", ["transaction_id"])),
+            null_limit=0.01, fresh_column="transaction_date", max_age_hours=48, as_of=as_of,
+            unique_key=["transaction_id"])),
         safe_check(spark, "products", "table", None, lambda: table_checks(
             products, "products", min_rows=10, null_columns=PRODUCT_NULL_COLUMNS,
-            null_limit=0.01)),
-        safe_check(spark, "products", "unique", "product_id",
-                   lambda: check_unique(products, "products", ["product_id"])),
+            null_limit=0.01, unique_key=["product_id"])),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return parts[0].unionByName(parts[1])
 
 
 def quality_summary(results: DataFrame) -> DataFrame:
