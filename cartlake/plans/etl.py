@@ -44,7 +44,8 @@ class EtlResult:
 def run_transaction_etl(spark: SparkSession, raw: DataFrame, target: str,
                         as_of: str = DEFAULT_AS_OF, report: bool = True) -> EtlResult:
     """Clean raw transaction text and replace the day-partitioned table at ``target``.
-    Row counts at each stage are observed during the single write, not by extra scans."""
+    Row counts at each stage and the sum, mean, min and max of totals are observed
+    during the single write, not by extra scans."""
     use_utc(spark)
     read_obs, valid_obs, written_obs = (Observation("rows_read"), Observation("rows_valid"),
                                         Observation("rows_written"))
@@ -65,7 +66,8 @@ def run_transaction_etl(spark: SparkSession, raw: DataFrame, target: str,
         .transform(cleaning.add_revenue_category)
         .transform(cleaning.add_time_features)
         .select(*cleaning.CLEAN_TRANSACTION_COLUMNS)
-        .observe(written_obs, count)
+        .observe(written_obs, count, F.sum("total_amount").alias("total"),
+                 F.min("total_amount").alias("low"), F.max("total_amount").alias("high"))
     )
     files.write_partitioned(clean, target, DAY_PARTS)
     table = read_processed(spark, target, CLEAN_SCHEMA).select(*cleaning.CLEAN_TRANSACTION_COLUMNS)
@@ -75,16 +77,22 @@ def run_transaction_etl(spark: SparkSession, raw: DataFrame, target: str,
         "rows_written": written_obs.get.get("n", 0),
     }
     counts["rows_deduplicated"] = counts["rows_written"]
-    result = EtlResult(table, counts, sales.status_distribution(table),
-                       sales.revenue_summary(table))
+    written = written_obs.get
+    n, total = written.get("n", 0), written.get("total")
+    summary = spark.createDataFrame(
+        [(total, float(total) / n if n and total is not None else None, written.get("low"),
+          written.get("high"))],
+        "total_revenue decimal(38,2), avg_transaction_value double, "
+        "min_transaction decimal(21,2), max_transaction decimal(21,2)")
+    result = EtlResult(table, counts, sales.status_distribution(table), summary)
     if report:
         report_etl(result)
     return result
 
 
 def report_etl(result: EtlResult) -> None:
-    """Log the stage counts, rows per status and the revenue summary. Both summaries are
-    small aggregates over two columns of the written table."""
+    """Log the stage counts, rows per status (a small aggregate over one column of the
+    written table) and the observed revenue summary."""
     log.info("transaction ETL rows: %s", result.counts)
     statuses = {r["status"]: r["count"] for r in result.status_distribution.collect()}
     log.info("transaction ETL rows per status: %s", statuses)
