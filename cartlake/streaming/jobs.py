@@ -252,13 +252,25 @@ def merge_batch(spark: SparkSession, batch_clean: DataFrame, table: str, staging
     # one row per touched day: partition values only
     touched = {_partition_key(r) for r in holding.unionByName(batch.select(*parts))
                .distinct().collect()}
-    local = stored.where(F.concat_ws("-", *parts).isin(sorted(touched)))
+    key = F.concat_ws("-", *parts)
+    local = stored.where(key.isin(sorted(touched)))
     old = local.join(ids, "transaction_id", "left_semi")
     winners = cleaning.deduplicate(batch.unionByName(old))
     keep = local.join(ids, "transaction_id", "left_anti")
     keep.unionByName(winners).write.mode("overwrite").partitionBy(*parts).parquet(staging)
-    (spark.read.parquet(staging).select(*INGEST_COLUMNS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(table))
+    staged = spark.read.parquet(staging).select(*INGEST_COLUMNS)
+    refilled = {_partition_key(r) for r in staged.select(*parts).distinct().collect()}
+    if touched <= refilled:
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*parts).parquet(table))
+        return
+    # A touched day lost its last row (its only id moved to another date). Replacing
+    # partitions cannot express an empty one, so the whole table is rewritten from a
+    # staged copy; this happens only when an id moves out of a one-row day.
+    whole = stored.join(ids, "transaction_id", "left_anti").unionByName(winners)
+    whole.write.mode("overwrite").partitionBy(*parts).parquet(f"{staging}-whole")
+    (spark.read.parquet(f"{staging}-whole").select(*INGEST_COLUMNS).write.mode("overwrite")
+     .partitionBy(*parts).parquet(table))
 
 
 def _partition_key(row) -> str:

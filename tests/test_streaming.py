@@ -39,3 +39,32 @@ def test_stream_kpis_equal_batch_windows_over_the_same_rows(spark, sf0001):
     rows = jobs.stream_transactions(spark, sf0001)
     batch = sorted(map(tuple, jobs.window_kpis(rows, "1 day").collect()))
     assert streamed == batch
+
+
+def test_merge_moves_an_id_out_of_a_day_that_becomes_empty(spark):
+    from datetime import datetime
+    from decimal import Decimal
+
+    from cartlake.session import work_path
+
+    schema = ("transaction_id string, customer_id string, product_id string, quantity int, "
+              "price decimal(10,2), total_amount decimal(21,2), transaction_date timestamp, "
+              "status string, revenue_category string, year int, month int, day int")
+
+    def row(tid, ts, status="completed"):
+        return (tid, "c", "p", 1, Decimal("10.00"), Decimal("10.00"), ts, status, "low",
+                ts.year, ts.month, ts.day)
+
+    base = work_path(spark, "test-merge")
+    table = f"{base}/table"
+    first = spark.createDataFrame([row("x", datetime(2025, 1, 2, 10)),
+                                   row("y", datetime(2025, 1, 3, 10))], schema)
+    jobs.merge_batch(spark, first, table, f"{base}/s1")
+    # the same id re-sent with an earlier date wins and leaves 2025-01-02 empty
+    again = spark.createDataFrame([row("x", datetime(2025, 1, 1, 9))], schema)
+    jobs.merge_batch(spark, again, table, f"{base}/s2")
+    got = sorted((r.transaction_id, r.day) for r in spark.read.parquet(table).collect())
+    assert got == [("x", 1), ("y", 3)]
+    # replaying the batch changes nothing
+    jobs.merge_batch(spark, again, table, f"{base}/s3")
+    assert sorted((r.transaction_id, r.day) for r in spark.read.parquet(table).collect()) == got
