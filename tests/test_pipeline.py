@@ -167,3 +167,18 @@ def test_reprocessing_one_day_leaves_other_partitions_untouched(spark, sf0001):
     expected = lake.transactions().where(F.to_date("transaction_date") == "2025-02-15")
     assert sorted(r.transaction_id for r in rows.collect()) == \
         sorted(r.transaction_id for r in expected.collect())
+
+
+def test_lake_refresh_stops_after_a_failing_stage(spark, sf0001):
+    import shutil
+    import tempfile
+    # a snapshot whose transactions table is missing
+    partial = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("products", "clickstream", "reviews", "landing_files", "file_ledger", "lake_files"):
+        shutil.copy(f"{sf0001}/{name}.parquet", f"{partial}/{name}.parquet")
+    stages = [tuple(r) for r in etl.lake_refresh(spark, partial).collect()]
+    status = {s[0]: s[3] for s in stages}
+    assert status["validate_files"] == "ok" and status["transaction_etl"] == "failed"
+    assert all(status[s] == "skipped" for s in ("conform_products", "conform_clickstream",
+                                                  "conform_reviews", "quality_suite",
+                                                  "publish_curated"))
