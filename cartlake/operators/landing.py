@@ -4,7 +4,9 @@ Input is a DataFrame of files ``(path, modification_time, length, content)``, as
 with Spark's ``binaryFile`` source or stored in a landing table. Routing, size,
 extension, UTF-8 and MD5 are built-in column expressions. Parsing a file's CSV records
 or JSON lines is a small Arrow-batched helper applied to each file's bytes inside the
-task that holds them; the file is the unit of validation, so no file is split.
+task that holds them; the file is the unit of validation, so no file is split. Arrow
+batches are capped by bytes (``spark.sql.execution.arrow.maxBytesPerBatch``), so a
+Python worker holds about one batch of files, or one larger file alone.
 """
 
 from __future__ import annotations
