@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.functions.calendar import DEFAULT_AS_OF
 from cartlake.operators import cleaning, clickstream, customers, products, sales
 from cartlake.plans.lake import open_lake
+from cartlake.session import work_path
 
 
 # --- sales ---------------------------------------------------------------------------
@@ -76,8 +77,13 @@ def etl_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.etl_row_counts(open_lake(spark, root).raw("transactions"))
 
 
-def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.quarantine_rows(open_lake(spark, root).raw("transactions"))
+def quarantine_rows(spark: SparkSession, root: str, dead_letter: str | None = None) -> DataFrame:
+    """Write the raw transaction rows the cleaning filter rejects, with their reasons, to
+    a dead-letter table and return it; the kept rows are what cleaning continues with."""
+    target = dead_letter or work_path(spark, "dead-letter-transactions")
+    cleaning.quarantine_rows(open_lake(spark, root).raw("transactions")) \
+        .write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 # --- customers -----------------------------------------------------------------------
