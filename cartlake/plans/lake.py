@@ -34,10 +34,18 @@ class Lake:
 
     # cleaned views, each the output of the matching cleaning job
     def _stored(self, name: str, schema=None) -> DataFrame | None:
+        """The table ``name`` of the processed zone (as the full refresh writes it under
+        ``<zone>/processed``), or None when there is no zone or no such table."""
         if not self.processed:
             return None
+        path = f"{self.processed.rstrip('/')}/{name}"
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            return None
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(f"{self.processed.rstrip('/')}/{name}")
+        return reader.parquet(path)
 
     def transactions(self) -> DataFrame:
         stored = self._stored("transactions", CLEAN_TRANSACTIONS_SCHEMA)
@@ -59,6 +67,13 @@ class Lake:
         return stored if stored is not None else cleaning.conform_reviews(self.raw("reviews"))
 
 
+PROCESSED_ZONE_SETTING = "cartlake.processedZone"
+
+
 def open_lake(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
               processed: str | None = None) -> Lake:
+    """A lake over ``root``. Cleaned tables come from ``processed`` when given, else from
+    the session setting ``cartlake.processedZone`` when set, else from the raw tables."""
+    if processed is None:
+        processed = spark.conf.get(PROCESSED_ZONE_SETTING, None) or None
     return Lake(spark, root, as_of, processed)

@@ -74,3 +74,16 @@ def test_reports_read_a_processed_zone(spark, sf0001):
     assert from_zone == from_raw
     filters = re.findall(r"PartitionFilters: \[(.*?)\]", plan(sales.daily_kpis(stored.transactions())))
     assert any("make_date" in f for f in filters)
+
+
+def test_processed_zone_setting_reaches_every_job(spark, sf0001):
+    zone = work_path(spark, "test-zone-setting")
+    lake = open_lake(spark, sf0001)
+    etl.run_transaction_etl(spark, lake.raw("transactions"), f"{zone}/transactions",
+                            report=False)
+    spark.conf.set("cartlake.processedZone", zone)
+    try:
+        text = plan(reports.daily_kpis(spark, sf0001))
+    finally:
+        spark.conf.unset("cartlake.processedZone")
+    assert any("make_date" in f for f in re.findall(r"PartitionFilters: \[(.*?)\]", text))
