@@ -63,6 +63,16 @@ def test_lake_refresh_stages_in_order_and_rerun(spark, sf0001):
     assert first[5][1] == 13
     again = [tuple(r) for r in etl.lake_refresh(spark, sf0001, zone=zone).collect()]
     assert again == first
+    # reports read from the refreshed processed zone equal the recomputed ones
+    recomputed = sorted(map(tuple, reports.revenue_by_category(spark, sf0001).collect()), key=str)
+    spark.conf.set("cartlake.processedZone", f"{zone}/processed")
+    try:
+        stored = sorted(map(tuple, reports.revenue_by_category(spark, sf0001).collect()), key=str)
+        metrics = reports.session_metrics(spark, sf0001).count()
+    finally:
+        spark.conf.unset("cartlake.processedZone")
+    assert stored == recomputed
+    assert metrics == reports.session_metrics(spark, sf0001).count()
 
 
 def _python_verdict(path, content, ledger, originals):
