@@ -219,6 +219,8 @@ def discover_schema(spark: SparkSession, landing_files: DataFrame, dataset: str,
         (landing.dataset_of(F.col("path")) == dataset)
         & F.col("path").endswith("." + fmt) & landing.utf8_ok(F.col("content")))
     text = F.col("content").cast("string")
+    if not routed.select("path").take(1):
+        return spark.createDataFrame([], "value string")
     if fmt == "json":
         lines = routed.select(F.explode(F.split(text, "\n")).alias("value")).where(
             F.trim("value") != "")
