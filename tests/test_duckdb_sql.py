@@ -2,7 +2,7 @@
 
 import pytest
 
-from cartlake import reference_sql
+from cartlake import duckdb_sql
 from cartlake.plans import checks, etl, reports
 from cartlake.streaming import jobs as streams
 from tests.helpers import duck, same_rows
@@ -78,27 +78,27 @@ JOBS = {
 
 
 def _spark_rows(df, name):
-    dropped = reference_sql.PARTIAL.get(name, ())
+    dropped = duckdb_sql.PARTIAL.get(name, ())
     return df.drop(*dropped), [tuple(r) for r in df.drop(*dropped).collect()]
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.DEPENDS))
-def test_matches_reference_sql(spark, sf001, name):
+@pytest.mark.parametrize("name", sorted(duckdb_sql.DEPENDS))
+def test_matches_duckdb_sql(spark, sf001, name):
     df, rows = _spark_rows(JOBS[name](spark, sf001), name)
-    cols, expected = duck(sf001, reference_sql.query(name))
+    cols, expected = duck(sf001, duckdb_sql.query(name))
     assert df.columns == cols
     ok, why = same_rows(rows, expected)
     assert ok, why
 
 
 def test_every_reference_has_a_job():
-    assert set(JOBS) == set(reference_sql.DEPENDS)
+    assert set(JOBS) == set(duckdb_sql.DEPENDS)
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.DEPENDS))
-def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
+@pytest.mark.parametrize("name", sorted(duckdb_sql.DEPENDS))
+def test_matches_duckdb_sql_on_odd_rows(spark, data_dir, name):
     odd = f"{data_dir}/odd"
     _, rows = _spark_rows(JOBS[name](spark, odd), name)
-    cols, expected = duck(odd, reference_sql.query(name))
+    cols, expected = duck(odd, duckdb_sql.query(name))
     ok, why = same_rows(rows, expected)
     assert ok, why
