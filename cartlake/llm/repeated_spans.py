@@ -10,7 +10,8 @@ one leaves as soon as it is alone:
    of them travels as one row. Equal prefixes have equal anchors at equal places.
 2. The second digit is the run's content. A run that occurs twice repeats all its suffixes.
 3. Only runs that share an anchor but differ go on to the last digit, the prefixes
-   themselves.
+   themselves. An anchor's runs are compared in one task; anchors with very many different
+   runs are spread over the cluster, a row per prefix.
 
 All prefixes of a run contain its anchor, so the repeated ones cover one unbroken span.
 """
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from cartlake.llm.components import cut
 
 ANCHOR = 128
+CROWDED = 10_000  # different runs of one anchor that a task compares by itself
 _PIECE = 1 << 20  # suffixes handled at once; longer texts are read in overlapping pieces
 _LOW = np.uint64(_PIECE * 2 - 1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -75,8 +77,7 @@ def _anchors(grams: np.ndarray, length: int) -> np.ndarray:
 
 def suffix_runs(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Per piece of a text: start, number of suffixes, anchor hash and content hash of
-    each run of suffixes with a common anchor, and the prefix hashes from the piece's
-    first position on."""
+    each run of suffixes with a common anchor."""
     for at in range(0, len(text) - length + 1, _PIECE):
         piece = text[at:at + _PIECE + length - 1]
         grams = gram_hashes(piece)
@@ -86,7 +87,7 @@ def suffix_runs(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         contents = [xxhash.xxh3_64_intdigest(piece[a:b + length - 1])
                     for a, b in zip(starts.tolist(), ends.tolist())]
         yield (starts + at, ends - starts, grams[anchors[starts]].view(np.int64),
-               np.array(contents, np.uint64).view(np.int64), starts, grams)
+               np.array(contents, np.uint64).view(np.int64))
 
 
 def _runs(texts: DataFrame, length: int) -> DataFrame:
@@ -95,7 +96,7 @@ def _runs(texts: DataFrame, length: int) -> DataFrame:
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                for start, size, anchor, run, *_ in suffix_runs(text.as_py(), length):
+                for start, size, anchor, run in suffix_runs(text.as_py(), length):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(start), row)), pa.array(start), pa.array(size),
                          pa.array(anchor), pa.array(run)], ["row", "start", "size", "anchor", "run"])
@@ -121,29 +122,84 @@ def _in_batches(make):
     return joined
 
 
-def _prefixes(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """``(anchor, run, offset, prefix)`` of every suffix in the wanted runs, each run
-    taken from one text that has it."""
+def _contents(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """``(anchor, run, crowded, content)`` of the wanted runs, each from one text with it."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
+            found = []
             for text, runs in zip(batch.column(0), batch.column(1).to_pylist()):
-                left = set(runs)
-                for _, size, anchor, run, first, grams in suffix_runs(text.as_py(), length):
-                    hashes = prefix_hashes(grams, length).view(np.int64)
-                    for i in np.flatnonzero(np.isin(run, runs)).tolist():
-                        if (name := int(run[i])) in left:
-                            left.discard(name)
-                            n = int(size[i])
-                            yield pa.RecordBatch.from_arrays(
-                                [pa.array(np.full(n, anchor[i])), pa.array(np.full(n, name)),
-                                 pa.array(np.arange(n, dtype=np.int32)),
-                                 pa.array(hashes[first[i]:first[i] + n])],
-                                ["anchor", "run", "offset", "prefix"])
-
-    by_text = wanted.groupBy("row").agg(F.collect_list("run").alias("runs"))
+                text, left = text.as_py(), {r["run"]: r["crowded"] for r in runs}
+                for starts, sizes, anchors, names in suffix_runs(text, length):
+                    for i in np.flatnonzero(np.isin(names, list(left))).tolist():
+                        crowded = left.pop(int(names[i]), None)
+                        if crowded is not None:
+                            begin = int(starts[i])
+                            found.append((anchors[i], names[i], crowded, text[begin:begin + int(sizes[i]) + length - 1]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x[i] for x in found], kind) for i, kind in
+                 enumerate((pa.int64(), pa.int64(), pa.bool_(), pa.binary()))], ["anchor", "run", "crowded", "content"])
+
+    by_text = wanted.groupBy("row").agg(F.collect_list(F.struct("run", "crowded")).alias("runs"))
     return texts.join(by_text, "row").select("content", "runs").mapInArrow(
-        _in_batches(batches), "anchor long, run long, offset int, prefix long")
+        batches, "anchor long, run long, crowded boolean, content binary")
+
+
+def _compare_in_tasks(contents: DataFrame, length: int) -> DataFrame:
+    """``(anchor, run, low, high)``: the first and last repeated suffix of each run that
+    has any. Every task reads its anchors one after another."""
+
+    def compare(anchor: int, runs: list[int], texts: list[bytes]) -> list[tuple[int, int, int, int]]:
+        hashes = [prefix_hashes(gram_hashes(text), length) for text in texts]
+        _, group, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        marks, out, at = counts[group] > 1, [], 0
+        for run, own in zip(runs, hashes):
+            repeated = np.flatnonzero(marks[at:at + len(own)])
+            at += len(own)
+            if len(repeated):
+                out.append((anchor, run, int(repeated[0]), int(repeated[-1])))
+        return out
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        anchor, runs, texts = None, [], []
+        for batch in rows:
+            found = []
+            for key, run, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                if key != anchor and runs:
+                    found += compare(anchor, runs, texts)
+                    runs, texts = [], []
+                anchor = key
+                runs.append(run)
+                texts.append(text)
+            yield _as_batch(found)
+        if runs:
+            yield _as_batch(compare(anchor, runs, texts))
+
+    def _as_batch(found: list[tuple[int, int, int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in range(4)],
+                                          ["anchor", "run", "low", "high"])
+
+    return (contents.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "run", "content")
+            .mapInArrow(batches, "anchor long, run long, low long, high long"))
+
+
+def _compare_by_prefix(contents: DataFrame, length: int) -> DataFrame:
+    """The same for anchors with too many runs for one task: a row per suffix, counted by
+    its prefix."""
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for anchor, run, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                hashes = prefix_hashes(gram_hashes(text), length).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(hashes), anchor)), pa.array(np.full(len(hashes), run)),
+                     pa.array(np.arange(len(hashes))), pa.array(hashes)], ["anchor", "run", "offset", "prefix"])
+
+    prefixes = contents.select("anchor", "run", "content").mapInArrow(
+        _in_batches(batches), "anchor long, run long, offset long, prefix long")
+    repeated = prefixes.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
+    return (prefixes.join(repeated, "prefix").groupBy("anchor", "run")
+            .agg(F.min("offset").alias("low"), F.max("offset").alias("high")))
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
@@ -156,10 +212,13 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     runs = cut(runs.join(shared, "anchor"))
     distinct = cut(runs.where("mixed").groupBy("anchor", "run")
                    .agg(F.count("*").alias("n"), F.min("row").alias("row")))
-    prefixes = _prefixes(texts, distinct, length)
-    repeated = prefixes.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1")
-    partly = (prefixes.join(repeated.select("prefix"), "prefix").groupBy("anchor", "run")
-              .agg(F.min("offset").alias("low"), F.max("offset").alias("high")))
+    crowded = (distinct.groupBy("anchor").agg(F.count("*").alias("runs")).where(F.col("runs") > CROWDED)
+               .select("anchor", F.lit(True).alias("crowded")))
+    wanted = distinct.join(crowded, "anchor", "left").select(
+        "row", "run", F.coalesce("crowded", F.lit(False)).alias("crowded"))
+    contents = cut(_contents(texts, wanted, length))
+    partly = (_compare_in_tasks(contents.where("not crowded"), length)
+              .union(_compare_by_prefix(contents.where("crowded"), length)))
     marks = (distinct.join(partly, ["anchor", "run"], "left")
              .select("anchor", "run", F.when(F.col("n") > 1, 0).otherwise(F.col("low")).alias("low"),
                      F.when(F.col("n") == 1, F.col("high")).alias("high")).where("low is not null"))
