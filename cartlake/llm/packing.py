@@ -88,20 +88,19 @@ def pack(sizes: list[int], length: int) -> list[list[tuple[int, int, int]]]:
 
 def _pieces(docs: DataFrame, length: int, groups: int, vocabulary: str) -> DataFrame:
     """Every document's ids, cut into pieces of ``length``; the last may be shorter."""
-    step = 4 * length
+    step = 2 * length
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary).encode
-        end = np.array([END_OF_TEXT], "<u4").tobytes()
+        end = np.array([END_OF_TEXT], "<u2").tobytes()
         for batch in rows:
+            found = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py()) + end
-                at = list(range(0, len(ids), step))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc_id] * len(at), pa.int64()), pa.array([x // 4 for x in at], pa.int64()),
-                     pa.array([len(ids) // 4] * len(at), pa.int64()),
-                     pa.array([_narrow(ids[x:x + step]) for x in at], pa.binary())],
-                    ["doc_id", "start", "doc_tokens", "ids"])
+                ids = _narrow(encode(text.as_py())) + end
+                found += [(doc_id, at // 2, len(ids) // 2, ids[at:at + step]) for at in range(0, len(ids), step)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x[i] for x in found], kind) for i, kind in
+                 enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["doc_id", "start", "doc_tokens", "ids"])
 
     pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         batches, "doc_id long, start long, doc_tokens long, ids binary")

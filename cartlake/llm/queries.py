@@ -16,7 +16,7 @@ from cartlake.llm.packing import pack_documents
 from cartlake.llm.page_text import extract_pages
 from cartlake.llm.personal_data import KINDS, find_personal_data
 from cartlake.llm.repeated_spans import remove_repeated_spans
-from cartlake.llm.token_files import read_documents, write_token_files
+from cartlake.llm.token_files import add_starts, read_shards, write_token_files
 from cartlake.session import work_path
 from cartlake.sources.tables import read_table
 
@@ -94,4 +94,5 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents to token files and read them back: place, size and checksum."""
     path = work_path(spark, "token-files")
     write_token_files(read_table(spark, root, "documents"), path)
-    return read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    documents = read_shards(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return add_starts(spark, path, documents).select("doc_id", "start", "n_tokens", "ids_crc32")

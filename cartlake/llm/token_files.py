@@ -116,9 +116,9 @@ def shard_starts(spark: SparkSession, path: str) -> DataFrame:
             .select("part", "shard", (F.col("part_start") + F.col("within")).alias("shard_start"), "n_tokens"))
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """``(doc_id, start, n_tokens, ids)`` per document in the files of ``path``. ``start``
-    is the number of ids before it, ``ids`` are little-endian 32-bit integers."""
+def read_shards(spark: SparkSession, path: str) -> DataFrame:
+    """``(part, shard, at, doc_id, n_tokens, ids)`` per document in the files of ``path``:
+    ``at`` is its place in the shard, ``ids`` are little-endian 32-bit integers."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -133,12 +133,16 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                      pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())],
                     ["part", "shard", "doc_id", "at", "n_tokens", "ids"])
 
-    documents = spark.read.parquet(path).select("part", "shard", "doc_ids", "lengths", "levels").mapInArrow(
+    return spark.read.parquet(path).select("part", "shard", "doc_ids", "lengths", "levels").mapInArrow(
         batches, "part int, shard int, doc_id long, at long, n_tokens long, ids binary")
-    starts = shard_starts(spark, path).drop("n_tokens")
-    # Spark broadcasts the starts while they are small: they are a row per million ids
-    return documents.join(starts, ["part", "shard"]).select(
-        "doc_id", (F.col("shard_start") + F.col("at")).alias("start"), "n_tokens", "ids")
+
+
+def add_starts(spark: SparkSession, path: str, documents: DataFrame) -> DataFrame:
+    """``documents`` from :func:`read_shards` with ``start``, the number of ids before each
+    document, in place of its shard. Reduce the ids first where only a digest is wanted:
+    the starts may have to be joined by a shuffle."""
+    return (documents.join(shard_starts(spark, path).drop("n_tokens"), ["part", "shard"])
+            .withColumn("start", F.col("shard_start") + F.col("at")).drop("part", "shard", "shard_start", "at"))
 
 
 def read_tokens(spark: SparkSession, path: str, places: DataFrame) -> DataFrame:

@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import os
-import re
 from array import array
 
 import regex
 from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
-#: a space beside other white space: there a text is not the sum of its words
-_RUNS = re.compile(r" \s|\s ")
 #: where byte-level BPE cuts a text into pieces that it encodes on their own
 _PIECES = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -27,12 +24,12 @@ def vocabulary_json(tokenizer_dir: str | None = None) -> str:
         return file.read()
 
 
-def _byte_letters() -> dict[int, int]:
+def _byte_letters() -> list[str]:
     """Byte-level BPE writes each byte as one visible character: printable Latin-1 as
     itself, the other bytes in order from code point 256."""
     visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = [b for b in range(256) if b not in visible]
-    return {b: 256 + i for i, b in enumerate(hidden)}
+    return [chr(b) if b in visible else chr(256 + hidden.index(b)) for b in range(256)]
 
 
 class WordCachingEncoder:
@@ -40,10 +37,10 @@ class WordCachingEncoder:
 
     A text in which every space stands alone is the sequence of its space-separated words,
     and words repeat. New words go to the BPE model piece by piece, which spares the
-    tokenizer's bookkeeping of offsets; texts with runs of spaces go to the tokenizer as a
-    whole. The ids are the tokenizer's own in either case."""
+    tokenizer's bookkeeping of offsets; texts with runs of white space around a space go
+    to the tokenizer as a whole. The ids are the tokenizer's own in either case."""
 
-    def __init__(self, vocabulary: str, max_cached: int = 500_000):
+    def __init__(self, vocabulary: str, max_cached: int = 600_000):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.model = self.tokenizer.model
@@ -51,29 +48,40 @@ class WordCachingEncoder:
         self.max_cached = max_cached
         self.cache: dict[str, bytes] = {}
 
-    def _merge(self, word: str) -> bytes:
-        ids = array("I")
-        for piece in _PIECES.findall(word):
-            letters = piece.encode().decode("latin-1").translate(self.letters)
-            ids.extend([token.id for token in self.model.tokenize(letters)])
-        return ids.tobytes()
+    def _piece(self, piece: str) -> bytes:
+        letters = "".join(map(self.letters.__getitem__, piece.encode()))
+        return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        """The ids of a space and a word."""
+        if word.isalpha():
+            return self._piece(" " + word)
+        stem, mark = word[:-1], word[-1]
+        if mark in ",." and stem.isalpha():  # the mark is a piece of its own
+            if stem not in self.cache:
+                self.cache[stem] = self._piece(" " + stem)
+            return self.cache[stem] + self._piece(mark)
+        return b"".join(map(self._piece, _PIECES.findall(" " + word)))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text; null and empty texts have none."""
         if not text:
             return b""
-        if _RUNS.search(text):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         first, *words = text.split(" ")
         cache = self.cache
-        new = set(words).difference(cache)
-        if new:
-            if len(cache) > self.max_cached:
-                cache.clear()
-                new = set(words)
-            for word in new:
-                cache[word] = self._merge(" " + word)
-        return self._merge(first) + b"".join(map(cache.__getitem__, words))
+        if len(cache) > self.max_cached:
+            cache.clear()
+        found = list(map(cache.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        # an empty word, or white space at a word's edge, is white space beside a space
+        if first[-1:].isspace() or any(not (w := words[i]) or w[0].isspace() or w[-1].isspace() for i in new):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        for i in new:
+            word = words[i]
+            if word not in cache:
+                cache[word] = self._word(word)
+            found[i] = cache[word]
+        return b"".join(map(self._piece, _PIECES.findall(first))) + b"".join(found)
 
 
 def encoder(vocabulary: str) -> WordCachingEncoder:
