@@ -12,17 +12,15 @@ DEFAULT_AS_OF = "2025-04-01 00:00:00"
 
 
 def to_utc_text(value: str | datetime | date) -> str:
-    """Normalise an as_of value to 'yyyy-MM-dd HH:mm:ss' (naive values are UTC)."""
+    """Normalise an as_of value to 'yyyy-MM-dd HH:mm:ss' (values without
+    an offset are UTC)."""
     if isinstance(value, datetime):
         if value.tzinfo is not None:
             value = value.astimezone(timezone.utc).replace(tzinfo=None)
         return value.strftime("%Y-%m-%d %H:%M:%S")
     if isinstance(value, date):
         return value.strftime("%Y-%m-%d 00:00:00")
-    text = str(value).strip().replace("T", " ")
-    if len(text) == 10:
-        text += " 00:00:00"
-    return text[:19]
+    return to_utc_text(datetime.fromisoformat(str(value).strip()))
 
 
 def _parse(value: str | datetime | date) -> datetime:

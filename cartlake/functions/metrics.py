@@ -23,11 +23,11 @@ def pct(part: Column | str, whole: Column | str) -> Column:
 
 
 def ratio_pct(numerator: Column | str, denominator: Column | str) -> Column:
-    """100 x a / b rounded half up to 2 places for numeric a, b (4 decimals, 16 integer
+    """100 x a / b rounded half up to 2 places for numeric a, b (8 decimals, 14 integer
     digits); null when b is 0. The operands' narrow decimal type leaves the quotient
-    about 14 decimals, so the final rounding is not a second rounding of a rounded value."""
-    a = _col(numerator).cast("decimal(20,4)")
-    b = _col(denominator).cast("decimal(20,4)")
+    about 12 decimals, so the final rounding is not a second rounding of a rounded value."""
+    a = _col(numerator).cast("decimal(22,8)")
+    b = _col(denominator).cast("decimal(22,8)")
     return F.when(b != 0, F.round(a * 100 / b, 2).cast("double"))
 
 
@@ -46,5 +46,6 @@ def avg_double(c: Column | str) -> Column:
 def avg_rounded(c: Column | str, places: int) -> Column:
     """Mean rounded half up to ``places``, computed on the exact decimal sum."""
     x = _col(c)
-    mean = F.sum(x.cast("decimal(38,6)")) / F.count(x)
+    # a narrow type leaves the quotient enough decimals to be rounded only once
+    mean = F.sum(x.cast("decimal(20,6)")) / F.count(x)
     return F.round(mean, places).cast("double")

@@ -15,7 +15,7 @@ def _col(c: Column | str) -> Column:
 
 def parse_quantity(c: Column | str) -> Column:
     """Numeric text truncated toward zero ('2.7' -> 2, '3.0' -> 3); anything else null."""
-    return _col(c).try_cast("decimal(38,6)").try_cast("int")
+    return _col(c).try_cast("decimal(38,18)").try_cast("int")
 
 
 def parse_decimal(c: Column | str, precision: int = 10, scale: int = 2) -> Column:

@@ -228,18 +228,19 @@ PRODUCT_ORDER = ("price", "stock", "name", "category", "brand", "weight_kg", "ra
 
 def conform_products(products: DataFrame) -> DataFrame:
     """One row per product_id: the least listing by PRODUCT_ORDER (nulls last, false
-    before true), typed to the catalog's decimals and trimmed."""
+    before true), typed to the catalog's decimals and trimmed. A number too large for its
+    type becomes null."""
     kept = deduplicate(products, ("product_id",), PRODUCT_ORDER)
     return kept.select(
         "product_id",
         F.trim("name").alias("name"),
         F.trim("category").alias("category"),
         F.trim("brand").alias("brand"),
-        F.col("price").cast("decimal(10,2)").alias("price"),
-        F.col("stock").cast("int").alias("stock"),
-        F.col("weight_kg").cast("decimal(5,2)").alias("weight_kg"),
-        F.round(F.col("rating").cast("decimal(10,4)"), 1).cast("decimal(2,1)").alias("rating"),
-        F.col("review_count").cast("int").alias("review_count"),
+        F.col("price").try_cast("decimal(10,2)").alias("price"),
+        F.col("stock").try_cast("int").alias("stock"),
+        F.col("weight_kg").try_cast("decimal(5,2)").alias("weight_kg"),
+        F.round(F.col("rating").try_cast("decimal(10,4)"), 1).try_cast("decimal(2,1)").alias("rating"),
+        F.col("review_count").try_cast("int").alias("review_count"),
         F.col("is_active").cast("boolean").alias("is_active"),
     )
 

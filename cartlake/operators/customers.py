@@ -72,7 +72,7 @@ def customer_segments(metrics: DataFrame) -> DataFrame:
 
 
 def _mean_rounded(c: Column, places: int) -> Column:
-    x = c.cast("decimal(38,6)")
+    x = c.cast("decimal(20,6)")  # leaves the quotient enough decimals to be rounded only once
     return F.round(F.sum(x) / F.count(x), places).cast("double")
 
 

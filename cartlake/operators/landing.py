@@ -14,6 +14,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+import sys
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -84,12 +85,18 @@ def csv_facts(text: str) -> tuple[list[str] | None, int]:
     """Header (first record, unquoted) and number of non-blank data records after it."""
     if not text:
         return None, 0
+    csv.field_size_limit(sys.maxsize)  # one unclosed quote makes the rest of a file one field
     reader = csv.reader(io.StringIO(text, newline=""))
     header = next(reader, None)
     records = sum(1 for row in reader if row)
     return header, records
 
 
+def _not_json(name: str) -> None:
+    """Python reads NaN and Infinity as numbers; JSON has neither."""
+    raise ValueError(name)
+
+
 def json_facts(text: str, required: list[str], sample: int = JSON_SAMPLE_LINES) -> tuple[int | None, int]:
     """First bad line among the first ``sample`` lines (1-based, empty lines keep their
     number) and the number of non-empty lines."""
@@ -99,8 +106,8 @@ def json_facts(text: str, required: list[str], sample: int = JSON_SAMPLE_LINES)
         if not line:
             continue
         try:
-            record = json.loads(line)
-        except ValueError:
+            record = json.loads(line, parse_constant=_not_json)
+        except (ValueError, RecursionError):
             first_bad = i + 1
             break
         if not isinstance(record, dict) or any(k not in record for k in required):

@@ -137,9 +137,17 @@ TRANSACTION_NULL_COLUMNS = ("transaction_id", "customer_id", "product_id", "tota
 PRODUCT_NULL_COLUMNS = ("product_id", "name", "category", "price")
 
 
+def _with_missing(df: DataFrame, columns: Sequence[str], kind: str = "string") -> DataFrame:
+    """``df`` with a null column for each one that it lacks."""
+    return df.withColumns({c: F.lit(None).cast(kind) for c in columns if c not in df.columns})
+
+
 def quality_suite(tx: DataFrame, products: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The standard 13 checks on cleaned transactions and conformed products."""
+    """The standard 13 checks on cleaned transactions and conformed products. A missing
+    column counts as one of nulls, so it fails its own checks and no others."""
     spark = tx.sparkSession
+    tx = _with_missing(_with_missing(tx, TRANSACTION_NULL_COLUMNS), ["transaction_date"], "timestamp")
+    products = _with_missing(products, PRODUCT_NULL_COLUMNS)
     parts = [
         safe_check(spark, "transactions", "table", None, lambda: table_checks(
             tx, "transactions", min_rows=100, null_columns=TRANSACTION_NULL_COLUMNS,

@@ -256,7 +256,7 @@ def detect_anomalies(daily: DataFrame, metrics=ANOMALY_METRICS, days: int = 30,
 
 def late_arrivals(raw: DataFrame) -> DataFrame:
     """Per landing date: rows, unparsed dates, rows for earlier event dates and how late."""
-    landing = F.to_date(F.regexp_extract("source_file", r"date=(\d{4}-\d{2}-\d{2})", 1))
+    landing = F.regexp_extract("source_file", r"date=(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
     event = F.to_date(parse_timestamp("transaction_date"))
     rows = raw.select(landing.alias("landing_date"), event.alias("event_date"))
     late = F.col("event_date") < F.col("landing_date")

@@ -112,9 +112,10 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = ()
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Headered CSV; fields with commas, quotes or newlines are quoted, quotes doubled,
-    nulls empty."""
+    nulls empty, spaces at the ends of a value kept."""
     (df.write.mode("overwrite").option("header", "true").option("escape", '"')
-     .option("quote", '"').option("nullValue", "").csv(path))
+     .option("quote", '"').option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def write_jsonl(df: DataFrame, path: str) -> None:
