@@ -22,15 +22,21 @@ def _masked(line: Column) -> Column:
     return F.regexp_replace(F.trim(F.regexp_replace(line, r"\s+", " ")), "[0-9]+", "0")
 
 
+def _leaf(line: Column, depth: int) -> Column:
+    """Where a line ends up in the tree: its number of words and its leading words."""
+    words = F.split(line, " ")
+    return F.xxhash64(F.size(words), F.slice(words, 1, depth))
+
+
 def line_templates(lines: DataFrame, depth: int, min_docs: int, fixed: float) -> DataFrame:
     """``(line, template, n_docs)`` of every masked line that recurs in ``min_docs``
-    documents, on its own or by its template. ``lines(line, n)`` holds distinct masked
-    lines and the number of documents that have each."""
-    words = F.split("line", " ")
-    tree = lines.select("line", "n", words.alias("words")).withColumn(
-        "leaf", F.xxhash64(F.size("words"), F.slice("words", 1, depth)))
-    busy = tree.groupBy("leaf").agg(F.sum("n").alias("docs")).where(F.col("docs") >= min_docs)
-    tree = cut(tree.join(busy.select("leaf"), "leaf"))
+    documents, on its own or by its template. ``lines(line)`` holds the distinct masked
+    lines of each document. Leaves that few documents reach are left first, by their hash
+    alone; only the lines of the others are gathered."""
+    tree = lines.withColumn("leaf", _leaf(F.col("line"), depth))
+    busy = cut(tree.groupBy("leaf").agg(F.count("*").alias("docs")).where(F.col("docs") >= min_docs).select("leaf"))
+    tree = cut(tree.join(busy, "leaf").groupBy("leaf", "line").agg(F.count("*").alias("n")))
+    tree = tree.withColumn("words", F.split("line", " "))
     placed = tree.select("leaf", "line", "n", F.posexplode("words").alias("place", "word"))
     common = (placed.groupBy("leaf", "place", "word").agg(F.sum("n").alias("docs"))
               .where(F.col("docs") >= min_docs).select("leaf", "place", "word", F.lit(True).alias("common")))
@@ -59,7 +65,7 @@ def drop_recurring_lines(docs: DataFrame, depth: int = 3, min_docs: int = 10,
     texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
     masked = texts.select("row", F.transform(F.split("text", "\n"), _masked).alias("lines"))
     lines = (masked.select(F.explode(F.array_distinct("lines")).alias("line"))
-             .where("line <> ''").groupBy("line").agg(F.count("*").alias("n")))
+             .where("line <> ''"))
     dropped = line_templates(lines, depth, min_docs, fixed).select(F.xxhash64("line").alias("name")).distinct()
     places = (masked.select("row", F.posexplode(F.transform("lines", lambda x: F.xxhash64(x))).alias("place", "name"))
               .join(dropped, "name").groupBy("row").agg(F.collect_set("place").alias("places")))
