@@ -71,15 +71,18 @@ def _listed(spans: Column) -> Column:
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _of_kind(spans: str | Column, kind: str) -> Column:
+    return F.filter(spans, lambda s: s["kind"] == kind)
+
+
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Places of personal data in every document. The counts and the digest cover the
     regular forms; ``spans`` also lists what only the context gives away."""
     found = find_personal_data(read_table(spark, root, "documents"))
-    counts = [F.size(F.filter("regular", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+    counts = [F.size(_of_kind("regular", kind)).cast("long").alias(f"n_{kind}")
               for kind in KINDS]
     every = F.concat("regular", "discovered")
-    by_kind = F.flatten(F.array(*[
-        F.array_sort(F.filter(every, lambda s, k=kind: s["kind"] == k)) for kind in KINDS]))
+    by_kind = F.flatten(F.array(*[F.array_sort(_of_kind(every, kind)) for kind in KINDS]))
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("regular")), 256).alias("base_sha256"),
                         _listed(by_kind).alias("spans"), F.size("discovered").cast("long").alias("n_discovered"))
 
