@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cartlake.llm.components import cut
 
 VARIABLE = "<*>"
+_PLACES_LOG2 = 22
 
 
 def _masked(line: Column) -> Column:
@@ -28,6 +29,24 @@ def _leaf(line: Column, depth: int) -> Column:
     return F.xxhash64(F.size(words), F.slice(words, 1, depth))
 
 
+def _place(leaf: Column) -> tuple[Column, Column]:
+    """A leaf's word and bit in a table of 2^22 bits."""
+    place = F.shiftrightunsigned(leaf, 64 - _PLACES_LOG2)
+    return F.shiftright(place, 6), place.bitwiseAND(F.lit(63)).cast("int")
+
+
+def _may_be_in(lines: DataFrame, leaves: DataFrame) -> DataFrame:
+    """``lines`` without most of those whose leaf is not in ``leaves``. The table of bits
+    has at most 65,536 rows, whatever the input, so every task can have it; lines of
+    other leaves that share a bit remain for the join to settle."""
+    word, bit = _place(F.col("leaf"))
+    table = leaves.groupBy(word.alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    return (lines.withColumn("word", word).join(F.broadcast(table), "word")
+            .where(F.call_function("shiftrightunsigned", F.col("bits"), bit).bitwiseAND(F.lit(1)) == 1)
+            .drop("word", "bits"))
+
+
 def line_templates(lines: DataFrame, depth: int, min_docs: int, fixed: float) -> DataFrame:
     """``(line, template, n_docs)`` of every masked line that recurs in ``min_docs``
     documents, on its own or by its template. ``lines(line)`` holds the distinct masked
@@ -35,7 +54,7 @@ def line_templates(lines: DataFrame, depth: int, min_docs: int, fixed: float) ->
     alone; only the lines of the others are gathered."""
     tree = lines.withColumn("leaf", _leaf(F.col("line"), depth))
     busy = cut(tree.groupBy("leaf").agg(F.count("*").alias("docs")).where(F.col("docs") >= min_docs).select("leaf"))
-    tree = cut(tree.join(busy, "leaf").groupBy("leaf", "line").agg(F.count("*").alias("n")))
+    tree = cut(_may_be_in(tree, busy).join(busy, "leaf").groupBy("leaf", "line").agg(F.count("*").alias("n")))
     tree = tree.withColumn("words", F.split("line", " "))
     placed = tree.select("leaf", "line", "n", F.posexplode("words").alias("place", "word"))
     common = (placed.groupBy("leaf", "place", "word").agg(F.sum("n").alias("docs"))
