@@ -48,26 +48,27 @@ def _may_be_in(lines: DataFrame, leaves: DataFrame) -> DataFrame:
 
 
 def line_templates(lines: DataFrame, depth: int, min_docs: int, fixed: float) -> DataFrame:
-    """``(line, template, n_docs)`` of every masked line that recurs in ``min_docs``
-    documents, on its own or by its template. ``lines(line)`` holds the distinct masked
-    lines of each document. Leaves that few documents reach are left first, by their hash
-    alone; only the lines of the others are gathered."""
+    """``(name, template, n_docs)`` of every masked line whose template recurs in
+    ``min_docs`` documents; a line's name is its hash, which stands for it next to each of
+    its words. ``lines(line)`` holds the distinct masked lines of each document.
+    Leaves that few documents reach are left first, by their hash alone; only the lines of
+    the others are gathered."""
     tree = lines.withColumn("leaf", _leaf(F.col("line"), depth))
     busy = cut(tree.groupBy("leaf").agg(F.count("*").alias("docs")).where(F.col("docs") >= min_docs).select("leaf"))
     tree = cut(_may_be_in(tree, busy).join(busy, "leaf").groupBy("leaf", "line").agg(F.count("*").alias("n")))
-    tree = tree.withColumn("words", F.split("line", " "))
-    placed = tree.select("leaf", "line", "n", F.posexplode("words").alias("place", "word"))
+    placed = tree.select("leaf", F.xxhash64("line").alias("name"), "n",
+                         F.posexplode(F.split("line", " ")).alias("place", "word"))
     common = (placed.groupBy("leaf", "place", "word").agg(F.sum("n").alias("docs"))
               .where(F.col("docs") >= min_docs).select("leaf", "place", "word", F.lit(True).alias("common")))
     words_of = (placed.join(common, ["leaf", "place", "word"], "left")
-                .groupBy("leaf", "line", "n").agg(
+                .groupBy("leaf", "name", "n").agg(
                     F.array_sort(F.collect_list(F.struct(
                         "place", F.when(F.col("common"), F.col("word")).otherwise(VARIABLE).alias("word")))
                     ).alias("words"), F.avg(F.when(F.col("common"), 1).otherwise(0)).alias("share")))
     templates = words_of.where(F.col("share") >= fixed).select(
-        "line", "n", F.array_join(F.col("words.word"), " ").alias("template"))
+        "name", "n", F.array_join(F.col("words.word"), " ").alias("template"))
     recurring = templates.groupBy("template").agg(F.sum("n").alias("n_docs")).where(F.col("n_docs") >= min_docs)
-    return templates.join(recurring, "template").select("line", "template", "n_docs")
+    return templates.join(recurring, "template").select("name", "template", "n_docs")
 
 
 def drop_recurring_lines(docs: DataFrame, depth: int = 3, min_docs: int = 10,
@@ -85,7 +86,7 @@ def drop_recurring_lines(docs: DataFrame, depth: int = 3, min_docs: int = 10,
     masked = texts.select("row", F.transform(F.split("text", "\n"), _masked).alias("lines"))
     lines = (masked.select(F.explode(F.array_distinct("lines")).alias("line"))
              .where("line <> ''"))
-    dropped = line_templates(lines, depth, min_docs, fixed).select(F.xxhash64("line").alias("name")).distinct()
+    dropped = line_templates(lines, depth, min_docs, fixed).select("name").distinct()
     places = (masked.select("row", F.posexplode(F.transform("lines", lambda x: F.xxhash64(x))).alias("place", "name"))
               .join(dropped, "name").groupBy("row").agg(F.collect_set("place").alias("places")))
     split = F.split("text", "\n")
