@@ -8,7 +8,9 @@ correctly. Doubled quotes are the escape, as in the landing files.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +24,24 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "multiLine": "true
 CSV_READBACK_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000null", "emptyValue": ""}
 
 
+def literal_path(path: str) -> str:
+    """A file's name as a path to read: characters that readers take for a pattern are
+    escaped."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def decoded_path(uri: str) -> str:
+    """The path behind a file name that Spark reports for a row, which is URL-encoded."""
+    return literal_path(unquote(uri))
+
+
 def read_csv_text(spark: SparkSession, paths: Sequence[str] | str,
                   columns: Sequence[str]) -> DataFrame:
     """Headered CSV files as text columns, aligned by header name; a column a file lacks
     is null. ``source_file`` records the file each row came from."""
     paths = [paths] if isinstance(paths, str) else list(paths)
+    if not paths:
+        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in [*columns, "source_file"]))
     # A file's header is the first line of its first block. Row ids grow with row order
     # inside a task, and the first block is read by one task, so the least id there is
     # the header; only one row per file survives the partial aggregate.
@@ -38,7 +53,7 @@ def read_csv_text(spark: SparkSession, paths: Sequence[str] | str,
                    .agg(F.min_by("value", "rid").alias("header")))
     groups: dict[str, list[str]] = {}
     for row in first_lines.collect():  # one row per file: its name and header only
-        groups.setdefault(row["header"], []).append(row["file"])
+        groups.setdefault(row["header"], []).append(decoded_path(row["file"]))
     out = None
     for header, files in groups.items():
         names = [h.strip().strip('"') for h in header.split(",")]

@@ -24,6 +24,7 @@ from cartlake.functions.calendar import DEFAULT_AS_OF
 from cartlake.operators import cleaning
 from cartlake.operators.clickstream import FUNNEL_STAGES
 from cartlake.session import use_utc, work_path
+from cartlake.sources.files import decoded_path, literal_path, read_csv_text
 
 STREAM_TX_COLUMNS = ("transaction_id", "customer_id", "product_id", "quantity", "price",
                      "total_amount", "transaction_date", "status", "revenue_category")
@@ -293,8 +294,8 @@ def ingest_incremental(spark: SparkSession, landing: str, table: str, checkpoint
 
     Each micro-batch gives its new files a full verdict (routing, extension, UTF-8,
     header, duplicate bytes against the ``ledger`` table when one is named); rows of
-    files that fail are not loaded. The rest are cleaned and merged with
-    :func:`merge_batch`, and the hashes of loaded files are appended to the ledger. The
+    files that fail are not loaded. The rest are read by header name, whatever the order
+    of their columns, cleaned and merged with :func:`merge_batch`, and the hashes of loaded files are appended to the ledger. The
     checkpoint records processed files, so a restart continues with the rest."""
     use_utc(spark)
     from cartlake.operators import landing as landing_checks
@@ -310,7 +311,7 @@ def ingest_incremental(spark: SparkSession, landing: str, table: str, checkpoint
 
     def process(batch: DataFrame, batch_id: int) -> None:
         sess = batch.sparkSession
-        paths = [r[0] for r in batch.select("source_file").distinct().collect()]
+        paths = [decoded_path(r[0]) for r in batch.select("source_file").distinct().collect()]
         if not paths:
             return
         # Only the new files' names travel to the driver; their bytes are checked by tasks.
@@ -321,9 +322,8 @@ def ingest_incremental(spark: SparkSession, landing: str, table: str, checkpoint
         known = (sess.read.schema(ledger_schema).parquet(ledger)
                  if ledger and _exists(sess, ledger) else sess.createDataFrame([], ledger_schema))
         verdicts = landing_checks.validate_files(files, known).persist()
-        good = verdicts.where("valid").select("path")
-        rows = batch.withColumn("path", _local_path(F.col("source_file"))).join(
-            good, "path", "left_semi")
+        good = [literal_path(r[0]) for r in verdicts.where("valid").select("path").collect()]
+        rows = read_csv_text(sess, good, RAW_COLUMNS)
         clean = cleaning.clean_transactions(rows, as_of)
         merge_batch(sess, clean.select(*INGEST_COLUMNS), table,
                     f"{checkpoint}-staging/batch-{batch_id}")
