@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from operator import attrgetter
 
 import regex
 from tokenizers import Tokenizer
@@ -12,6 +13,7 @@ VOCABULARY = "byte_bpe_50k.json"
 #: where byte-level BPE cuts a text into pieces that it encodes on their own
 _PIECES = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+_ID = attrgetter("id")
 _ENCODERS: dict[int, WordCachingEncoder] = {}
 
 
@@ -40,27 +42,31 @@ class WordCachingEncoder:
     tokenizer's bookkeeping of offsets; texts with runs of white space around a space go
     to the tokenizer as a whole. The ids are the tokenizer's own in either case."""
 
-    def __init__(self, vocabulary: str, max_cached: int = 600_000):
+    def __init__(self, vocabulary: str, max_cached: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.max_cached = max_cached
         self.cache: dict[str, bytes] = {}
+        self.marks = {mark: self._piece(mark) for mark in ",."}
 
     def _piece(self, piece: str) -> bytes:
-        letters = "".join(map(self.letters.__getitem__, piece.encode()))
-        return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        if piece.isascii() and piece.isprintable():  # only the space is written otherwise
+            letters = piece.replace(" ", self.letters[32])
+        else:
+            letters = "".join(map(self.letters.__getitem__, piece.encode()))
+        return array("I", list(map(_ID, self.model.tokenize(letters)))).tobytes()
 
     def _word(self, word: str) -> bytes:
         """The ids of a space and a word."""
         if word.isalpha():
             return self._piece(" " + word)
         stem, mark = word[:-1], word[-1]
-        if mark in ",." and stem.isalpha():  # the mark is a piece of its own
+        if mark in self.marks and stem.isalpha():  # the mark is a piece of its own
             if stem not in self.cache:
                 self.cache[stem] = self._piece(" " + stem)
-            return self.cache[stem] + self._piece(mark)
+            return self.cache[stem] + self.marks[mark]
         return b"".join(map(self._piece, _PIECES.findall(" " + word)))
 
     def encode(self, text: str | None) -> bytes:
