@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.llm.batches import small_batches
+
 MASKS = ("###-#-##", "##-#--###")
 WINDOW = 13
 MAX_REPLACED = 2
@@ -66,7 +68,7 @@ def _seeds(texts: DataFrame, padding: int, wanted: np.ndarray | None = None) ->
                          pa.array([x.tobytes() for x in around.astype("<u4")], pa.binary())],
                         ["id", "place", "seed", "around"])
 
-    return _words(texts).mapInArrow(batches, "id long, place long, seed long, around binary")
+    return small_batches(_words(texts)).mapInArrow(batches, "id long, place long, seed long, around binary")
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:

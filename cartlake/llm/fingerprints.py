@@ -11,6 +11,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.llm.batches import small_batches
+
 HASH_SEED = 42
 _PIECE = 1 << 16
 
@@ -41,5 +43,5 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))],
                                              ["doc_id", "fingerprint"])
 
-    narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    narrow = small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     return narrow.mapInArrow(batches, "doc_id long, fingerprint long")

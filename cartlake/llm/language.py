@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlake.llm.batches import small_batches
+
 PLACES_LOG2 = 12
 PLACES = 1 << PLACES_LOG2
 UNDETERMINED = "und"
@@ -93,7 +95,7 @@ def train_languages(docs: DataFrame, per_language: int = 500, centroids: int = 4
     """Fit on at most ``per_language`` rows of each label in ``docs(doc_id, text, lang)``,
     those with the smallest hash of doc_id. Rows without text or label teach nothing. A
     centroid reaches ``tolerance`` times as far down as its least similar training text."""
-    labelled = docs.where("lang is not null and text is not null")
+    labelled = small_batches(docs).where("lang is not null and text is not null")
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(by_hash))
               .where(F.col("n") <= per_language).select("doc_id").distinct())

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.llm.batches import small_batches
 from cartlake.llm.tokens import encoder, vocabulary_json
 
 END_OF_TEXT = 0
@@ -102,7 +103,7 @@ def _pieces(docs: DataFrame, length: int, groups: int, vocabulary: str) -> DataF
                 [pa.array([x[i] for x in found], kind) for i, kind in
                  enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["doc_id", "start", "doc_tokens", "ids"])
 
-    pieces = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    pieces = small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         batches, "doc_id long, start long, doc_tokens long, ids binary")
     return pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
 

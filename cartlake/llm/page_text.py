@@ -17,6 +17,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.llm.batches import small_batches
 from cartlake.llm.labelled_blocks import LABELLED_PAGES
 
 _MARKUP = re.compile(
@@ -158,5 +159,6 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
-    return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
-                        F.col("html").cast("string")).mapInArrow(batches, "page_id long, url string, text string")
+    return small_batches(pages).select(
+        F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string")).mapInArrow(
+        batches, "page_id long, url string, text string")

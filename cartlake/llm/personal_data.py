@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.llm.batches import small_batches
 from cartlake.llm.components import cut
 
 KINDS = ("email", "ip", "card", "phone")
@@ -140,7 +141,8 @@ def find_personal_data(docs: DataFrame, min_values: int = 5, min_share: float =
                             "regular": [{"kind": k, "start": a, "end": b} for k, a, b in regular]})
             yield pa.RecordBatch.from_pylist(out, schema)
 
-    narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    narrow = small_batches(docs).select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = cut(narrow.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text").mapInArrow(
         batches, f"doc_id long, row long, regular {spans}, mentions array<struct<kind: string, start: long, "
                  "end: long, seed: boolean, pattern: string, value: string>>"))

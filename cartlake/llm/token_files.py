@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartlake.llm.batches import small_batches
 from cartlake.llm.tokens import encoder, vocabulary_json
 
 END_OF_DOCUMENT = 2
@@ -99,7 +100,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_dir: str | None = No
         if texts:
             yield flush()
 
-    narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    narrow = small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     (narrow.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .mapInArrow(batches, _SHARD_DDL).write.parquet(path))
 

@@ -40,16 +40,21 @@ class WordCachingEncoder:
     A text in which every space stands alone is the sequence of its space-separated words,
     and words repeat. New words go to the BPE model piece by piece, which spares the
     tokenizer's bookkeeping of offsets; texts with runs of white space around a space go
-    to the tokenizer as a whole. The ids are the tokenizer's own in either case."""
+    to the tokenizer as a whole. The ids are the tokenizer's own in either case.
 
-    def __init__(self, vocabulary: str, max_cached: int = 1_000_000):
+    A full cache becomes the older one, from which words still in use come back, so at most
+    about twice ``max_cached`` words are held and frequent ones are never merged again."""
+
+    def __init__(self, vocabulary: str, max_cached: int = 300_000):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.max_cached = max_cached
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.marks = {mark: self._piece(mark) for mark in ",."}
+        self.newline = self._piece("\n")
 
     def _piece(self, piece: str) -> bytes:
         if piece.isascii() and piece.isprintable():  # only the space is written otherwise
@@ -58,36 +63,44 @@ class WordCachingEncoder:
             letters = "".join(map(self.letters.__getitem__, piece.encode()))
         return array("I", list(map(_ID, self.model.tokenize(letters)))).tobytes()
 
+    def _start(self, text: str) -> bytes:
+        """The ids of a text that no space precedes."""
+        if text.isalpha():
+            return self._piece(text)
+        return b"".join(map(self._piece, _PIECES.findall(text)))
+
+    def _known(self, word: str) -> bytes:
+        """The ids of a space and a word, from the cache where it has them."""
+        if word not in self.cache:
+            self.cache[word] = self.older.get(word) or self._word(word)
+        return self.cache[word]
+
     def _word(self, word: str) -> bytes:
-        """The ids of a space and a word."""
         if word.isalpha():
             return self._piece(" " + word)
-        stem, mark = word[:-1], word[-1]
-        if mark in self.marks and stem.isalpha():  # the mark is a piece of its own
-            if stem not in self.cache:
-                self.cache[stem] = self._piece(" " + stem)
-            return self.cache[stem] + self.marks[mark]
-        return b"".join(map(self._piece, _PIECES.findall(" " + word)))
+        if word[-1] in self.marks and word[:-1].isalpha():  # the mark is a piece of its own
+            return self._known(word[:-1]) + self.marks[word[-1]]
+        first, *lines = word.split("\n")
+        if lines and all(x and not x[0].isspace() and not x[-1].isspace() for x in (first, *lines)):
+            return self.newline.join([self._known(first), *map(self._start, lines)])
+        return self._start(" " + word)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text; null and empty texts have none."""
         if not text:
             return b""
         first, *words = text.split(" ")
+        if len(self.cache) > self.max_cached:
+            self.older, self.cache = self.cache, {}
         cache = self.cache
-        if len(cache) > self.max_cached:
-            cache.clear()
         found = list(map(cache.get, words))
         new = [i for i, ids in enumerate(found) if ids is None]
         # an empty word, or white space at a word's edge, is white space beside a space
         if first[-1:].isspace() or any(not (w := words[i]) or w[0].isspace() or w[-1].isspace() for i in new):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         for i in new:
-            word = words[i]
-            if word not in cache:
-                cache[word] = self._word(word)
-            found[i] = cache[word]
-        return b"".join(map(self._piece, _PIECES.findall(first))) + b"".join(found)
+            found[i] = self._known(words[i])
+        return self._start(first) + b"".join(found)
 
 
 def encoder(vocabulary: str) -> WordCachingEncoder:
