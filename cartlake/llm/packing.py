@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.batches import small_batches
-from cartlake.llm.tokens import encoder, vocabulary_json
+from cartlake.llm.tokens import encoder, forget_encoders, vocabulary_json
 
 END_OF_TEXT = 0
 
@@ -128,6 +128,7 @@ def pack_documents(docs: DataFrame, length: int = 1024, group_chars: int = 16_00
     pieces = _pieces(docs, length, groups, vocabulary_json(tokenizer_dir))
 
     def pack_group(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        forget_encoders()  # all texts are encoded by now
         rows = rows.sort_values(["doc_id", "start", "ids"], ignore_index=True)
         ids = rows["ids"].tolist()
         out = [(item, start, size, number, offset)

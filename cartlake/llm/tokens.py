@@ -110,3 +110,8 @@ def encoder(vocabulary: str) -> WordCachingEncoder:
         _ENCODERS.clear()
         _ENCODERS[key] = WordCachingEncoder(vocabulary)
     return _ENCODERS[key]
+
+
+def forget_encoders() -> None:
+    """Frees what :func:`encoder` keeps in this worker, for work that needs the memory."""
+    _ENCODERS.clear()
