@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -324,8 +325,11 @@ def rebuild_day(raw: DataFrame, day: str, as_of: str = DEFAULT_AS_OF) -> DataFra
 
 def reprocess_day(spark: SparkSession, raw: DataFrame, target: str, day: str,
                   as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Overwrite only ``day``'s partition of the table at ``target``."""
-    files.write_partitioned(rebuild_day(raw, day, as_of), target, DAY_PARTS, dynamic=True)
+    """Overwrite only ``day``'s partition of the table at ``target``; a day that has no
+    rows any more is left empty."""
+    on = date.fromisoformat(day)
+    files.write_partition(rebuild_day(raw, day, as_of), target,
+                          {"year": on.year, "month": on.month, "day": on.day})
     return scan_range(read_processed(spark, target, CLEAN_SCHEMA), day, day,
                       REPROCESS_COLUMNS)
 
@@ -432,6 +436,7 @@ def lake_refresh(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
             stages.append((name, int(rows_in), int(rows_out), "ok"))
             return value
         except Exception:  # a failing stage stops the later ones
+            log.exception("lake refresh: stage %s failed", name)
             state["failed"] = True
             stages.append((name, 0, 0, "failed"))
             return None

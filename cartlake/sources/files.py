@@ -125,6 +125,14 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = ()
     writer.parquet(path)
 
 
+def write_partition(df: DataFrame, path: str, values: dict[str, object]) -> None:
+    """Replace one partition of the table at ``path`` by ``df``, also where ``df`` has no
+    rows, which replacing partitions by their rows cannot express."""
+    folder = "/".join(f"{name}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+                      for name, value in values.items())
+    write_partitioned(df.drop(*values), f"{path}/{folder}")
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Headered CSV; fields with commas, quotes or newlines are quoted, quotes doubled,
     nulls empty, spaces at the ends of a value kept."""

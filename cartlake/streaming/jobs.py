@@ -24,7 +24,7 @@ from cartlake.functions.calendar import DEFAULT_AS_OF
 from cartlake.operators import cleaning
 from cartlake.operators.clickstream import FUNNEL_STAGES
 from cartlake.session import use_utc, work_path
-from cartlake.sources.files import decoded_path, literal_path, read_csv_text
+from cartlake.sources.files import decoded_path, literal_path, read_csv_text, write_partition
 
 STREAM_TX_COLUMNS = ("transaction_id", "customer_id", "product_id", "quantity", "price",
                      "total_amount", "transaction_date", "status", "revenue_category")
@@ -260,18 +260,14 @@ def merge_batch(spark: SparkSession, batch_clean: DataFrame, table: str, staging
     keep = local.join(ids, "transaction_id", "left_anti")
     keep.unionByName(winners).write.mode("overwrite").partitionBy(*parts).parquet(staging)
     staged = spark.read.parquet(staging).select(*INGEST_COLUMNS)
-    refilled = {_partition_key(r) for r in staged.select(*parts).distinct().collect()}
-    if touched <= refilled:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(table))
-        return
-    # A touched day lost its last row (its only id moved to another date). Replacing
-    # partitions cannot express an empty one, so the whole table is rewritten from a
-    # staged copy; this happens only when an id moves out of a one-row day.
-    whole = stored.join(ids, "transaction_id", "left_anti").unionByName(winners)
-    whole.write.mode("overwrite").partitionBy(*parts).parquet(f"{staging}-whole")
-    (spark.read.parquet(f"{staging}-whole").select(*INGEST_COLUMNS).write.mode("overwrite")
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(table))
+    # Days whose last row moved to another date. They are emptied after that row is stored,
+    # so a batch that stops in between and runs again finds both and keeps one.
+    refilled = {_partition_key(r) for r in staged.select(*parts).distinct().collect()}
+    for day in touched - refilled:
+        values = day.split("-") if day else [None] * len(parts)
+        write_partition(staged.limit(0), table, dict(zip(parts, values)))
 
 
 def _partition_key(row) -> str:

@@ -179,6 +179,17 @@ def test_reprocessing_one_day_leaves_other_partitions_untouched(spark, sf0001):
         sorted(r.transaction_id for r in expected.collect())
 
 
+def test_reprocessing_a_day_without_rows_empties_it(spark, sf0001):
+    zone = work_path(spark, "test-emptied-day")
+    raw = open_lake(spark, sf0001).raw("transactions")
+    before = etl.run_transaction_etl(spark, raw, zone, report=False).counts["rows_written"]
+    day = F.col("transaction_date").startswith("2025-02-15")
+    gone = spark.read.parquet(zone).where(F.to_date("transaction_date") == "2025-02-15").count()
+    assert gone > 0
+    assert etl.reprocess_day(spark, raw.where(~day), zone, "2025-02-15").count() == 0
+    assert spark.read.parquet(zone).count() == before - gone
+
+
 def test_lake_refresh_stops_after_a_failing_stage(spark, sf0001):
     import shutil
     import tempfile
