@@ -47,27 +47,46 @@ def _may_be_in(lines: DataFrame, leaves: DataFrame) -> DataFrame:
             .drop("word", "bits"))
 
 
+def _documents() -> Column:
+    """How many documents a group of rows ``(owner, n)`` comes from: ``n`` each, but one for
+    all rows that share an owner."""
+    return F.coalesce(F.sum(F.when(F.col("owner").isNull(), F.col("n"))), F.lit(0)) + F.count_distinct("owner")
+
+
 def line_templates(lines: DataFrame, depth: int, min_docs: int, fixed: float) -> DataFrame:
     """``(name, template, n_docs)`` of every masked line whose template recurs in
     ``min_docs`` documents; a line's name is its hash, which stands for it next to each of
-    its words. ``lines(line)`` holds the distinct masked lines of each document.
+    its words. ``lines(doc, lines)`` holds the distinct masked lines of each document.
     Leaves that few documents reach are left first, by their hash alone; only the lines of
-    the others are gathered."""
-    tree = lines.withColumn("leaf", _leaf(F.col("line"), depth))
-    busy = cut(tree.groupBy("leaf").agg(F.count("*").alias("docs")).where(F.col("docs") >= min_docs).select("leaf"))
-    tree = cut(_may_be_in(tree, busy).join(busy, "leaf").groupBy("leaf", "line").agg(F.count("*").alias("n")))
-    placed = tree.select("leaf", F.xxhash64("line").alias("name"), "n",
-                         F.posexplode(F.split("line", " ")).alias("place", "word"))
-    common = (placed.groupBy("leaf", "place", "word").agg(F.sum("n").alias("docs"))
-              .where(F.col("docs") >= min_docs).select("leaf", "place", "word", F.lit(True).alias("common")))
-    words_of = (placed.join(common, ["leaf", "place", "word"], "left")
-                .groupBy("leaf", "name", "n").agg(
-                    F.array_sort(F.collect_list(F.struct(
-                        "place", F.when(F.col("common"), F.col("word")).otherwise(VARIABLE).alias("word")))
-                    ).alias("words"), F.avg(F.when(F.col("common"), 1).otherwise(0)).alias("share")))
-    templates = words_of.where(F.col("share") >= fixed).select(
-        "name", "n", F.array_join(F.col("words.word"), " ").alias("template"))
-    recurring = templates.groupBy("template").agg(F.sum("n").alias("n_docs")).where(F.col("n_docs") >= min_docs)
+    the others are gathered. A document counts once, however many of its lines are alike."""
+    leaves = F.array_distinct(F.transform("lines", lambda line: _leaf(line, depth)))
+    busy = cut(lines.select(F.explode(leaves).alias("leaf")).groupBy("leaf").agg(F.count("*").alias("reached"))
+               .where(F.col("reached") >= min_docs))
+    tree = lines.select("doc", F.explode("lines").alias("line")).withColumn("leaf", _leaf(F.col("line"), depth))
+    # documents with a single line in a leaf can be added up; the others stay apart as owners
+    tree = (_may_be_in(tree, busy).join(busy, "leaf").groupBy("leaf", "reached", "doc")
+            .agg(F.collect_list("line").alias("lines"))
+            .select("leaf", "reached", F.when(F.size("lines") > 1, F.col("doc")).alias("owner"), F.explode("lines").alias("line")))
+    tree = cut(tree.groupBy("leaf", "reached", "line", "owner").agg(F.count("*").alias("n"))
+               .withColumn("name", F.xxhash64("line")))
+    words = F.posexplode(F.split("line", " ")).alias("place", "word")
+    common = (tree.select("leaf", "reached", "owner", "n", words).groupBy("leaf", "reached", "place", "word")
+              .agg(_documents().alias("docs")).where(F.col("docs") >= min_docs)
+              .select("leaf", "place", "word", (F.col("docs") / F.col("reached")).alias("share")))
+    words_of = (tree.select("leaf", "name", "line").distinct().select("leaf", "name", words)
+                .join(common, ["leaf", "place", "word"], "left").groupBy("leaf", "name")
+                .agg(F.array_sort(F.collect_list(F.struct("place", "word", "share"))).alias("words")))
+
+    def template(least: float) -> Column:
+        constant = F.filter("words", lambda w: w["share"] >= least)
+        enough = F.size(constant) >= fixed * F.size("words")
+        return F.when(enough, F.array_join(F.transform(
+            "words", lambda w: F.when(w["share"] >= least, w["word"]).otherwise(VARIABLE)), " "))
+
+    templates = words_of.select("name", F.explode(F.array_distinct(F.array_compact(
+        F.array(*map(template, (0.0,)))))).alias("template"))
+    recurring = (templates.join(tree.select("name", "owner", "n"), "name").groupBy("template")
+                 .agg(_documents().alias("n_docs")).where(F.col("n_docs") >= min_docs))
     return templates.join(recurring, "template").select("name", "template", "n_docs")
 
 
@@ -84,8 +103,9 @@ def drop_recurring_lines(docs: DataFrame, depth: int = 3, min_docs: int = 10,
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
     masked = texts.select("row", F.transform(F.split("text", "\n"), _masked).alias("lines"))
-    lines = (masked.select(F.explode(F.array_distinct("lines")).alias("line"))
-             .where("line <> ''"))
+    # repeated rows share their hash, so documents are told apart by a number of their own
+    lines = masked.select(F.monotonically_increasing_id().alias("doc"),
+                          F.array_remove(F.array_distinct("lines"), "").alias("lines"))
     dropped = line_templates(lines, depth, min_docs, fixed).select("name").distinct()
     places = (masked.select("row", F.posexplode(F.transform("lines", lambda x: F.xxhash64(x))).alias("place", "name"))
               .join(dropped, "name").groupBy("row").agg(F.collect_set("place").alias("places")))

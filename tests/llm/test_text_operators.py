@@ -47,6 +47,15 @@ def test_recurring_templates_are_dropped(spark, odd_docs, no_docs):
     assert drop_recurring_lines(no_docs).count() == 0
 
 
+def test_lines_of_one_document_are_no_template(spark):
+    # made-up price lists: one document with many alike lines, then ten documents with one or two
+    fruit = ["apples", "pears", "plums", "figs", "limes", "dates", "grapes", "melons", "cherries", "lemons", "kiwis", "quinces"]
+    alone = [(1, "\n".join(f"The price of {x} is low" for x in fruit)), (1, "other words")]
+    shared = [(10 + i, f"The cost of {x} is high\nThe cost of {x}s is high") for i, x in enumerate(fruit[:10])]
+    got = drop_recurring_lines(spark.createDataFrame(alone + shared, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_dropped for r in got} == {1: 0} | {doc_id: 2 for doc_id, _ in shared}
+
+
 def test_passages_with_replaced_words_are_found(spark, odd_docs, no_docs):
     item = [f"word{i}" for i in range(20)]
     changed = [w if i not in (4, 11) else "other" for i, w in enumerate(item)]
