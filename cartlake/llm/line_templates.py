@@ -3,8 +3,9 @@ functions only.
 
 Lines run through a tree of fixed depth: first by their number of words, then by their
 leading words. Lines in one leaf are alike but for their variable fields. Digits are
-variable everywhere; another word is variable where few documents have it at its place in
-the leaf. What remains is the line's template, and templates of many documents go.
+variable everywhere; another word is variable where a small share of the leaf's documents
+have it at its place. What remains is the line's template, and templates of many documents
+go. Several notices can share a leaf, so a line is read at several such shares.
 """
 
 from __future__ import annotations
@@ -16,6 +17,10 @@ from cartlake.llm.components import cut
 
 VARIABLE = "<*>"
 _PLACES_LOG2 = 22
+#: shares of a leaf's documents from which a word counts as constant. Below the least, a
+#: word needs only as many documents as a template, which finds notices that are rare in
+#: their leaf but not their fields once values recur as often.
+_SHARES = (0.125, 0.25, 0.5)
 
 
 def _masked(line: Column) -> Column:
@@ -80,11 +85,13 @@ def line_templates(lines: DataFrame, depth: int, min_docs: int, fixed: float) ->
     def template(least: float) -> Column:
         constant = F.filter("words", lambda w: w["share"] >= least)
         enough = F.size(constant) >= fixed * F.size("words")
+        if least:  # the leading words are alike in all of a leaf and say nothing about its lines
+            enough &= F.exists(constant, lambda w: w["place"] >= depth)
         return F.when(enough, F.array_join(F.transform(
             "words", lambda w: F.when(w["share"] >= least, w["word"]).otherwise(VARIABLE)), " "))
 
     templates = words_of.select("name", F.explode(F.array_distinct(F.array_compact(
-        F.array(*map(template, (0.0,)))))).alias("template"))
+        F.array(*map(template, (0.0, *_SHARES)))))).alias("template"))
     recurring = (templates.join(tree.select("name", "owner", "n"), "name").groupBy("template")
                  .agg(_documents().alias("n_docs")).where(F.col("n_docs") >= min_docs))
     return templates.join(recurring, "template").select("name", "template", "n_docs")

@@ -47,6 +47,16 @@ def test_recurring_templates_are_dropped(spark, odd_docs, no_docs):
     assert drop_recurring_lines(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("size", [40, 400, 3000])
+def test_notices_with_two_fields_go_at_every_corpus_size(spark, size):
+    # a made-up notice with 100 names and 50 sections
+    names, sections = (prose(seed, 900, 4000).replace(",", "").replace(".", "").split() for seed in (1, 2))
+    names, sections = sorted(set(names))[:100], sorted(set(sections))[:50]
+    rows = [(i, f"this story was written by {names[i % 100]} for the {sections[i // 7 % 50]} pages of our paper") for i in range(size)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert drop_recurring_lines(docs).where("n_dropped = 1").count() == size
+
+
 def test_lines_of_one_document_are_no_template(spark):
     # made-up price lists: one document with many alike lines, then ten documents with one or two
     fruit = ["apples", "pears", "plums", "figs", "limes", "dates", "grapes", "melons", "cherries", "lemons", "kiwis", "quinces"]
