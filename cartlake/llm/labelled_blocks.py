@@ -28,4 +28,7 @@ LABELLED_PAGES = [
     [(False, '<div><a href="/">Home</a> | <a href="/archive">Archive</a></div>'),
      (True, f"<div><p>{_LONG}</p><p>{_SHORT}</p><p>{_LONG}</p><p>{_MIDDLE}</p></div>"),
      (False, '<p><a href="/p">Privacy</a></p>')],
+    [(False, f'<form id="page"><div class="search"><p>{_MIDDLE}</p></div>'),
+     (True, f'<div class="content has-sidebar"><article><h1>{_SHORT}</h1><p>{_LONG}</p><p>{_MIDDLE}</p></article>'),
+     (False, f'<div class="sidebar"><p>{_LONG}</p></div></div></form>')],
 ]

@@ -31,25 +31,33 @@ _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i im
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SIDE_TAGS = frozenset("head title nav header footer aside form button dialog menu".split())
 _MAIN_TAGS = frozenset("article main".split())
+#: articles in these are teasers or comments; other side containers may wrap a whole page
+_FIRM_TAGS = frozenset("nav footer aside".split())
+_FIRM_NAMES = re.compile(
+    r"(?<![\w-])(?:comments?|replies|related|recommended)(?:-(?:area|list|section|posts|articles|stories))?(?![\w-])", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _SIDE_NAMES = re.compile(
     r"(?:^|[^a-z])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|alert|popup|"
     r"modal|newsletter|subscribe|sidebar|widget|menu|nav(?:bar|igation)?|breadcrumbs?|header|footer|comments?|"
     r"replies|respond|share|sharing|social|related|recommended|login|search|pagination|contentinfo|complementary)"
     r"(?:[^a-z]|$)", re.I)
-_MAIN, _SIDE = 1, 2
+_MAIN, _SIDE, _FIRM, _ARTICLE = 1, 2, 4, 8
 
 
 def _container(tag: str, rest: str, inside: int) -> int:
-    """What a tag says about the text in it; a header within an article is part of it."""
+    """What a tag says about the text in it; a header within an article is part of it. An
+    article in a form or in a container named for its sidebar is still the page's article."""
     if tag in _MAIN_TAGS:
-        return inside | _MAIN
+        own = _MAIN | (_ARTICLE if tag == "article" else 0)
+        return inside | own if inside & (_FIRM | _ARTICLE) else own
     if tag in _SIDE_TAGS and not (tag == "header" and inside & _MAIN):
-        return inside | _SIDE
+        return inside | _SIDE | (_FIRM if tag in _FIRM_TAGS else 0)
     names = " ".join(_NAMES.findall(rest)) if "=" in rest and tag != "html" else ""
     if inside & _MAIN:
         names = names.lower().replace("header", "")
-    return inside | _SIDE if names and _SIDE_NAMES.search(names) else inside
+    if names and _SIDE_NAMES.search(names):
+        return inside | _SIDE | (_FIRM if _FIRM_NAMES.search(names) else 0)
+    return inside
 
 
 def text_blocks(html: str) -> list[tuple[str, int, int, int]]:

@@ -89,6 +89,15 @@ def test_article_text_of_pages(spark):
     assert got[2, ""] == got[3, ""] == 1 and sum(got.values()) == 5
 
 
+@pytest.mark.parametrize("wrapper", ["<form id=page>", "<div class='content has-sidebar'>", "<main><div class='with-sidebar'>", "<form><div class=widget>"])
+def test_articles_in_page_wide_containers(spark, wrapper):
+    html = (f"<body>{wrapper}<article><h1>Old bridge</h1><p>The bridge is closed.<div class=promo>Buy!</div></article>"
+            "<div class='comments'><article><p>I liked reading this very much indeed.</article></div>"
+            "<aside><article><p>Another story that you may like to read.</article></aside></body>")
+    pages = spark.createDataFrame([(1, "u", html)], "page_id long, url string, html string")
+    assert extract_pages(pages).first().text == "Old bridge\nThe bridge is closed."
+
+
 def test_regular_forms_equal_plain_patterns():
     # made-up identifiers in awkward places
     text = ("a@b.co_x@y.zz @@ q@q a.b+c@d-e.f.g. 1.2.3.4.5.6.7.8 300.1.1.1 1.2.3; 4111 1111-1111 1111; 4111111111111112; "
