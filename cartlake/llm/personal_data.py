@@ -2,7 +2,7 @@
 gives away.
 
 E-mail and IP addresses, card and phone numbers of a regular form are the seeds. The words
-in front of a seed are a pattern. Patterns that introduce many different seeds of a kind
+in front of a seed are a pattern, and so is the last of them alone. Patterns that introduce many different seeds of a kind
 are trusted, and other identifiers behind them are accepted as that kind; these in turn
 support further patterns. Spark scores the graph of patterns and identifiers round by
 round; only the finished patterns go back to the texts' candidates.
@@ -67,9 +67,12 @@ def regular_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _pattern(text: str, start: int) -> str | None:
-    """The two words in front of a place, lower-case, if there are two."""
-    words = _WORD.findall(text[max(0, start - _CONTEXT):start].lower())
-    return " ".join(words[-2:]) if len(words) > 1 else None
+    """The last two words in front of a place, or the only one, lower-case, from the
+    nearest line that has any."""
+    for line in reversed(text[max(0, start - _CONTEXT):start].lower().splitlines()):
+        if words := _WORD.findall(line):
+            return " ".join(words[-2:])
+    return None
 
 
 def mentions(text: str, regular: list[tuple[str, int, int]]) -> list[dict]:
@@ -146,7 +149,10 @@ def find_personal_data(docs: DataFrame, min_values: int = 5, min_share: float =
     found = cut(narrow.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text").mapInArrow(
         batches, f"doc_id long, row long, regular {spans}, mentions array<struct<kind: string, start: long, "
                  "end: long, seed: boolean, pattern: string, value: string>>"))
-    each = found.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
+    # the last word is a pattern too: what stands before a label like "Phone:" is often a name
+    both = F.array_distinct(F.array("pattern", F.substring_index("pattern", " ", -1)))
+    each = (found.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
+            .withColumn("pattern", F.explode(both)))
     patterns = trusted_patterns(each, min_values, min_share, rounds)
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     new = (each.where("not seed").join(patterns, ["kind", "pattern"])

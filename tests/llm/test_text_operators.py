@@ -124,6 +124,16 @@ def test_context_discovers_identifiers(spark, odd_docs, no_docs):
     assert find_personal_data(no_docs).count() == 0
 
 
+def test_one_word_labels_discover_identifiers(spark):
+    # made-up contact blocks, each under another name
+    rows = [(i, f"{prose(i, 1, 4000)}x{i}\nPhone: +1 (555) 010-{i:04}\nsome street") for i in range(8)]
+    rows += [(100, "Jane Doe\nPhone: 555-0142"), (101, "Phone: 555-0143"), (102, "by phone\nItem 555-0144")]
+    got = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [tuple(s) for s in got[100].discovered] == [("phone", 16, 24)]
+    assert [tuple(s) for s in got[101].discovered] == [("phone", 7, 15)]
+    assert not got[102].discovered
+
+
 def _ids(text, end):
     encoder = tokens.encoder(tokens.vocabulary_json())
     return array("I", [*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, end])
