@@ -3,7 +3,8 @@
 A text is the normalised TF-IDF vector of its letter n-grams (one to three characters,
 hashed into a fixed number of places). Each language is described by several centroids,
 since one language has several kinds of text; a text has the language of the nearest one
-by cosine, and is rejected where even that is far away.
+by cosine, and is rejected where even that is farther than the language's own texts of
+that length are. Short texts have few n-grams and are less like any centroid.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ PLACES_LOG2 = 12
 PLACES = 1 << PLACES_LOG2
 UNDETERMINED = "und"
 _PIECE = 1 << 20
+#: lengths in characters for which a language's own similarities are known
+_LENGTHS = 2 ** np.arange(3, 11)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -54,8 +57,8 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``centroids[i]`` belongs to ``languages[i]`` and reaches texts of at least
-    ``reach[i]`` similarity; ``idf`` weighs the n-grams."""
+    """``centroids[i]`` belongs to ``languages[i]`` and reaches texts of ``_LENGTHS[j]``
+    characters with at least ``reach[i, j]`` similarity; ``idf`` weighs the n-grams."""
 
     languages: list[str]
     centroids: np.ndarray
@@ -74,7 +77,8 @@ class LanguageModel:
         similar = self.centroids @ self.vector(counts)
         best = int(similar.argmax())
         score = float(min(max(similar[best], 0.0), 1.0))
-        return self.languages[best], score, score < self.reach[best]
+        least = np.interp(np.log2(len(text)), np.log2(_LENGTHS), self.reach[best])
+        return self.languages[best], score, bool(score < least)
 
 
 def _cluster(vectors: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
@@ -90,11 +94,23 @@ def _cluster(vectors: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
+def _own_similarity(model: LanguageModel, starts: list[str], centres: np.ndarray) -> list[float]:
+    """How similar a language's texts are to its centroids when cut to each length: what
+    all but a twentieth reach, since some begin with a notice in another language."""
+    found = [0.0]
+    for length in _LENGTHS:
+        counts = [ngram_counts(text[:length]) for text in starts if len(text) >= length]
+        similar = [float((centres @ model.vector(x)).max()) for x in counts if x is not None]
+        found.append(float(np.quantile(similar, 0.05)) if similar else found[-1])
+    return found[1:]
+
+
 def train_languages(docs: DataFrame, per_language: int = 500, centroids: int = 4,
-                    tolerance: float = 0.25) -> LanguageModel:
+                    tolerance: float = 0.6) -> LanguageModel:
     """Fit on at most ``per_language`` rows of each label in ``docs(doc_id, text, lang)``,
     those with the smallest hash of doc_id. Rows without text or label teach nothing. A
-    centroid reaches ``tolerance`` times as far down as its least similar training text."""
+    language reaches down to ``tolerance`` times the similarity that its own training texts
+    have at a text's length."""
     labelled = small_batches(docs).where("lang is not null and text is not null")
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(by_hash))
@@ -102,30 +118,30 @@ def train_languages(docs: DataFrame, per_language: int = 500, centroids: int = 4
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            found = [(lang, counts.astype("<f4").tobytes())
+            found = [(lang, counts.astype("<f4").tobytes(), text.as_py()[:_LENGTHS[-1]])
                      for lang, text in zip(batch.column(0).to_pylist(), batch.column(1))
                      if (counts := ngram_counts(text.as_py())) is not None]
             yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.string()),
-                                              pa.array([x[1] for x in found], pa.binary())], ["lang", "counts"])
+                                              pa.array([x[1] for x in found], pa.binary()),
+                                              pa.array([x[2] for x in found], pa.string())], ["lang", "counts", "start"])
 
     # the sample's size is bounded by per_language, so it can be sent to every task
     sample = (labelled.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")
-              .mapInArrow(batches, "lang string, counts binary").toPandas())
-    sample = sample.sort_values(["lang", "counts"], ignore_index=True)
+              .mapInArrow(batches, "lang string, counts binary, start string").toPandas())
+    sample = sample.sort_values(["lang", "counts", "start"], ignore_index=True)
     if sample.empty:
-        return LanguageModel([], np.zeros((0, PLACES)), np.zeros(0), np.ones(PLACES))
+        return LanguageModel([], np.zeros((0, PLACES)), np.zeros((0, len(_LENGTHS))), np.ones(PLACES))
     counts = np.vstack([np.frombuffer(x, "<f4") for x in sample["counts"]]).astype(float)
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
-    model = LanguageModel([], np.zeros((0, PLACES)), np.zeros(0), idf)
+    model = LanguageModel([], np.zeros((0, PLACES)), np.zeros((0, len(_LENGTHS))), idf)
     vectors = np.vstack([model.vector(x) for x in counts])
     languages, centres, reach = [], [], []
     for lang, rows in sample.groupby("lang").groups.items():
-        own = vectors[rows]
-        found = _cluster(own, centroids)
-        similar = own @ found.T
+        found = _cluster(vectors[rows], centroids)
+        least = tolerance * np.array(_own_similarity(model, sample["start"][rows].tolist(), found))
         languages += [lang] * len(found)
         centres.append(found)
-        reach += [tolerance * float(similar.max(axis=1).min())] * len(found)
+        reach += [least] * len(found)
     return LanguageModel(languages, np.vstack(centres).astype(np.float32), np.array(reach), idf)
 
 

@@ -1,5 +1,7 @@
 """Languages, lines, benchmark passages, pages, personal data, packing and token files."""
 
+import base64
+import random
 import re
 from array import array
 from collections import Counter, defaultdict
@@ -33,6 +35,18 @@ def test_languages_of_odd_texts(spark, odd_docs, no_docs):
     assert identify_languages(no_docs, train_languages(no_docs)).count() == 0
 
 
+def test_other_languages_and_junk_are_rejected(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    model = train_languages(docs.where("doc_id % 3 <> 1"))
+    held_out = identify_languages(docs.where("doc_id % 3 = 1"), model)
+    rejected, n = held_out.agg(F.count_if("rejected"), F.count("*")).first()
+    assert rejected <= 0.005 * n
+    others = ["Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+              "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+              base64.b64encode(random.Random(1).randbytes(3000)).decode()]  # junk made up for the test
+    assert all(model.predict(text)[2] for text in others)
+
+
 def test_recurring_templates_are_dropped(spark, odd_docs, no_docs):
     # made-up notices that differ in a number and a name
     rows = [(1000 + i, f"{prose(i, 12, 4000)}x{i}\nPrinted on page {i} for our reader {chr(97 + i) * 4} today\n\nThe end") for i in range(12)]
