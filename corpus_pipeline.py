@@ -21,9 +21,13 @@ from cartlake.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops texts that are in none of the labelled languages, or have no letter."""
-    language = language_of(train_languages(docs))
-    return docs.where(~language(docs["text"].cast("string"))["rejected"])
+    """Drops texts that are in none of the labelled languages, or have no letter. Where no
+    document has a label there is no language to compare with, and every text with a letter
+    stays."""
+    model, text = train_languages(docs), docs["text"].cast("string")
+    if not model.languages:
+        return docs.where(text.rlike(r"\p{L}"))
+    return docs.where(~language_of(model)(text)["rejected"])
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
