@@ -39,15 +39,15 @@ class WordCachingEncoder:
 
     A text in which every space stands alone is the sequence of its space-separated words,
     and words repeat. New words go to the BPE model piece by piece, which spares the
-    tokenizer's bookkeeping of offsets; texts with runs of white space around a space go
-    to the tokenizer as a whole. The ids are the tokenizer's own in either case.
+    tokenizer's bookkeeping of offsets; texts with runs of white space around a space, or
+    with the name of an added token, go to the tokenizer as a whole. The ids are the tokenizer's own in either case.
 
     A full cache becomes the older one, from which words still in use come back, so at most
     about twice ``max_cached`` words are held and frequent ones are never merged again."""
 
     def __init__(self, vocabulary: str, max_cached: int = 300_000):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.max_cached = max_cached
@@ -85,10 +85,15 @@ class WordCachingEncoder:
             return self.newline.join([self._known(first), *map(self._start, lines)])
         return self._start(" " + word)
 
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def encode(self, text: str | None) -> bytes:
         """The ids of one text; null and empty texts have none."""
         if not text:
             return b""
+        if any(name in text for name in self.added):
+            return self._whole(text)
         first, *words = text.split(" ")
         if len(self.cache) > self.max_cached:
             self.older, self.cache = self.cache, {}
@@ -97,7 +102,7 @@ class WordCachingEncoder:
         new = [i for i, ids in enumerate(found) if ids is None]
         # an empty word, or white space at a word's edge, is white space beside a space
         if first[-1:].isspace() or any(not (w := words[i]) or w[0].isspace() or w[-1].isspace() for i in new):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            return self._whole(text)
         for i in new:
             found[i] = self._known(words[i])
         return self._start(first) + b"".join(found)

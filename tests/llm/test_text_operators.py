@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cartlake.llm import tokens
 from cartlake.llm.decontamination import benchmark_leaks
@@ -156,8 +157,9 @@ def _ids(text, end):
 @pytest.mark.parametrize("text", ["a  b", "a   b", " a", "a ", "a \n b", "x\ny z", "don't stop.", "\xa0 a b", "é, ü. ...", "   ",
                                   "<|endoftext|> a<|endoftext|>"])
 def test_encoder_equals_the_tokenizer(text):
-    encoder = tokens.encoder(tokens.vocabulary_json())
-    assert encoder.encode(text) == array("I", encoder.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    vocabulary = tokens.vocabulary_json()
+    plain = Tokenizer.from_str(vocabulary)
+    assert tokens.encoder(vocabulary).encode(text) == array("I", plain.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 def test_packing_keeps_every_id(odd_docs, no_docs):
