@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.llm.collocations import collocations
 from cartlake.llm.decontamination import benchmark_leaks
 from cartlake.llm.exact_duplicates import exact_duplicates
 from cartlake.llm.language import identify_languages, train_languages
@@ -15,7 +16,9 @@ from cartlake.llm.near_duplicates import near_duplicates
 from cartlake.llm.packing import pack_documents
 from cartlake.llm.page_text import extract_pages
 from cartlake.llm.personal_data import KINDS, find_personal_data
+from cartlake.llm.ranked_search import search_documents
 from cartlake.llm.repeated_spans import remove_repeated_spans
+from cartlake.llm.repeated_windows import remove_repeated_windows
 from cartlake.llm.token_files import add_starts, read_shards, write_token_files
 from cartlake.session import work_path
 from cartlake.sources.tables import read_table
@@ -99,3 +102,21 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
     write_token_files(read_table(spark, root, "documents"), path)
     documents = read_shards(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return add_starts(spark, path, documents).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def documents_without_repeated_windows(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the 13-word windows that an earlier document
+    has, as numbers of words and a digest."""
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return remove_repeated_windows(read_table(spark, root, "documents")).select(
+        "doc_id", "n_words", length.alias("n_removed"), F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best."""
+    return search_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def language_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return collocations(read_table(spark, root, "documents"))
