@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.batches import small_batches
 from cartlake.llm.components import cut
+from cartlake.llm.frequent_cells import CELLS, cells_of, check_cells, frequent_cells, is_frequent
 from cartlake.llm.words import hash_words, mix
 
 LONGEST = 4
@@ -48,7 +49,7 @@ class Chunk:
         self.codes = mix(hash_words(words), seeds[self.lang])
         #: words from each place to the end of its piece
         self.left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(words))
-        self.pairs = np.append(mix(self.codes[:-1], self.codes[1:]), np.uint64(0)) >> np.uint64(20)
+        self.pairs = np.append(mix(self.codes[:-1], self.codes[1:]), np.uint64(0))
 
 
 def _chunks(rows: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
@@ -79,19 +80,10 @@ def _frequent_pairs(texts: DataFrame, min_count: int, pair_cells: int) -> np.nda
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(rows):
-            cells, counts = np.unique(chunk.pairs[chunk.left > 1] % np.uint64(pair_cells), return_counts=True)
+            cells, counts = np.unique(cells_of(chunk.pairs[chunk.left > 1], pair_cells), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cells.view(np.int64)), pa.array(counts.astype(np.int64))], ["cell", "n"])
 
-    cells = (texts.mapInArrow(batches, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= min_count))
-    # one row of 4 KB for each 32,768 cells, numbered from 1
-    parts = (cells.select((F.col("cell") + 1).alias("cell"))
-             .groupBy(F.bitmap_bucket_number("cell").alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits")).collect())
-    bitmap = np.zeros((pair_cells >> 15, 4096), np.uint8)
-    for part in parts:
-        bitmap[part["part"] - 1] = np.frombuffer(part["bits"], np.uint8)
-    return bitmap.ravel()
+    return frequent_cells(texts.mapInArrow(batches, "cell long, n long"), min_count, pair_cells)
 
 
 def _longest_phrases(texts: DataFrame, bitmap: np.ndarray) -> DataFrame:
@@ -101,9 +93,8 @@ def _longest_phrases(texts: DataFrame, bitmap: np.ndarray) -> DataFrame:
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(rows):
-            cells, size = chunk.pairs % np.uint64(8 * len(shared.value)), np.ones(len(chunk.words), np.int64)
-            bits = shared.value[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8)
-            linked = (chunk.left > 1) & (bits & 1).astype(bool)
+            linked = (chunk.left > 1) & is_frequent(chunk.pairs, shared.value)
+            size = np.ones(len(chunk.words), np.int64)
             going, codes = linked, chunk.codes
             for step in range(1, LONGEST):
                 size += going
@@ -151,7 +142,7 @@ def _compact(phrases: DataFrame) -> DataFrame:
     return phrases.join(longer, ["lang", "phrase"], "left").where(F.col("most").isNull() | ~share).drop("most")
 
 
-def collocations(docs: DataFrame, min_count: int = 30, top: int = 2000, pair_cells: int = 1 << 26) -> DataFrame:
+def collocations(docs: DataFrame, min_count: int = 30, top: int = 2000, pair_cells: int = CELLS) -> DataFrame:
     """The ``top`` phrases of 2 to ``LONGEST`` words of every language of ``docs(text, lang)``:
     ``(lang, rank, phrase, a, l, r, n, score)``, best first, then by falling ``a``, then by
     the phrase's bytes.
@@ -165,8 +156,7 @@ def collocations(docs: DataFrame, min_count: int = 30, top: int = 2000, pair_cel
     ``pair_cells``, a multiple of 32,768, is the size of the table of pairs, which every task
     gets as a bitmap of an eighth as many bytes. It changes no result; a larger corpus is
     counted with less shuffling in a larger table."""
-    if pair_cells <= 0 or pair_cells % 32_768:
-        raise ValueError("pair_cells must be a multiple of 32,768")
+    check_cells(pair_cells)
     texts = small_batches(docs).select(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("content"))

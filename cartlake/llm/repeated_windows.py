@@ -4,7 +4,8 @@ A window is ``length`` consecutive words. Its minimiser is the least hash among
 ``GRAM`` words in it, so equal windows have equal minimisers wherever they stand, and
 neighbouring windows mostly share theirs. Such neighbours form one run:
 
-1. Runs whose minimiser occurs once in the corpus cannot repeat, and leave.
+1. Minimisers are counted in a table of hashed cells. A run that is alone in its cell cannot
+   repeat, and leaves at once.
 2. Equal runs are combined into one, with the least document that has it.
 3. Each different run travels to its minimiser's bucket as one packed string of word hashes.
    There its windows are sorted, and every window learns the first document that has it.
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.batches import small_batches
 from cartlake.llm.components import cut
+from cartlake.llm.frequent_cells import CELLS, cells_of, check_cells, frequent_cells, is_frequent
 from cartlake.llm.words import mix, text_slices, word_hashes
+from cartlake.session import work_path
 
 GRAM = 4
 CROWDED = 20_000  # different runs of one minimiser that a task sorts by itself
@@ -53,14 +56,30 @@ def window_runs(words: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ..
                np.array(names, np.uint64).view(np.int64))
 
 
-def _runs(texts: DataFrame, length: int) -> DataFrame:
-    """Every run of every text."""
+def _repeated_minimisers(texts: DataFrame, length: int, cells: int) -> np.ndarray:
+    """A bitmap of the cells with more than one run."""
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            found = [cells_of(run[2].view(np.uint64), cells) for text in batch.column(0)
+                     for run in window_runs(word_hashes(text.as_py()), length)]
+            if found:
+                own, counts = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(counts.astype(np.int64))], ["cell", "n"])
+
+    return frequent_cells(texts.select("content").mapInArrow(batches, "cell long, n long"), 2, cells)
+
+
+def _runs(texts: DataFrame, length: int, bitmap: np.ndarray) -> DataFrame:
+    """Every run of every text that shares its minimiser's cell."""
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             keys, found = [], []
             for doc_id, digest, text in zip(*(batch.column(i) for i in range(3))):
                 for run in window_runs(word_hashes(text.as_py()), length):
+                    run = tuple(part[is_frequent(run[2].view(np.uint64), shared.value)] for part in run)
                     keys.append((doc_id.as_py(), digest.as_py(), len(run[0])))
                     found.append(run)
             if found:
@@ -71,7 +90,7 @@ def _runs(texts: DataFrame, length: int) -> DataFrame:
                      *(pa.array(np.concatenate([run[i] for run in found])) for i in range(4))],
                     ["doc_id", "digest", "start", "size", "minimiser", "name"])
 
-    return texts.where("doc_id is not null").mapInArrow(
+    return texts.mapInArrow(
         batches, "doc_id long, digest int, start long, size int, minimiser long, name long")
 
 
@@ -147,12 +166,12 @@ def _sort_by_window(runs: DataFrame, length: int) -> DataFrame:
             .agg(F.array_sort(F.collect_list(F.struct("place", "least")))["least"].alias("firsts")))
 
 
-def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
+def repeated_windows(texts: DataFrame, length: int, cells: int) -> DataFrame:
     """``(doc_id, digest, windows)``: where the windows start that a document with a smaller
     id also has, per text of ``texts(doc_id, digest, content)`` that has any."""
-    runs = _runs(texts, length)
-    shared = cut(runs.groupBy("minimiser").agg(F.count("*").alias("n")).where("n > 1").select("minimiser"))
-    runs = cut(runs.join(shared, "minimiser"))
+    named, path = texts.where("doc_id is not null"), work_path(texts.sparkSession, "window-runs")
+    _runs(named, length, _repeated_minimisers(named, length, cells)).write.parquet(path)
+    runs = texts.sparkSession.read.parquet(path)
     place = F.min(F.struct("doc_id", "digest", "start", "size")).alias("place")
     distinct = cut(runs.groupBy("minimiser", "name").agg(place).select("minimiser", "name", "place.*"))
     crowds = cut(distinct.groupBy("minimiser").agg(F.count("*").alias("n")).where("n > 1")
@@ -170,7 +189,7 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
             .groupBy("doc_id", "digest").agg(F.flatten(F.collect_list("found")).alias("windows")))
 
 
-def remove_repeated_windows(docs: DataFrame, length: int = 13) -> DataFrame:
+def remove_repeated_windows(docs: DataFrame, length: int = 13, cells: int = 2 * CELLS) -> DataFrame:
     """``(doc_id, n_words, removed, kept)`` per row of ``docs(doc_id, text)``: the words left
     when every word is removed that lies in a window of ``length`` words which a document
     with a smaller id also has. Of several copies of a passage the first one stays.
@@ -179,7 +198,11 @@ def remove_repeated_windows(docs: DataFrame, length: int = 13) -> DataFrame:
     of removed words as ``(start, end)``; ``kept`` joins the other words by one space. Null
     text has no words. Rows with the same id don't take words from each other, and rows
     without an id neither take nor lose any. Windows are compared by the 64-bit hashes of
-    their words."""
+    their words.
+
+    ``cells`` is the size of the table of minimisers, which every task gets as a bitmap of an
+    eighth as many bytes. It changes no result; a larger corpus shuffles less with more."""
+    check_cells(cells)
     if length <= GRAM:
         raise ValueError(f"length must be more than {GRAM} words")
     content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
@@ -209,7 +232,7 @@ def remove_repeated_windows(docs: DataFrame, length: int = 13) -> DataFrame:
 
     schema = pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "removed": pa.list_(
         pa.struct({"start": pa.int64(), "end": pa.int64()})), "kept": pa.string()})
-    return (texts.join(repeated_windows(texts, length), ["doc_id", "digest"], "left")
+    return (texts.join(repeated_windows(texts, length, cells), ["doc_id", "digest"], "left")
             .select("doc_id", "content", "windows")
             .mapInArrow(batches, "doc_id long, n_words long, "
                                  "removed array<struct<start: long, end: long>>, kept string"))
