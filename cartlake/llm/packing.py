@@ -102,6 +102,7 @@ def _pieces(docs: DataFrame, length: int, groups: int, vocabulary: str) -> DataF
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[i] for x in found], kind) for i, kind in
                  enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["doc_id", "start", "doc_tokens", "ids"])
+        forget_encoders()
 
     pieces = small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         batches, "doc_id long, start long, doc_tokens long, ids binary")
@@ -128,7 +129,6 @@ def pack_documents(docs: DataFrame, length: int = 1024, group_chars: int = 16_00
     pieces = _pieces(docs, length, groups, vocabulary_json(tokenizer_dir))
 
     def pack_group(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        forget_encoders()  # all texts are encoded by now
         rows = rows.sort_values(["doc_id", "start", "ids"], ignore_index=True)
         ids = rows["ids"].tolist()
         out = [(item, start, size, number, offset)

@@ -55,7 +55,7 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return remove_repeated_spans(read_table(spark, root, "documents")).select(
         "doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"))
+        F.sha2("kept", 256).alias("kept_sha256"), (F.col("n_bytes") - length).alias("n_kept"))
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +109,8 @@ def documents_without_repeated_windows(spark: SparkSession, root: str) -> DataFr
     has, as numbers of words and a digest."""
     length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return remove_repeated_windows(read_table(spark, root, "documents")).select(
-        "doc_id", "n_words", length.alias("n_removed"), F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+        "doc_id", "n_words", length.alias("n_removed"), F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"),
+        (F.col("n_words") - length).alias("n_kept"))
 
 
 def benchmark_search(spark: SparkSession, root: str) -> DataFrame:

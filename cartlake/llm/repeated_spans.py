@@ -206,9 +206,10 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """``(row, start, end)``: overlapping spans of bytes that cover exactly the
     ``length``-byte strings of ``texts(row, content)`` that start at two or more places."""
     runs = _runs(texts, length)
-    shared = (runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("run").alias("low"),
-                                         F.max("run").alias("high"))
-              .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed")))
+    # written first, so that the join can split an anchor with very many runs
+    shared = cut(runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("run").alias("low"),
+                                            F.max("run").alias("high"))
+                 .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed")))
     runs = cut(runs.join(shared, "anchor"))
     distinct = cut(runs.where("mixed").groupBy("anchor", "run")
                    .agg(F.count("*").alias("n"), F.min("row").alias("row")))

@@ -14,6 +14,7 @@ VOCABULARY = "byte_bpe_50k.json"
 _PIECES = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 _ID = attrgetter("id")
+_LONG = 64
 _ENCODERS: dict[int, WordCachingEncoder] = {}
 
 
@@ -43,9 +44,10 @@ class WordCachingEncoder:
     with the name of an added token, go to the tokenizer as a whole. The ids are the tokenizer's own in either case.
 
     A full cache becomes the older one, from which words still in use come back, so at most
-    about twice ``max_cached`` words are held and frequent ones are never merged again."""
+    about twice ``max_cached`` words are held and frequent ones are never merged again. Words
+    over ``_LONG`` characters are not held, which keeps the default under about 60 MB."""
 
-    def __init__(self, vocabulary: str, max_cached: int = 300_000):
+    def __init__(self, vocabulary: str, max_cached: int = 150_000):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
@@ -71,9 +73,10 @@ class WordCachingEncoder:
 
     def _known(self, word: str) -> bytes:
         """The ids of a space and a word, from the cache where it has them."""
-        if word not in self.cache:
-            self.cache[word] = self.older.get(word) or self._word(word)
-        return self.cache[word]
+        ids = self.cache.get(word) or self.older.get(word) or self._word(word)
+        if len(word) <= _LONG:
+            self.cache[word] = ids
+        return ids
 
     def _word(self, word: str) -> bytes:
         if word.isalpha():
@@ -109,7 +112,7 @@ class WordCachingEncoder:
 
 
 def encoder(vocabulary: str) -> WordCachingEncoder:
-    """The Python worker's encoder for a vocabulary; workers live for many tasks."""
+    """The Python worker's encoder for a vocabulary."""
     key = hash(vocabulary)
     if key not in _ENCODERS:
         _ENCODERS.clear()
@@ -118,5 +121,6 @@ def encoder(vocabulary: str) -> WordCachingEncoder:
 
 
 def forget_encoders() -> None:
-    """Frees what :func:`encoder` keeps in this worker, for work that needs the memory."""
+    """Frees what :func:`encoder` keeps in this worker. Workers live for many tasks, also of
+    later stages that encode nothing, so every task frees it at its end."""
     _ENCODERS.clear()
