@@ -83,7 +83,7 @@ def _frequent_pairs(texts: DataFrame, min_count: int, pair_cells: int) -> np.nda
             cells, counts = np.unique(cells_of(chunk.pairs[chunk.left > 1], pair_cells), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cells.view(np.int64)), pa.array(counts.astype(np.int64))], ["cell", "n"])
 
-    return frequent_cells(texts.mapInArrow(batches, "cell long, n long"), min_count, pair_cells)
+    return frequent_cells(texts.mapInArrow(batches, "cell long, n long"), [min_count], pair_cells)[0]
 
 
 def _longest_phrases(texts: DataFrame, bitmap: np.ndarray) -> DataFrame:

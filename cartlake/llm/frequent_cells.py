@@ -22,17 +22,19 @@ def cells_of(hashes: np.ndarray, cells: int) -> np.ndarray:
     return (hashes >> np.uint64(20)) % np.uint64(cells)
 
 
-def frequent_cells(counts: DataFrame, min_count: int, cells: int) -> np.ndarray:
-    """The bitmap of cells whose counts in ``counts(cell, n)`` add up to ``min_count``. The
-    driver gets an eighth of ``cells`` in bytes at most."""
-    frequent = counts.groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    parts = (frequent.select((F.col("cell") + 1).alias("cell"))  # Spark numbers bits from 1
+def frequent_cells(counts: DataFrame, min_counts: list[int], cells: int) -> list[np.ndarray]:
+    """For each of ``min_counts`` the bitmap of cells whose counts in ``counts(cell, n)`` add
+    up to it. The driver gets an eighth of ``cells`` in bytes for each at most."""
+    summed = counts.groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") >= min(min_counts))
+    parts = (summed.select((F.col("cell") + 1).alias("cell"), "n")  # Spark numbers bits from 1
              .groupBy(F.bitmap_bucket_number("cell").alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bits")).collect())
-    bitmap = np.zeros((cells // _PART, _PART // 8), np.uint8)
+             .agg(*[F.expr(f"bitmap_construct_agg(bitmap_bit_position(cell)) filter (where n >= {count})")
+                    .alias(f"bits{i}") for i, count in enumerate(min_counts)]).collect())
+    bitmaps = np.zeros((len(min_counts), cells // _PART, _PART // 8), np.uint8)
     for part in parts:
-        bitmap[part["part"] - 1] = np.frombuffer(part["bits"], np.uint8)
-    return bitmap.ravel()
+        for i, bitmap in enumerate(bitmaps):
+            bitmap[part["part"] - 1] = np.frombuffer(part[f"bits{i}"], np.uint8)
+    return [bitmap.ravel() for bitmap in bitmaps]
 
 
 def is_frequent(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:

@@ -131,10 +131,12 @@ def train_languages(docs: DataFrame, per_language: int = 500, centroids: int = 4
     sample = sample.sort_values(["lang", "counts", "start"], ignore_index=True)
     if sample.empty:
         return LanguageModel([], np.zeros((0, PLACES)), np.zeros((0, len(_LENGTHS))), np.ones(PLACES))
-    counts = np.vstack([np.frombuffer(x, "<f4") for x in sample["counts"]]).astype(float)
+    counts = np.vstack([np.frombuffer(x, "<f4") for x in sample.pop("counts")])
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
     model = LanguageModel([], np.zeros((0, PLACES)), np.zeros((0, len(_LENGTHS))), idf)
-    vectors = np.vstack([model.vector(x) for x in counts])
+    vectors = counts  # the driver's memory holds one such table
+    for i, own in enumerate(counts):
+        vectors[i] = model.vector(own)
     languages, centres, reach = [], [], []
     for lang, rows in sample.groupby("lang").groups.items():
         found = _cluster(vectors[rows], centroids)

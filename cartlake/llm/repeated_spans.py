@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.llm.batches import joined_batches
 from cartlake.llm.components import cut
 
 ANCHOR = 128
@@ -102,24 +103,7 @@ def _runs(texts: DataFrame, length: int) -> DataFrame:
                          pa.array(anchor), pa.array(run)], ["row", "start", "size", "anchor", "run"])
 
     return texts.where(F.length("content") >= length).mapInArrow(
-        _in_batches(batches), "row long, start long, size long, anchor long, run long")
-
-
-def _in_batches(make):
-    """``make`` with its many small batches joined into fewer large ones."""
-
-    def joined(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, count = [], 0
-        for batch in make(rows):
-            held.append(batch)
-            count += batch.num_rows
-            if count >= 50_000:
-                yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-                held, count = [], 0
-        if held:
-            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-
-    return joined
+        joined_batches(batches), "row long, start long, size long, anchor long, run long")
 
 
 def _contents(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
@@ -196,7 +180,7 @@ def _compare_by_prefix(contents: DataFrame, length: int) -> DataFrame:
                      pa.array(np.arange(len(hashes))), pa.array(hashes)], ["anchor", "run", "offset", "prefix"])
 
     prefixes = contents.select("anchor", "run", "content").mapInArrow(
-        _in_batches(batches), "anchor long, run long, offset long, prefix long")
+        joined_batches(batches), "anchor long, run long, offset long, prefix long")
     repeated = prefixes.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
     return (prefixes.join(repeated, "prefix").groupBy("anchor", "run")
             .agg(F.min("offset").alias("low"), F.max("offset").alias("high")))

@@ -35,7 +35,7 @@ def _same(spark, rows, length):
         assert row.n_words - removed == len(row.kept.split(" ")) - (row.kept == "")
 
 
-@pytest.mark.parametrize("crowded", [20_000, 3])
+@pytest.mark.parametrize("crowded", [50_000, 3])
 def test_shared_passages(spark, monkeypatch, crowded):
     monkeypatch.setattr(repeated_windows, "CROWDED", crowded)
     rng = random.Random(5)
