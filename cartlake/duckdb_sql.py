@@ -77,6 +77,11 @@ DEPENDS = {
     "schema_drift": [],
     "status_distribution": ["clean"],
     "revenue_summary": ["clean"],
+    "customer_cohorts": ["clean"],
+    "search_conversion": [],
+    "cart_abandonment": [],
+    "review_terms": ["products"],
+    "recommend_products": ["clean", "co_purchases"],
     "quality_summary": ["clean", "products", "quality_suite_rows"],
 }
 

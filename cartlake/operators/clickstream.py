@@ -285,3 +285,57 @@ def sessionize(clicks: DataFrame, gap_seconds: int = 30 * 60,
         )
     )
     return customer_sessions.unionByName(anonymous)
+
+
+# --- steps in order ------------------------------------------------------------------
+
+def search_conversion(clicks: DataFrame) -> DataFrame:
+    """Per day and search page, and per day over all pages (``search_page`` null), how many of
+    the sessions that searched viewed or bought a product later. A later step exists exactly
+    when the session's last one comes after its first search, so long sessions need no sort."""
+    searches = (clicks.where(_event("search")).groupBy("session_id", F.to_date("timestamp").alias("date"), "page")
+                .agg(F.min("timestamp").alias("searched")))
+    steps = (clicks.where(F.col("event_type").isin("product_view", "purchase")).groupBy("session_id")
+             .agg(F.max(F.when(_event("product_view"), F.col("timestamp"))).alias("viewed"),
+                  F.max(F.when(_event("purchase"), F.col("timestamp"))).alias("bought")))
+    sessions = (searches.select("session_id", "date", "searched", F.explode(F.array("page", F.lit(None))).alias("search_page"))
+                .groupBy("session_id", "date", "search_page").agg(F.min("searched").alias("searched"))
+                .join(steps, "session_id", "left"))
+    viewed, bought = F.col("viewed") > F.col("searched"), F.col("bought") > F.col("searched")
+    return (sessions.groupBy("date", "search_page")
+            .agg(F.count("*").alias("search_sessions"), F.count_if(viewed).alias("viewing_sessions"),
+                 F.count_if(bought).alias("buying_sessions"),
+                 F.count_if(F.coalesce(viewed, F.lit(False)) | F.coalesce(bought, F.lit(False))).alias("converted_sessions"))
+            .withColumn("conversion_pct", pct("converted_sessions", "search_sessions")))
+
+
+def removed_units(clicks: DataFrame) -> DataFrame:
+    """``(session_id, removed)``: units taken out of the cart again. A removal counts if its
+    session added the same page before, or at the same time, and the unit is still there.
+
+    With additions as +1 and removals as -1, the lowest point of the running sum below zero
+    is the number of removals that found nothing."""
+    change = F.when(_event("add_to_cart"), 1).otherwise(-1)
+    moments = (clicks.where(F.col("event_type").isin("add_to_cart", "remove_from_cart"))
+               .groupBy("session_id", "page", "timestamp")
+               .agg(F.sum(change).alias("change"), F.count_if(_event("remove_from_cart")).alias("removals")))
+    in_order = Window.partitionBy("session_id", "page").orderBy("timestamp")
+    pages = (moments.withColumn("balance", F.sum("change").over(in_order)).groupBy("session_id", "page")
+             .agg((F.sum("removals") + F.least(F.min("balance"), F.lit(0))).alias("removed")))
+    return pages.groupBy("session_id").agg(F.sum("removed").alias("removed"))
+
+
+def cart_abandonment(clicks: DataFrame) -> DataFrame:
+    """Per day and device of a session's first addition to the cart: sessions that never buy,
+    and the share of added units that are removed later. Takes conformed events."""
+    added = _event("add_to_cart")
+    carts = (clicks.groupBy("session_id")
+             .agg(F.min(F.when(added, F.struct("timestamp", "device"))).alias("first"),
+                  F.count_if(added).alias("carted"), F.count_if(_event("purchase")).alias("purchases"))
+             .where("carted > 0").join(removed_units(clicks), "session_id", "left"))
+    return (carts.groupBy(F.to_date("first.timestamp").alias("date"), F.col("first.device").alias("device"))
+            .agg(F.count("*").alias("cart_sessions"), F.count_if(F.col("purchases") == 0).alias("abandoned_sessions"),
+                 F.sum("carted").alias("carted_units"), F.sum("removed").alias("removed_units"))
+            .select("date", "device", "cart_sessions", "abandoned_sessions",
+                    pct("abandoned_sessions", "cart_sessions").alias("abandonment_pct"),
+                    "carted_units", "removed_units", pct("removed_units", "carted_units").alias("removed_pct")))

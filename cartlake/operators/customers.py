@@ -4,9 +4,10 @@ A hot account (a third of all rows) is absorbed by the map-side partial aggregat
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlake.functions.calendar import DEFAULT_AS_OF, as_of_lit
 from cartlake.functions.metrics import avg_double, pct
 
 MONEY = "decimal(38,2)"
@@ -133,3 +134,21 @@ def ltv_tiers(tx: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc("avg_ltv"), "tier")
     )
+
+
+def customer_cohorts(tx: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Weekly retention: customers grouped by the week of their first completed purchase, and
+    how many of them buy in each later week. Weeks start on Monday. Facts shuffle once, as
+    one row per customer and week."""
+    weekly = (tx.where((F.col("status") == "completed") & (F.col("transaction_date") < as_of_lit(as_of)))
+              .groupBy("customer_id", F.trunc("transaction_date", "week").alias("week"))
+              .agg(F.sum("total_amount").alias("spent")))
+    first = F.min("week").over(Window.partitionBy("customer_id"))
+    cohorts = (weekly.withColumn("cohort_week", first)
+               .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"))
+               .agg(F.count("*").alias("active_customers"), F.sum("spent").cast(MONEY).alias("revenue")))
+    # every customer of a cohort buys in its week 0
+    size = F.max(F.when(F.col("weeks_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_week"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_week", "weeks_since", "cohort_size", "active_customers",
+        pct("active_customers", "cohort_size").alias("retention_pct"), "revenue")

@@ -97,6 +97,14 @@ def _not_json(name: str) -> None:
     raise ValueError(name)
 
 
+def strict_json(line: str) -> object:
+    """The value of a line of JSON, None for anything else."""
+    try:
+        return json.loads(line, parse_constant=_not_json)
+    except (ValueError, RecursionError):
+        return None
+
+
 def json_facts(text: str, required: list[str], sample: int = JSON_SAMPLE_LINES) -> tuple[int | None, int]:
     """First bad line among the first ``sample`` lines (1-based, empty lines keep their
     number) and the number of non-empty lines."""
@@ -105,11 +113,7 @@ def json_facts(text: str, required: list[str], sample: int = JSON_SAMPLE_LINES)
     for i, line in enumerate(lines[:sample]):
         if not line:
             continue
-        try:
-            record = json.loads(line, parse_constant=_not_json)
-        except (ValueError, RecursionError):
-            first_bad = i + 1
-            break
+        record = strict_json(line)
         if not isinstance(record, dict) or any(k not in record for k in required):
             first_bad = i + 1
             break

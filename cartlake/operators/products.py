@@ -335,6 +335,22 @@ def profile_reviews(reviews: DataFrame) -> DataFrame:
     ).orderBy(F.asc_nulls_first("rating"))
 
 
+WORD = r"[\p{L}\p{M}\p{Nd}]+"
+
+
+def review_terms(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category and word of conformed reviews: how many reviews say it, and their mean
+    rating. Words are runs of letters, combining marks and digits in lower case. A review
+    gives each of its words once, and map tasks add them up, so a word of every review costs
+    no more than a rare one. Reviews of unknown products have no category."""
+    words = F.array_distinct(F.transform(F.regexp_extract_all("review_text", F.lit(WORD), F.lit(0)), F.lower))
+    rated = F.when(F.col("rating").between(1, 5), F.col("rating"))
+    return (reviews.where("review_text is not null").select("product_id", "review_text", "rating")
+            .join(products.select("product_id", "category"), "product_id", "left")
+            .select("category", rated.alias("rating"), F.explode(words).alias("word"))
+            .groupBy("category", "word").agg(F.count("*").alias("review_count"), avg_double("rating").alias("avg_rating")))
+
+
 # --- co-purchases -------------------------------------------------------------------
 
 PAIR_SCHEMA = T.StructType([
@@ -344,19 +360,30 @@ PAIR_SCHEMA = T.StructType([
 ])
 
 
-def _pair_counts_in_partition(n_items: int, chunk: int = 2048, tile: int = 4096):
-    """Per task: sum over baskets of B^T B (B = customers x items, 0/1), computed in
-    customer chunks and item tiles, emitting only the upper-triangle non-zeros. Output
-    size per task is bounded by the number of frequent items squared, whatever the
-    basket sizes; a basket is never expanded into its pairs."""
+def _pair_counts_in_partition(n_items: int, chunk: int = 2048, tile: int = 4096, held_rows: int = 2_000_000):
+    """Sums over baskets of B^T B (B = customers x items, 0/1), computed in customer chunks
+    and item tiles, emitting only the upper-triangle non-zeros. A task reads its rows, sorted
+    by customer, in parts of about ``held_rows``; each part gives at most the number of
+    frequent items squared, whatever the basket sizes. A basket is never expanded into its
+    pairs."""
     import numpy as np
     import pandas as pd
 
     def run(batches):
-        frames = [b[["customer_id", "idx"]] for b in batches]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
+        frames, held = [], 0
+        for batch in batches:
+            frames.append(batch[["customer_id", "idx"]])
+            held += len(batch)
+            if held >= held_rows:
+                rows = pd.concat(frames, ignore_index=True)
+                whole = rows["customer_id"] != rows["customer_id"].iloc[-1]  # the last basket may go on
+                yield from count(rows[whole])
+                frames = [rows[~whole]]
+                held = len(frames[0])
+        if frames:
+            yield from count(pd.concat(frames, ignore_index=True))
+
+    def count(rows):
         if rows.empty:
             return
         cust_codes, _ = pd.factorize(rows["customer_id"])
@@ -423,8 +450,8 @@ def co_purchases(tx: DataFrame, min_support: int = 5) -> DataFrame:
         spark = tx.sparkSession
         return spark.createDataFrame([], "product_a string, product_b string, support bigint, "
                                          "confidence double, lift double")
-    indexed = baskets.join(index.select("product_id", "idx"), "product_id").repartition(
-        "customer_id")
+    indexed = (baskets.join(index.select("product_id", "idx"), "product_id").repartition("customer_id")
+               .sortWithinPartitions("customer_id"))
     partial = indexed.select("customer_id", "idx").mapInPandas(
         _pair_counts_in_partition(n_items), PAIR_SCHEMA)
     pairs = partial.groupBy("a", "b").agg(F.sum("support").alias("support")).where(
@@ -436,9 +463,30 @@ def co_purchases(tx: DataFrame, min_support: int = 5) -> DataFrame:
     ib = index.select(F.col("idx").alias("b"), F.col("product_id").alias("product_b"),
                       F.col("cnt").alias("cnt_b"))
     out = both.join(ia, "a").join(ib, "b")
-    confidence = F.col("support") / F.col("cnt_a")
+    # whole numbers until the one division, so that both orders of a pair have the same lift
     return out.select(
         "product_a", "product_b", F.col("support").cast("long").alias("support"),
-        confidence.alias("confidence"),
-        (confidence / (F.col("cnt_b") / F.lit(float(n_customers)))).alias("lift"),
+        (F.col("support") / F.col("cnt_a")).alias("confidence"),
+        (F.col("support") * n_customers / (F.col("cnt_a") * F.col("cnt_b"))).alias("lift"),
     )
+
+
+def recommend_products(tx: DataFrame, n: int = 10, min_support: int = 5) -> DataFrame:
+    """For each customer the ``n`` products outside their basket with the highest score: the
+    summed confidence with which the basket's products lead to them, rounded to 6 places.
+
+    Pairs hold frequent products only and don't grow with the sales. A basket's product meets
+    its pairs in a join on the product, and scores are summed per customer and product, so a
+    very large basket is spread over many tasks."""
+    checkpoint_root(tx.sparkSession)
+    completed = tx.where(F.col("status") == "completed").select("customer_id", "product_id", "status").checkpoint()
+    baskets = completed.select("customer_id", "product_id").distinct()
+    pairs = co_purchases(completed, min_support).select(
+        "product_a", "product_b", F.col("confidence").cast("decimal(28,18)").alias("confidence")).checkpoint()
+    scores = (baskets.join(pairs, baskets["product_id"] == pairs["product_a"])
+              .groupBy("customer_id", F.col("product_b").alias("product_id"))
+              .agg(F.round(F.sum("confidence"), 6).cast("double").alias("score"))
+              .join(baskets, ["customer_id", "product_id"], "left_anti"))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return (scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+            .select("customer_id", "rank", "product_id", "score"))

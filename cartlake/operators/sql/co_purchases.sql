@@ -7,5 +7,5 @@ pairs AS (
   GROUP BY 1, 2 HAVING count(*) >= 5
 )
 SELECT product_a, product_b, CAST(support AS BIGINT) AS support,
-       support / ca.c AS confidence, (support / ca.c) / (cb.c / n.n) AS lift
+       support / ca.c AS confidence, support * n.n / (ca.c * cb.c) AS lift
 FROM pairs JOIN cnt ca ON ca.product_id = product_a JOIN cnt cb ON cb.product_id = product_b, n

@@ -23,6 +23,7 @@ from cartlake.operators import cleaning, landing, quality, sales
 from cartlake.plans.lake import open_lake
 from cartlake.session import use_utc, work_path
 from cartlake.sources import files
+from cartlake.sources.versions import VersionedTables
 
 CLEAN_SCHEMA = CLEAN_TRANSACTIONS_SCHEMA
 DAY_PARTS = ("year", "month", "day")
@@ -345,25 +346,33 @@ def reprocess_date(spark: SparkSession, root: str, day: str = "2025-02-15") -> D
     return reprocess_day(spark, lake.raw("transactions"), target, day)
 
 
-def quality_suite(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def log_notify(summary: dict) -> None:
+    log.info("quality summary: %s", summary)
+
+
+def quality_suite(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                  notify: Callable[[dict], None] = log_notify) -> DataFrame:
+    """Every check of the standard suite with its result; ``notify`` gets the summary."""
     lake = open_lake(spark, root, as_of)
-    return quality.quality_suite(lake.transactions(), lake.products(), as_of)
+    path = work_path(spark, "quality-results")
+    quality.quality_suite(lake.transactions(), lake.products(), as_of).write.parquet(path)
+    results = spark.read.parquet(path)
+    notify(quality.quality_summary(results).first().asDict())
+    return results
 
 
 def quality_summary(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Total, passed and failed checks of the standard suite, success rate, all passed."""
-    return quality.quality_summary(quality_suite(spark, root, as_of))
-
-
-def log_notify(summary: dict) -> None:
-    log.info("quality summary: %s", summary)
+    lake = open_lake(spark, root, as_of)
+    return quality.quality_summary(quality.quality_suite(lake.transactions(), lake.products(), as_of))
 
 
 def publish(spark: SparkSession, tx: DataFrame, products: DataFrame, curated: str,
             as_of: str = DEFAULT_AS_OF,
             notify: Callable[[dict], None] = log_notify) -> tuple[DataFrame, DataFrame]:
-    """Run the suite; copy both datasets to ``curated`` only if every check passed, and
-    hand the quality summary to ``notify``. Returns (per-dataset outcome, summary)."""
+    """Run the suite; copy both datasets to the versioned folder ``curated`` only if every
+    check passed, and hand the quality summary to ``notify``. Readers see both new tables or
+    both old ones. Returns (per-dataset outcome, summary)."""
     results = quality.quality_suite(tx, products, as_of).persist()
     summary = quality.quality_summary(results)
     notify(summary.first().asDict())
@@ -373,10 +382,10 @@ def publish(spark: SparkSession, tx: DataFrame, products: DataFrame, curated: st
     ok = not failed
     counts = {"transactions": 0, "products": 0}
     if ok:
-        files.write_partitioned(tx, f"{curated}/transactions", DAY_PARTS)
-        files.write_partitioned(products, f"{curated}/products")
-        counts = {"transactions": spark.read.parquet(f"{curated}/transactions").count(),
-                  "products": spark.read.parquet(f"{curated}/products").count()}
+        tables = VersionedTables(spark, curated)
+        tables = tables.commit(replace={"transactions": [tables.stage("transactions", tx, DAY_PARTS)],
+                                        "products": [tables.stage("products", products)]})
+        counts = {name: tables.read(name).count() for name in counts}
     outcome = spark.createDataFrame(
         [(ds, ok, int(counts[ds]), int(failed.get(ds, 0))) for ds in ("transactions", "products")],
         "dataset string, published boolean, rows_published bigint, failed_checks bigint")

@@ -12,11 +12,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.contracts import CLEAN_TRANSACTIONS_SCHEMA
+from cartlake.contracts import CLEAN_TRANSACTIONS_SCHEMA, DATASETS
 from cartlake.functions.calendar import DEFAULT_AS_OF
 from cartlake.operators import cleaning
+from cartlake.operators.records import typed
 from cartlake.session import use_utc
 from cartlake.sources.tables import read_table
+from cartlake.sources.versions import VersionedTables
 
 
 @dataclass
@@ -25,11 +27,18 @@ class Lake:
     root: str
     as_of: str = DEFAULT_AS_OF
     processed: str | None = None
+    loaded: str | None = None
 
     def __post_init__(self) -> None:
         use_utc(self.spark)
 
     def raw(self, name: str) -> DataFrame:
+        if self.loaded and name in DATASETS:
+            table = VersionedTables(self.spark, self.loaded).read(name)
+            if table is None:
+                raise LookupError(f"no file of {name} has been loaded into {self.loaded}")
+            # transactions are cleaned from text
+            return table if name == "transactions" else typed(table, DATASETS[name])
         return read_table(self.spark, self.root, name)
 
     # cleaned views, each the output of the matching cleaning job
@@ -68,12 +77,17 @@ class Lake:
 
 
 PROCESSED_ZONE_SETTING = "cartlake.processedZone"
+LOADED_ZONE_SETTING = "cartlake.loadedZone"
 
 
 def open_lake(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
-              processed: str | None = None) -> Lake:
+              processed: str | None = None, loaded: str | None = None) -> Lake:
     """A lake over ``root``. Cleaned tables come from ``processed`` when given, else from
-    the session setting ``cartlake.processedZone`` when set, else from the raw tables."""
+    the session setting ``cartlake.processedZone`` when set, else from the raw tables. Raw
+    tables come from ``loaded`` (or the setting ``cartlake.loadedZone``), where landing files
+    have been loaded, else from ``root``."""
     if processed is None:
         processed = spark.conf.get(PROCESSED_ZONE_SETTING, None) or None
-    return Lake(spark, root, as_of, processed)
+    if loaded is None:
+        loaded = spark.conf.get(LOADED_ZONE_SETTING, None) or None
+    return Lake(spark, root, as_of, processed, loaded)

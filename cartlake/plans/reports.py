@@ -100,6 +100,10 @@ def customer_ltv(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_ltv(customer_metrics(spark, root))
 
 
+def customer_cohorts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return customers.customer_cohorts(open_lake(spark, root, as_of).transactions(), as_of)
+
+
 def top_customers(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     return customers.top_customers(open_lake(spark, root).transactions(), n)
 
@@ -178,6 +182,15 @@ def co_purchases(spark: SparkSession, root: str, min_support: int = 5) -> DataFr
     return products.co_purchases(open_lake(spark, root).transactions(), min_support)
 
 
+def recommend_products(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return products.recommend_products(open_lake(spark, root).transactions(), n)
+
+
+def review_terms(spark: SparkSession, root: str) -> DataFrame:
+    lake = open_lake(spark, root)
+    return products.review_terms(lake.reviews(), lake.products())
+
+
 # --- clickstream ---------------------------------------------------------------------
 
 def funnel_counts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
@@ -209,6 +222,14 @@ def session_metrics(spark: SparkSession, root: str) -> DataFrame:
     return clickstream.session_metrics(open_lake(spark, root).clickstream())
 
 
+def search_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.search_conversion(open_lake(spark, root).raw("clickstream"))
+
+
+def cart_abandonment(spark: SparkSession, root: str) -> DataFrame:
+    return clickstream.cart_abandonment(open_lake(spark, root).clickstream())
+
+
 def clickstream_rollup(spark: SparkSession, root: str, grain: str = "day") -> DataFrame:
     return clickstream.clickstream_rollup(open_lake(spark, root).clickstream(), grain)
 

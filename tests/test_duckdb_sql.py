@@ -73,6 +73,11 @@ JOBS = {
     "schema_drift": checks.schema_drift,
     "status_distribution": reports.status_distribution,
     "revenue_summary": reports.revenue_summary,
+    "customer_cohorts": reports.customer_cohorts,
+    "search_conversion": reports.search_conversion,
+    "cart_abandonment": reports.cart_abandonment,
+    "review_terms": reports.review_terms,
+    "recommend_products": reports.recommend_products,
     "quality_summary": etl.quality_summary,
 }
 
