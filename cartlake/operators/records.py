@@ -50,11 +50,12 @@ def json_records(text: str, required: tuple[str, ...]) -> Iterator[tuple[str | N
                 yield None, line
 
 
-def file_records(files: DataFrame) -> DataFrame:
+def file_records(files: DataFrame, any_object: bool = False) -> DataFrame:
     """``(path, dataset, record_number, record, malformed)`` of every record of
     ``files(path, dataset, content)``, UTF-8 files of known datasets. Records are numbered
-    from 1; blank lines have no number. One of ``record`` and ``malformed`` is null."""
-    contracts = {name: (c.raw_format, c.required) for name, c in DATASETS.items()}
+    from 1; blank lines have no number. One of ``record`` and ``malformed`` is null.
+    ``any_object`` takes JSON objects without the dataset's required keys, too."""
+    contracts = {name: (c.raw_format, () if any_object else c.required) for name, c in DATASETS.items()}
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:

@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 from cartlake.contracts import CLEAN_TRANSACTIONS_SCHEMA
 from cartlake.functions.calendar import DEFAULT_AS_OF, as_of_lit, date_lit
 from cartlake.operators import cleaning, landing, quality, sales
+from cartlake.operators.discovery import column_types
+from cartlake.operators.records import file_records
 from cartlake.plans.lake import open_lake
 from cartlake.session import use_utc, work_path
 from cartlake.sources import files
@@ -212,55 +214,28 @@ def refresh_partitions(spark: SparkSession, root: str) -> DataFrame:
         *[F.col(c).cast("int").alias(c) for c in DAY_PARTS], "row_count")
 
 
-def discover_schema(spark: SparkSession, landing_files: DataFrame, dataset: str,
-                    staging: str) -> DataFrame:
-    """Infer a raw dataset's schema from the bytes of its landing files: stage the lines
-    as text, let Spark's CSV or JSON inference read them, list (column, type)."""
-    fmt = landing.EXPECTED_EXTENSION[dataset]
-    routed = landing_files.where(
-        (landing.dataset_of(F.col("path")) == dataset)
-        & F.col("path").endswith("." + fmt) & landing.utf8_ok(F.col("content")))
-    text = F.col("content").cast("string")
-    if not routed.select("path").take(1):
-        return spark.createDataFrame([], "value string")
-    if fmt == "json":
-        lines = routed.select(F.explode(F.split(text, "\n")).alias("value")).where(
-            F.trim("value") != "")
-        lines.write.mode("overwrite").text(staging)
-        inferred = spark.read.option("mode", "DROPMALFORMED").json(staging)
-    else:
-        # Files sharing the most common header line are staged as their bodies, each
-        # kept whole (quoted newlines survive) and ending in a newline, across many
-        # files; Spark infers the types and the header names the columns.
-        first_line = F.regexp_replace(F.substring_index(text, "\n", 1), "\r$", "")
-        header = (routed.select(first_line.alias("h")).groupBy("h").count()
-                  .orderBy(F.desc("count"), "h").first())
-        if header is None:
-            return spark.createDataFrame([], "value string")
-        body = F.regexp_replace(text, r"^[^\n]*\n?", "")
-        bodies = routed.where(first_line == header["h"]).select(body.alias("value")).where(
-            F.col("value") != "").select(
-            F.when(F.col("value").endswith("\n"), F.col("value"))
-            .otherwise(F.concat("value", F.lit("\n"))).alias("value"))
-        bodies.write.mode("overwrite").text(staging)
-        names = [n.strip().strip('"') for n in header["h"].split(",")]
-        inferred = spark.read.options(header="false", inferSchema="true", escape='"',
-                                      multiLine="true").csv(staging)
-        inferred = inferred.toDF(*names[:len(inferred.columns)])
-    return inferred
-
-
 def discover_table(spark: SparkSession, root: str, dataset: str = "transactions") -> DataFrame:
-    """Infer, register as ``raw_<dataset>`` and list columns with their types."""
-    lake = open_lake(spark, root)
-    staging = work_path(spark, f"discover-{dataset}")
-    inferred = discover_schema(spark, lake.raw("landing_files"), dataset, staging)
-    name = f"raw_{dataset}"
-    inferred.createOrReplaceTempView(name)
-    rows = [(name, i + 1, f.name, f.dataType.simpleString(), f.nullable)
-            for i, f in enumerate(inferred.schema.fields)]
+    """List a raw dataset's columns with the types that fit all records of all its landing
+    files, and register them as the view ``raw_<dataset>``. Records that are not whole are in
+    the view ``raw_<dataset>_malformed``, with their file and number."""
+    kind = landing.EXPECTED_EXTENSION[dataset]
+    files_of = open_lake(spark, root).raw("landing_files").withColumn("dataset", landing.dataset_of(F.col("path")))
+    readable = files_of.where((F.col("dataset") == dataset) & F.col("path").endswith(f".{kind}")
+                              & landing.utf8_ok(F.col("content")))
+    path, name = work_path(spark, f"discover-{dataset}"), f"raw_{dataset}"
+    file_records(readable, any_object=True).write.parquet(path)
+    records = spark.read.parquet(path)
+    whole = records.where("record is not null")
+    # one row per column
+    columns = sorted(tuple(r) for r in column_types(whole, text_values=kind == "csv").collect())
+    texts = F.from_json("record", "map<string,string>")
+    whole.select(*[texts[column].try_cast(data_type).alias(column) for _, column, data_type, _ in columns],
+                 F.col("path").alias("source_file")).createOrReplaceTempView(name)
+    records.where("malformed is not null").select("path", "record_number", F.col("malformed").alias("text")) \
+        .createOrReplaceTempView(f"{name}_malformed")
     return spark.createDataFrame(
-        rows, "table_name string, position int, column string, data_type string, nullable boolean")
+        [(name, i, column, data_type, nullable) for i, (_, column, data_type, nullable) in enumerate(columns, 1)],
+        "table_name string, position int, column string, data_type string, nullable boolean")
 
 
 def register_lake_views(spark: SparkSession, root: str) -> None:

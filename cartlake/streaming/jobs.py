@@ -123,14 +123,14 @@ def stream_kpis(spark: SparkSession, root: str, size: str = "1 hour", slide: str
                  .withWatermark("transaction_date", delay))
     run_to_sink(window_kpis(tx_stream, size, slide), f"{base}/kpis", f"{base}/kpis-checkpoint")
     # Windows leave the stream in order of their end; an open window starts after the
-    # last emitted end minus one window length, so older rows cannot belong to it.
+    # last emitted end minus one window length, so older rows cannot belong to it. The time
+    # travels as text, since Python would read it in the driver's own time zone.
     last_end = spark.read.schema(KPI_SCHEMA).parquet(f"{base}/kpis").agg(
-        F.max("window_end")).first()[0]
+        F.max("window_end").cast("string")).first()[0]
     open_rows = cleaned
     if last_end is not None:
-        open_rows = cleaned.where(F.col("transaction_date") >= F.lit(
-            last_end.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp") - F.expr(
-            f"INTERVAL {size}"))
+        open_rows = cleaned.where(F.col("transaction_date") >= F.lit(last_end).cast("timestamp")
+                                  - F.expr(f"INTERVAL {size}"))
     return close_bounded(spark, f"{base}/kpis", KPI_SCHEMA, window_kpis(open_rows, size, slide),
                          ["window_start"])
 

@@ -1,5 +1,7 @@
 """Streams equal batch on closed windows, also after a restart from the checkpoint."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from cartlake.operators import clickstream
@@ -41,6 +43,17 @@ def test_stream_kpis_equal_batch_windows_over_the_same_rows(spark, sf0001):
     assert streamed == batch
 
 
+def test_stream_kpis_on_a_driver_east_of_utc(spark, sf0001, monkeypatch):
+    rows = jobs.stream_transactions(spark, sf0001).count()
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        assert jobs.stream_kpis(spark, sf0001).agg(F.sum("orders")).first()[0] == rows
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
 def test_merge_moves_an_id_out_of_a_day_that_becomes_empty(spark):
     from datetime import datetime
     from decimal import Decimal
