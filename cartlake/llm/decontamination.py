@@ -3,7 +3,8 @@
 A seed hashes six words under a fixed mask and ignores the words between them. Seeds of
 documents and benchmark items are joined, and around every hit the words of both sides
 are compared one by one. Between them the two masks hit every stretch of thirteen words
-in which up to two were replaced.
+in which up to two were replaced. An item that is shorter than that is hashed whole, and must
+be in a document word for word.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from cartlake.llm.batches import small_batches
 MASKS = ("###-#-##", "##-#--###")
 WINDOW = 13
 MAX_REPLACED = 2
+PHRASE = 5  # items of fewer words are common phrases, and must be a document's whole text
 #: words compared around a hit: a window on either side of the seed's first word
 _BEFORE, _AFTER = WINDOW - 6, WINDOW + 3
 _FILTER_LOG2 = 22
@@ -33,10 +35,13 @@ def _words(texts: DataFrame) -> DataFrame:
     return texts.select("id", F.transform(split, lambda w: F.xxhash64(w)).alias("words"))
 
 
-def _seeds(texts: DataFrame, padding: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """``(id, place, seed, around)`` of every seed, or of those that ``wanted`` may hold.
+def _seeds(words: DataFrame, padding: int, short: list[int], wanted: np.ndarray | None = None) -> DataFrame:
+    """``(id, place, seed, size, around)`` of every seed of ``words(id, words)``: the items'
+    own, or those of documents that ``wanted`` may hold. ``short`` lists the numbers of words
+    of short items; ``size`` is that number where a seed covers such an item, else 0.
     ``around`` has the words about the seed as 32-bit hashes; ``padding`` stands for
     places outside the text and must differ between the two sides of a comparison."""
+    masks = [(mask, 0) for mask in MASKS] + [("#" * size, size) for size in short]
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -45,8 +50,8 @@ def _seeds(texts: DataFrame, padding: int, wanted: np.ndarray | None = None) ->
             words = np.asarray(column.flatten()).view(np.uint64)
             text_of = np.searchsorted(ends, np.arange(len(words)), side="right")
             begins = np.concatenate(([0], ends[:-1]))
-            short = (words >> np.uint64(32)).astype("<u4")
-            for number, mask in enumerate(MASKS):
+            hashes = (words >> np.uint64(32)).astype("<u4")
+            for number, (mask, size) in enumerate(masks):
                 count = len(words) - len(mask) + 1
                 if count <= 0:
                     continue
@@ -55,6 +60,8 @@ def _seeds(texts: DataFrame, padding: int, wanted: np.ndarray | None = None) ->
                     seeds = (seeds ^ words[place:place + count]) * _ODD
                     seeds ^= seeds >> np.uint64(31)
                 hit = text_of[:count] == text_of[len(mask) - 1:]
+                if size and (wanted is None or size < PHRASE):
+                    hit &= (ends - begins)[text_of[:count]] == size
                 if wanted is not None:
                     hit &= wanted[(seeds >> np.uint64(64 - _FILTER_LOG2)).astype(np.int64)]
                 at = np.flatnonzero(hit)
@@ -62,13 +69,13 @@ def _seeds(texts: DataFrame, padding: int, wanted: np.ndarray | None = None) ->
                     owner = text_of[at]
                     near = at[:, None] + np.arange(-_BEFORE, _AFTER)
                     inside = (near >= begins[owner][:, None]) & (near < ends[owner][:, None])
-                    around = np.where(inside, short[np.clip(near, 0, len(short) - 1)], np.uint32(padding))
+                    around = np.where(inside, hashes[np.clip(near, 0, len(hashes) - 1)], np.uint32(padding))
                     yield pa.RecordBatch.from_arrays(
                         [ids.take(pa.array(owner)), pa.array(at - begins[owner]), pa.array(seeds[at].view(np.int64)),
-                         pa.array([x.tobytes() for x in around.astype("<u4")], pa.binary())],
-                        ["id", "place", "seed", "around"])
+                         pa.array(np.full(len(at), size, np.int32)), pa.array([x.tobytes() for x in around.astype("<u4")], pa.binary())],
+                        ["id", "place", "seed", "size", "around"])
 
-    return small_batches(_words(texts)).mapInArrow(batches, "id long, place long, seed long, around binary")
+    return small_batches(words).mapInArrow(batches, "id long, place long, seed long, size int, around binary")
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
@@ -84,15 +91,18 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
 
 
 def _verify(hits: DataFrame) -> DataFrame:
-    """The hits about which a whole window agrees but for ``MAX_REPLACED`` words."""
+    """The hits about which a whole window agrees but for ``MAX_REPLACED`` words, or all words
+    of a short item."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             if batch.num_rows:
                 ours, theirs = (np.frombuffer(b"".join(batch.column(i).to_pylist()), "<u4")
                                 .reshape(batch.num_rows, -1) for i in (3, 4))
-                equal = np.lib.stride_tricks.sliding_window_view(ours == theirs, WINDOW, axis=1).sum(axis=2)
-                good = equal.max(axis=1) >= WINDOW - MAX_REPLACED
+                same, size = ours == theirs, batch.column(5).to_numpy()
+                equal = np.lib.stride_tricks.sliding_window_view(same, WINDOW, axis=1).sum(axis=2)
+                whole = same[:, _BEFORE:].cumprod(axis=1).sum(axis=1) >= size
+                good = (equal.max(axis=1) >= WINDOW - MAX_REPLACED) | ((size > 0) & whole)
                 yield batch.select([0, 1, 2]).filter(pa.array(good))
 
     return hits.mapInArrow(batches, "id long, item_id long, place long")
@@ -101,18 +111,23 @@ def _verify(hits: DataFrame) -> DataFrame:
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, item_id, first_word, last_word, n_hits)`` per document of
     ``docs(doc_id, text)`` and item of ``benchmark(item_id, text)`` that share a stretch
-    of 13 words with at most two of them replaced; case and punctuation don't count.
+    of 13 words with at most two of them replaced; case and punctuation don't count. A shorter
+    item is shared where a document holds all its words in a row, or, under ``PHRASE`` words,
+    where it is the document's whole text.
 
     ``first_word`` and ``last_word`` are where in the document the verified seeds start.
-    Null, empty and shorter texts share nothing. Repeated rows count as one document or
+    Null and empty texts share nothing. Repeated rows count as one document or
     item; copies with ids of their own are reported each."""
-    items = _seeds(benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string")), 1)
+    texts = _words(benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string")))
+    short = [r[0] for r in texts.select(F.size("words").alias("size")).where(f"size between 1 and {WINDOW - 1}")
+             .distinct().orderBy("size").collect()]
+    items = _seeds(texts, 1, short)
     wanted = _seed_filter(items)
-    found = _seeds(docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")), 2, wanted)
+    found = _seeds(_words(docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))), 2, short, wanted)
     theirs = items.select(F.col("id").alias("item_id"), "seed", F.col("around").alias("their_around"))
-    hits = found.join(theirs, "seed").select("id", "item_id", "place", "around", "their_around")
+    hits = found.join(theirs, "seed")
     # column order is what _verify reads by position
-    return (_verify(hits.select("id", "item_id", "place", "around", "their_around"))
+    return (_verify(hits.select("id", "item_id", "place", "around", "their_around", "size"))
             .groupBy(F.col("id").alias("doc_id"), "item_id")
             .agg(F.min("place").alias("first_word"), F.max("place").alias("last_word"),
                  F.count_distinct("place").alias("n_hits")))

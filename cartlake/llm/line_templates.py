@@ -3,9 +3,10 @@ functions only.
 
 Lines run through a tree of fixed depth: first by their number of words, then by their
 leading words. Lines in one leaf are alike but for their variable fields. Digits are
-variable everywhere; another word is variable where a small share of the leaf's documents
-have it at its place. What remains is the line's template, and templates of many documents
-go. Several notices can share a leaf, so a line is read at several such shares.
+variable everywhere. Of the words behind the leading ones, more than half must be constant, so
+a line's own words tell which: those at least as common at their place as its median word.
+The others are fields. This holds however many notices share a leaf and however large the
+corpus is. Lines whose template many documents have go.
 """
 
 from __future__ import annotations
@@ -17,10 +18,9 @@ from cartlake.llm.components import cut
 
 VARIABLE = "<*>"
 _PLACES_LOG2 = 22
-#: shares of a leaf's documents from which a word counts as constant. Below the least, a
-#: word needs only as many documents as a template, which finds notices that are rare in
-#: their leaf but not their fields once values recur as often.
-_SHARES = (0.125, 0.25, 0.5)
+#: share of the documents with its rarest constant word that must have a template with fields;
+#: words that are merely common at their places rarely meet in one line
+_TOGETHER = 0.5
 
 
 def _masked(line: Column) -> Column:
@@ -58,7 +58,7 @@ def _documents() -> Column:
     return F.coalesce(F.sum(F.when(F.col("owner").isNull(), F.col("n"))), F.lit(0)) + F.count_distinct("owner")
 
 
-def line_templates(lines: DataFrame, depth: int, min_docs: int, fixed: float) -> DataFrame:
+def line_templates(lines: DataFrame, depth: int, min_docs: int) -> DataFrame:
     """``(name, template, n_docs)`` of every masked line whose template recurs in
     ``min_docs`` documents; a line's name is its hash, which stands for it next to each of
     its words. ``lines(doc, lines)`` holds the distinct masked lines of each document.
@@ -66,44 +66,43 @@ def line_templates(lines: DataFrame, depth: int, min_docs: int, fixed: float) ->
     the others are gathered. A document counts once, however many of its lines are alike."""
     leaves = F.array_distinct(F.transform("lines", lambda line: _leaf(line, depth)))
     busy = cut(lines.select(F.explode(leaves).alias("leaf")).groupBy("leaf").agg(F.count("*").alias("reached"))
-               .where(F.col("reached") >= min_docs))
+               .where(F.col("reached") >= min_docs).select("leaf"))
     tree = lines.select("doc", F.explode("lines").alias("line")).withColumn("leaf", _leaf(F.col("line"), depth))
     # documents with a single line in a leaf can be added up; the others stay apart as owners
-    tree = (_may_be_in(tree, busy).join(busy, "leaf").groupBy("leaf", "reached", "doc")
+    tree = (_may_be_in(tree, busy).join(busy, "leaf").groupBy("leaf", "doc")
             .agg(F.collect_list("line").alias("lines"))
-            .select("leaf", "reached", F.when(F.size("lines") > 1, F.col("doc")).alias("owner"), F.explode("lines").alias("line")))
-    tree = cut(tree.groupBy("leaf", "reached", "line", "owner").agg(F.count("*").alias("n"))
+            .select("leaf", F.when(F.size("lines") > 1, F.col("doc")).alias("owner"), F.explode("lines").alias("line")))
+    tree = cut(tree.groupBy("leaf", "line", "owner").agg(F.count("*").alias("n"))
                .withColumn("name", F.xxhash64("line")))
     words = F.posexplode(F.split("line", " ")).alias("place", "word")
-    common = (tree.select("leaf", "reached", "owner", "n", words).groupBy("leaf", "reached", "place", "word")
-              .agg(_documents().alias("docs")).where(F.col("docs") >= min_docs)
-              .select("leaf", "place", "word", (F.col("docs") / F.col("reached")).alias("share")))
+    common = (tree.select("leaf", "owner", "n", words).groupBy("leaf", "place", "word")
+              .agg(_documents().alias("docs")).where(F.col("docs") >= min_docs))
     words_of = (tree.select("leaf", "name", "line").distinct().select("leaf", "name", words)
                 .join(common, ["leaf", "place", "word"], "left").groupBy("leaf", "name")
-                .agg(F.array_sort(F.collect_list(F.struct("place", "word", "share"))).alias("words")))
-
-    def template(least: float) -> Column:
-        constant = F.filter("words", lambda w: w["share"] >= least)
-        enough = F.size(constant) >= fixed * F.size("words")
-        if least:  # the leading words are alike in all of a leaf and say nothing about its lines
-            enough &= F.exists(constant, lambda w: w["place"] >= depth)
-        return F.when(enough, F.array_join(F.transform(
-            "words", lambda w: F.when(w["share"] >= least, w["word"]).otherwise(VARIABLE)), " "))
-
-    templates = words_of.select("name", F.explode(F.array_distinct(F.array_compact(
-        F.array(*map(template, (0.0, *_SHARES)))))).alias("template"))
-    recurring = (templates.join(tree.select("name", "owner", "n"), "name").groupBy("template")
-                 .agg(_documents().alias("n_docs")).where(F.col("n_docs") >= min_docs))
-    return templates.join(recurring, "template").select("name", "template", "n_docs")
-
-
-def drop_recurring_lines(docs: DataFrame, depth: int = 3, min_docs: int = 10,
-                         fixed: float = 0.6) -> DataFrame:
+                .agg(F.array_sort(F.collect_list(F.struct("place", "word", "docs"))).alias("words")))
+    # in rising order, so that the upper half begins at the word that the rarest constant one equals
+    own = F.array_sort(F.transform(F.slice("words", depth + 1, F.greatest(F.size("words") - depth, F.lit(0))),
+                                   lambda w: F.coalesce(w["docs"], F.lit(0))))
+    words_of = words_of.withColumn("rarest", F.get(own, F.floor((F.size(own) - 1) / 2).cast("int")))
+    text = F.array_join(F.transform("words", lambda w: w["word"]), " ")
+    fields = F.array_join(F.transform("words", lambda w: F.when(
+        (w["place"] < depth) | (w["docs"] >= F.col("rarest")), w["word"]).otherwise(VARIABLE)), " ")
+    templates = words_of.select("name", F.inline(F.array_compact(F.array(
+        F.struct(text.alias("template"), F.lit(0).alias("rarest")),
+        F.when((F.col("rarest") >= min_docs) & (fields != text),
+               F.struct(fields.alias("template"), F.col("rarest").alias("rarest")))))))
+    recurring = (templates.join(tree.select("name", "owner", "n"), "name").groupBy("template", "rarest")
+                 .agg(_documents().alias("n_docs"))
+                 .where((F.col("n_docs") >= min_docs) & (F.col("n_docs") >= _TOGETHER * F.col("rarest"))))
+    return templates.join(recurring, ["template", "rarest"]).select("name", "template", "n_docs")
+
+
+def drop_recurring_lines(docs: DataFrame, depth: int = 3, min_docs: int = 10) -> DataFrame:
     """``(doc_id, text, n_lines, n_dropped)`` per row of ``docs(doc_id, text)``: the text
     without the lines whose template occurs in ``min_docs`` or more documents.
 
-    ``depth`` leading words lead to a leaf, and at least the share ``fixed`` of a
-    template's words must be constant. Blank lines stay. Null text counts as empty, and a
+    ``depth`` leading words lead to a leaf, and more than half of a template's other words
+    are constant. Blank lines stay. Null text counts as empty, and a
     document all of whose lines recur keeps an empty text. Repeated rows count as
     documents of their own and are returned as often as they occur."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
@@ -113,7 +112,7 @@ def drop_recurring_lines(docs: DataFrame, depth: int = 3, min_docs: int = 10,
     # repeated rows share their hash, so documents are told apart by a number of their own
     lines = masked.select(F.monotonically_increasing_id().alias("doc"),
                           F.array_remove(F.array_distinct("lines"), "").alias("lines"))
-    dropped = line_templates(lines, depth, min_docs, fixed).select("name").distinct()
+    dropped = line_templates(lines, depth, min_docs).select("name").distinct()
     places = (masked.select("row", F.posexplode(F.transform("lines", lambda x: F.xxhash64(x))).alias("place", "name"))
               .join(dropped, "name").groupBy("row").agg(F.collect_set("place").alias("places")))
     split = F.split("text", "\n")

@@ -72,6 +72,24 @@ def test_notices_with_two_fields_go_at_every_corpus_size(spark, size):
     assert drop_recurring_lines(docs).where("n_dropped = 1").count() == size
 
 
+@pytest.mark.parametrize("size", [300, 2000, 60_000])
+def test_notices_of_one_leaf_go_and_sentences_that_begin_alike_stay(spark, size):
+    # made-up notices: ten with the same leading words and length, each with two fields
+    words = sorted(set(prose(5, 4000, 4000).replace(",", "").replace(".", "").split()))
+    own = [words[i * 5:i * 5 + 5] for i in range(10)]
+    notices = [f"please note that {a} {words[100 + i % 97]} {b} {c} {words[200 + i // 10 % 89]} {d} {e}"
+               for i in range(size) for a, b, c, d, e in [own[i % 10]]]
+    alike = [f"I went to the {word}" for word in words[300:312]]
+    # every place has its common words, which meet by chance
+    rng = random.Random(1)
+    chance = [" ".join(["then he said", *(rng.choice(words[:8]) if rng.random() < 0.4 else rng.choice(words) for _ in range(9))])
+              for _ in range(min(size, 2000))]
+    lines = notices + alike + chance
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    dropped = {r[0] for r in drop_recurring_lines(docs).where("n_dropped = 1").select("doc_id").collect()}
+    assert dropped == set(range(size))
+
+
 def test_lines_of_one_document_are_no_template(spark):
     # made-up price lists: one document with many alike lines, then ten documents with one or two
     fruit = ["apples", "pears", "plums", "figs", "limes", "dates", "grapes", "melons", "cherries", "lemons", "kiwis", "quinces"]
@@ -93,6 +111,14 @@ def test_passages_with_replaced_words_are_found(spark, odd_docs, no_docs):
     assert benchmark_leaks(no_docs, bench).count() == benchmark_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    items = {1: "Which of these rivers is the longest one?", 2: "True or false?", 3: "one two three four five six seven eight nine ten eleven twelve"}
+    texts = {10: "Quiz. Which of these rivers is the longest one? Nobody knew.", 11: "which of these rivers is the widest one",
+             12: "true, or false", 13: "Is it true or false? I wonder.", 14: f"say {items[3]} and stop", 15: "rivers is the longest one", 16: None}
+    docs, bench = (spark.createDataFrame(list(x.items()), f"{name} long, text string") for x, name in ((texts, "doc_id"), (items, "item_id")))
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, bench).collect()} == {(10, 1), (12, 2), (14, 3)}
+
+
 def test_article_text_of_pages(spark):
     html = ("<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><a href='/'>Home page</a></nav>"
             "<article><h1>Caf&eacute;  news</h1><p><b>First\n line<br>goes &lt;on&gt;<p>Second.</article><div class=ad>Buy!</div>"
