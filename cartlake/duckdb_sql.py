@@ -78,6 +78,9 @@ DEPENDS = {
     "status_distribution": ["clean"],
     "revenue_summary": ["clean"],
     "customer_cohorts": ["clean"],
+    "attribute_orders": ["clean"],
+    "revenue_restatements": ["clean"],
+    "recover_rows": ["clean"],
     "search_conversion": [],
     "cart_abandonment": [],
     "review_terms": ["products"],

@@ -195,6 +195,30 @@ def kept_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def recover_rows(raw: DataFrame) -> DataFrame:
+    """Rejected transactions whose missing or impossible quantity or price follows from the
+    other one and the row's own total: one row per transaction_id that has no valid row.
+    Amounts are compared and rounded in whole cents."""
+    typed = parse_transactions(raw)
+    valid = typed.transform(repair_totals).transform(filter_valid).select("transaction_id")
+    total, price = ((F.col(c) * 100).cast("long") for c in ("total_amount", "price"))
+    quantity = F.col("quantity").cast("long")
+    no_quantity, no_price = (~F.coalesce(F.col(c) > 0, F.lit(False)) for c in ("quantity", "price"))
+    guessed = (typed.where((F.col("total_amount") > 0) & (no_quantity != no_price)
+                           & F.col("transaction_id").isNotNull() & F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+               .withColumns({
+                   "repaired": F.when(no_quantity, "quantity").otherwise("price"),
+                   "units": F.when(no_quantity, F.call_function("div", 2 * total + price, 2 * price)).otherwise(quantity),
+                   "cents": F.when(no_price, F.call_function("div", 2 * total + quantity, 2 * quantity)).otherwise(price)})
+               .where((F.col("units") > 0) & (F.col("cents") > 0) & (F.abs(F.col("units") * F.col("cents") - total) <= 1))
+               .withColumns({"quantity": F.col("units").try_cast("int"),
+                             "price": (F.col("cents").cast("decimal(12,0)") / 100).cast("decimal(10,2)"),
+                             "total_amount": F.col("total_amount").cast("decimal(21,2)")}).where("quantity is not null"))
+    return (guessed.join(valid, "transaction_id", "left_anti").transform(deduplicate, order=(*DEDUP_ORDER, "repaired"))
+            .select("transaction_id", "customer_id", "product_id", "quantity", "price", "total_amount",
+                    "transaction_date", "status", "repaired"))
+
+
 def etl_row_counts(raw: DataFrame) -> DataFrame:
     """Rows read, valid, after de-duplication and written, in one shuffle on the key."""
     flagged = (

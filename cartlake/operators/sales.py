@@ -24,6 +24,7 @@ from cartlake.functions.calendar import (
 )
 from cartlake.functions.metrics import avg_double, pct, ratio_pct
 from cartlake.functions.parsing import parse_timestamp
+from cartlake.operators.cleaning import filter_valid, parse_transactions, repair_totals
 
 MONEY = "decimal(38,2)"
 
@@ -270,6 +271,35 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
     )
 
 
+def revenue_restatements(raw: DataFrame) -> DataFrame:
+    """Completed revenue per day as first reported, from what had landed by the end of that day,
+    and as it is now.
+
+    A transaction counts on the day of its least valid row. So, as of day d, it counts on d if
+    one of its rows of that day had landed and none of an earlier day. One aggregate per
+    transaction and day answers both, however often a row was sent again."""
+    landing = F.regexp_extract("source_file", r"date=(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
+    valid = (raw.withColumn("landed", landing).transform(parse_transactions).transform(repair_totals).transform(filter_valid)
+             .withColumn("date", F.to_date("transaction_date")))
+    # the order in which cleaning picks a row; only dates and statuses can be null, and go last
+    row = F.struct("transaction_date", "customer_id", "product_id", "quantity", "price",
+                   F.col("status").isNull().alias("no_status"), "status", "total_amount")
+    days = valid.where("date is not null").groupBy("transaction_id", "date").agg(
+        F.min(row).alias("now"), F.min(F.when(F.col("landed") <= F.col("date"), row)).alias("first"), F.min("landed").alias("landed"))
+    earlier = Window.partitionBy("transaction_id").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumns({"is_least": F.count("*").over(earlier) == 0, "landed_before": F.min("landed").over(earlier)})
+    first = F.col("landed_before").isNull() | (F.col("landed_before") > F.col("date"))
+
+    def revenue(row: str, counts: Column) -> Column:
+        return F.when(counts & (F.col(f"{row}.status") == "completed"), F.col(f"{row}.total_amount"))
+
+    daily = (days.select("date", revenue("first", first).alias("first"), revenue("now", F.col("is_least")).alias("now"))
+             .where("first is not null or now is not null").groupBy("date")
+             .agg(_sum_money(F.col("first")).alias("first_revenue"), _sum_money(F.col("now")).alias("revenue")))
+    change = (F.col("revenue") - F.col("first_revenue")).cast(MONEY)
+    return daily.select("date", "first_revenue", "revenue", change.alias("change"), ratio_pct(change, "first_revenue").alias("change_pct"))
+
+
 CURRENT_KPI_METRICS = ("revenue", "orders", "avg_order_value", "conversion_rate")
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.functions.calendar import DEFAULT_AS_OF
-from cartlake.operators import cleaning, clickstream, customers, products, sales
+from cartlake.operators import attribution, cleaning, clickstream, customers, demand, products, sales
 from cartlake.plans.lake import open_lake
 from cartlake.session import work_path
 
@@ -57,6 +57,15 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return sales.late_arrivals(open_lake(spark, root).raw("transactions"))
 
 
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return sales.revenue_restatements(open_lake(spark, root).raw("transactions"))
+
+
+def attribute_orders(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    lake = open_lake(spark, root)
+    return attribution.attribute_orders(lake.transactions(), lake.raw("clickstream"), days)
+
+
 def current_kpis(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                  days: int = 7) -> DataFrame:
     lake = open_lake(spark, root, as_of)
@@ -86,6 +95,10 @@ def quarantine_rows(spark: SparkSession, root: str, dead_letter: str | None = No
     return spark.read.parquet(target)
 
 
+def recover_rows(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.recover_rows(open_lake(spark, root).raw("transactions"))
+
+
 # --- customers -----------------------------------------------------------------------
 
 def customer_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -150,6 +163,12 @@ def enrich_products(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     return products.enrich_products(lake.products(), lake.transactions(), as_of, days)
 
 
+def forecast_demand(spark: SparkSession, root: str, as_of: str = "2025-03-02 00:00:00") -> DataFrame:
+    """The 30 days after ``as_of``; the default leaves them in the lake, to compare with."""
+    lake = open_lake(spark, root, as_of)
+    return demand.forecast_demand(lake.transactions(), lake.products(), as_of)
+
+
 def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
     lake = open_lake(spark, root)
     return products.revenue_by_category(lake.transactions(), lake.products())

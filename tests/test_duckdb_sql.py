@@ -74,6 +74,9 @@ JOBS = {
     "status_distribution": reports.status_distribution,
     "revenue_summary": reports.revenue_summary,
     "customer_cohorts": reports.customer_cohorts,
+    "attribute_orders": reports.attribute_orders,
+    "revenue_restatements": reports.revenue_restatements,
+    "recover_rows": reports.recover_rows,
     "search_conversion": reports.search_conversion,
     "cart_abandonment": reports.cart_abandonment,
     "review_terms": reports.review_terms,
