@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cartlake.sources.files import write_partitioned
 
@@ -52,11 +53,13 @@ class VersionedTables:
         """The folders and files that hold the table."""
         return self._tables[name]
 
-    def read(self, name: str) -> DataFrame | None:
-        """The table, or None where this version has none of that name."""
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame | None:
+        """The table, or None where this version has none of that name. Files tell the schema
+        unless it is given; a partitioned table without rows has none."""
         if name not in self._tables:
             return None
-        return self.spark.read.parquet(*self._tables[name])
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*self._tables[name])
 
     def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows that no reader sees before :meth:`commit` names their folder."""
