@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.batches import small_batches
-from cartlake.llm.tokens import encoder, forget_encoders, vocabulary_json
+from cartlake.llm.tokens import encoder, forget_words, vocabulary_json
 
 END_OF_TEXT = 0
 
@@ -102,7 +102,7 @@ def _pieces(docs: DataFrame, length: int, groups: int, vocabulary: str) -> DataF
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[i] for x in found], kind) for i, kind in
                  enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["doc_id", "start", "doc_tokens", "ids"])
-        forget_encoders()
+        forget_words()
 
     pieces = small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         batches, "doc_id long, start long, doc_tokens long, ids binary")

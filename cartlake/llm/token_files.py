@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm.batches import small_batches
-from cartlake.llm.tokens import encoder, forget_encoders, vocabulary_json
+from cartlake.llm.tokens import encoder, forget_words, vocabulary_json
 
 END_OF_DOCUMENT = 2
 SHARD_TOKENS = 1 << 20
@@ -99,7 +99,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_dir: str | None = No
                     doc_ids, texts, size, shard = [], [], 0, shard + 1
         if texts:
             yield flush()
-        forget_encoders()
+        forget_words()
 
     narrow = small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     (narrow.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")

@@ -120,7 +120,9 @@ def encoder(vocabulary: str) -> WordCachingEncoder:
     return _ENCODERS[key]
 
 
-def forget_encoders() -> None:
-    """Frees what :func:`encoder` keeps in this worker. Workers live for many tasks, also of
-    later stages that encode nothing, so every task frees it at its end."""
-    _ENCODERS.clear()
+def forget_words() -> None:
+    """Frees the words that :func:`encoder` holds in this worker. Workers live for many tasks,
+    also of later stages that encode nothing, so every task frees them at its end. The
+    tokenizer itself stays, since loading one again leaks some of its memory each time."""
+    for held in _ENCODERS.values():
+        held.cache, held.older = {}, {}
