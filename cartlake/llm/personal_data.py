@@ -1,9 +1,10 @@
 """Personal data in texts: fixed forms first, then identifiers that only their context
 gives away.
 
-E-mail and IP addresses, card and phone numbers of a regular form are the seeds. The words
-in front of a seed are a pattern, and so is the last of them alone. Patterns that introduce many different seeds of a kind
-are trusted, and other identifiers behind them are accepted as that kind; these in turn
+E-mail and IP addresses, card and phone numbers of a regular form are the seeds, and so are
+secrets behind a telling word, such as ``token = "..."``. The words in front of a seed are a
+pattern, and so is the last of them alone. Patterns that introduce many different seeds of a
+kind are trusted, and other identifiers behind them are accepted as that kind; these in turn
 support further patterns. Spark scores the graph of patterns and identifiers round by
 round; only the finished patterns go back to the texts' candidates.
 """
@@ -20,7 +21,10 @@ from pyspark.sql import functions as F
 from cartlake.llm.batches import small_batches
 from cartlake.llm.components import cut
 
+#: kinds with a regular form
 KINDS = ("email", "ip", "card", "phone")
+SECRET = "secret"
+_SECRET_WORDS = frozenset("token secret password passwd apikey key".split())
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
@@ -28,6 +32,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: what may be an identifier: an address without a dotted domain, or a run of digits
 _CANDIDATE = re.compile(r"[^\s@<>()\",;]++@[^\s@<>()\",;]+|(?<![0-9A-Za-z])[(+]?[0-9](?:[ ().-]{0,2}[0-9]){5,}(?![0-9A-Za-z])")
+#: what may be a secret: 16 or more letters and digits mixed, neither an address nor part of a path
+_MIXED = re.compile(r"(?<![\w+/@.-])(?=[0-9_+/-]*+[A-Za-z])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+={0,2}(?![\w@]|\.\w)")
 _WORD = re.compile(r"[^\W\d_]+")
 _CONTEXT = 80
 
@@ -75,24 +81,33 @@ def _pattern(text: str, start: int) -> str | None:
     return None
 
 
+def _possible_kinds(value: str) -> list[str]:
+    if "@" in value:
+        return ["email"]
+    count = len(_digits(value))
+    return [kind for kind, least, most in (("card", 13, 19), ("phone", 7, 15)) if least <= count <= most]
+
+
 def mentions(text: str, regular: list[tuple[str, int, int]]) -> list[dict]:
     """Seeds and candidates with their value and pattern; a candidate is listed under
     every kind whose form it could have."""
     taken = sorted((start, end) for _, start, end in regular)
+
+    def free(form: re.Pattern) -> Iterator[re.Match]:
+        behind = 0
+        for match in form.finditer(text):
+            start, end = match.span()
+            while behind < len(taken) and taken[behind][1] <= start:
+                behind += 1
+            if not any(a < end and b > start for a, b in taken[behind:behind + len(KINDS)]):
+                yield match
+
     found = [(kind, start, end, True) for kind, start, end in regular]
-    behind = 0
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.span()
-        while behind < len(taken) and taken[behind][1] <= start:
-            behind += 1
-        if any(a < end and b > start for a, b in taken[behind:behind + len(KINDS)]):
-            continue
-        count = len(_digits(match.group()))
-        kinds = ["email"] if "@" in match.group() else [
-            kind for kind, least, most in (("card", 13, 19), ("phone", 7, 15)) if least <= count <= most]
-        found += [(kind, start, end, False) for kind in kinds]
-    return [{"kind": kind, "start": start, "end": end, "seed": seed, "pattern": pattern,
-             "value": text[start:end].lower() if kind == "email" else _digits(text[start:end])}
+    found += [(kind, *match.span(), False) for match in free(_CANDIDATE) for kind in _possible_kinds(match.group())]
+    found += [(SECRET, *match.span(), False) for match in free(_MIXED)]
+    return [{"kind": kind, "start": start, "end": end, "pattern": pattern,
+             "seed": seed or (kind == SECRET and pattern.split()[-1] in _SECRET_WORDS),
+             "value": text[start:end].lower() if kind in ("email", SECRET) else _digits(text[start:end])}
             for kind, start, end, seed in found if (pattern := _pattern(text, start))]
 
 
@@ -126,7 +141,7 @@ def find_personal_data(docs: DataFrame, min_values: int = 5, min_share: float =
     of ``(kind, start, end)`` in characters, the end exclusive, by kind and place.
 
     ``regular`` spans have the fixed form of their kind; ``discovered`` ones stand behind a
-    pattern that the corpus ties to that kind. Null text counts as empty. Repeated rows are
+    pattern that the corpus ties to that kind, or are secrets behind a telling word. Null text counts as empty. Repeated rows are
     returned as often as they occur and count once as evidence."""
     spans = "array<struct<kind: string, start: long, end: long>>"
     schema = pa.schema({"doc_id": pa.int64(), "row": pa.int64(), "regular": pa.list_(pa.struct(
@@ -154,12 +169,14 @@ def find_personal_data(docs: DataFrame, min_values: int = 5, min_share: float =
     each = (found.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
             .withColumn("pattern", F.explode(both)))
     patterns = trusted_patterns(each, min_values, min_share, rounds)
-    order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
-    new = (each.where("not seed").join(patterns, ["kind", "pattern"])
+    kinds = F.array(*map(F.lit, (*KINDS, SECRET)))
+    order = F.array_position(kinds, F.col("kind"))
+    labelled = each.where((F.col("kind") == SECRET) & F.col("seed"))
+    new = (each.where("not seed").join(patterns, ["kind", "pattern"]).unionByName(labelled)
            .groupBy("row", "start", "end").agg(F.min_by("kind", order).alias("kind"))
            .groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("new")))
     by_kind = F.array_sort(F.transform("new", lambda s: F.struct(
-        F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).alias("order"), s["start"].alias("start"),
+        F.array_position(kinds, s["kind"]).alias("order"), s["start"].alias("start"),
         s["end"].alias("end"), s["kind"].alias("kind"))))
     discovered = F.transform(by_kind, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     return found.join(new, "row", "left").select(

@@ -15,7 +15,7 @@ from cartlake.llm.line_templates import drop_recurring_lines
 from cartlake.llm.near_duplicates import near_duplicates
 from cartlake.llm.packing import pack_documents
 from cartlake.llm.page_text import extract_pages
-from cartlake.llm.personal_data import KINDS, find_personal_data
+from cartlake.llm.personal_data import KINDS, SECRET, find_personal_data
 from cartlake.llm.ranked_search import search_documents
 from cartlake.llm.repeated_spans import remove_repeated_spans
 from cartlake.llm.repeated_windows import remove_repeated_windows
@@ -85,9 +85,10 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     counts = [F.size(_of_kind("regular", kind)).cast("long").alias(f"n_{kind}")
               for kind in KINDS]
     every = F.concat("regular", "discovered")
-    by_kind = F.flatten(F.array(*[F.array_sort(_of_kind(every, kind)) for kind in KINDS]))
+    by_kind = F.flatten(F.array(*[F.array_sort(_of_kind(every, kind)) for kind in (*KINDS, SECRET)]))
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("regular")), 256).alias("base_sha256"),
-                        _listed(by_kind).alias("spans"), F.size("discovered").cast("long").alias("n_discovered"))
+                        _listed(by_kind).alias("spans"), F.size("discovered").cast("long").alias("n_discovered"),
+                        F.size(_of_kind("discovered", SECRET)).cast("long").alias("n_secret"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -175,6 +175,22 @@ def test_one_word_labels_discover_identifiers(spark):
     assert not got[102].discovered
 
 
+def test_secrets_behind_telling_words_lead_to_others(spark):
+    # made-up secrets; the word "credential" is learned from values that also stand behind "token"
+    keys = [random.Random(i).randbytes(20).hex() for i in range(12)]
+    rows = [(i, f'set token = "{key}" now') for i, key in enumerate(keys[:6])]
+    rows += [(20 + i, f"the credential {key.upper()}.") for i, key in enumerate(keys[:8])]
+    rows += [(40, f"see commit {keys[8]}"), (41, f"open https://example.com/token/{keys[9]}"), (42, "the key 2024-results"),
+             (43, "token abcdefghijklmnopqrst"), (44, f"API_KEY={keys[10]}=="), (45, f"token {keys[11]}@example.com")]
+    found = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    texts = dict(rows)
+    got = {i: [(s.kind, texts[i][s.start:s.end]) for s in r.discovered] for i, r in found.items()}
+    assert all(got[i] == [("secret", keys[i])] for i in range(6))
+    assert all(got[20 + i] == [("secret", keys[i].upper())] for i in range(8))
+    assert got[44] == [("secret", keys[10] + "==")]
+    assert not any(got[i] for i in (40, 41, 42, 43, 45))
+
+
 def _ids(text, end):
     encoder = tokens.encoder(tokens.vocabulary_json())
     return array("I", [*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, end])
