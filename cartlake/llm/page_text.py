@@ -1,8 +1,9 @@
 """Main text of web pages: flat text blocks classified by a decision tree.
 
 A page is read as a flat list of text blocks. The tree looks at a block's number of words
-and share of linked words, at those of its two neighbours, and at the kind of container
-it stands in. It is trained by Spark on a small table of labelled blocks.
+and share of linked words, at those of the two blocks before and the two behind it, and at
+the kind of container it stands in, where its tags tell. It is trained by Spark on a small
+table of labelled blocks.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm.batches import small_batches
-from cartlake.llm.labelled_blocks import LABELLED_PAGES
+from cartlake.llm.labelled_blocks import labelled_pages
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -111,24 +112,25 @@ def text_blocks(html: str) -> list[tuple[str, int, int, int]]:
 
 
 def block_features(blocks: list[tuple[str, int, int, int]]) -> list[list[float]]:
-    """Words and link density of each block and its neighbours, and its containers."""
+    """Words and link density of each block and of two neighbours on either side, and its
+    containers. Beyond the ends of the page stand blocks without words."""
     own = [[float(words), linked / words] for _, words, linked, _ in blocks]
-    around = [[0.0, 0.0], *own, [0.0, 0.0]]
-    return [around[i + 1] + around[i] + around[i + 2] + [float(block[3] & _MAIN > 0), float(block[3] & _SIDE > 0)]
-            for i, block in enumerate(blocks)]
+    around = [[0.0, 0.0]] * 2 + own + [[0.0, 0.0]] * 2
+    return [[value for near in around[i:i + 5] for value in near]
+            + [float(block[3] & _MAIN > 0), float(block[3] & _SIDE > 0)] for i, block in enumerate(blocks)]
 
 
 def labelled_rows() -> list[tuple[float, list[float]]]:
     """Label and features of every block of the labelled pages."""
     rows = []
-    for page in LABELLED_PAGES:
+    for page in labelled_pages():
         blocks = text_blocks("".join(html for _, html in page))
         labels = [float(label) for label, html in page for _ in text_blocks(html)]
         rows += list(zip(labels, block_features(blocks), strict=True))
     return rows
 
 
-def train_tree(spark: SparkSession, depth: int = 5) -> tuple:
+def train_tree(spark: SparkSession, depth: int = 8) -> tuple:
     """The fitted tree as nested ``(feature, threshold, left, right)``, leaves as booleans."""
     table = spark.createDataFrame([(y, Vectors.dense(x)) for y, x in labelled_rows()], ["label", "features"])
     model = DecisionTreeClassifier(maxDepth=depth, seed=1).fit(table.coalesce(1))

@@ -15,7 +15,7 @@ from cartlake.llm.decontamination import benchmark_leaks
 from cartlake.llm.language import identify_languages, train_languages
 from cartlake.llm.line_templates import drop_recurring_lines
 from cartlake.llm.packing import pack, pack_documents
-from cartlake.llm.page_text import extract_pages
+from cartlake.llm.page_text import block_features, extract_pages, is_main, text_blocks, train_tree
 from cartlake.llm.personal_data import find_personal_data, regular_spans
 from cartlake.llm.queries import document_languages
 from cartlake.llm.token_files import decode_levels, encode_levels, read_shards, add_starts, read_tokens, token_at, write_token_files
@@ -139,6 +139,42 @@ def test_articles_in_page_wide_containers(spark, wrapper):
     assert extract_pages(pages).first().text == "Old bridge\nThe bridge is closed."
 
 
+def _split_features(tree):
+    return set() if isinstance(tree, bool) else {tree[0]} | _split_features(tree[2]) | _split_features(tree[3])
+
+
+def test_pages_without_telling_names_are_judged_by_their_neighbours(spark):
+    # made-up pages, none of them in the training table; True marks the article
+    snow = ("Snow fell on the pass during the night and the road crews were out before dawn to clear it. "
+            "By noon the first lorries could go up again.")
+    tea = "Drivers who had slept in their cabs were given tea and bread by the people of the village, as they are every winter."
+    link = "<div><a href='/{0}'>{0}</a></div>".format
+    pages = [
+        [(False, f"<div class='masthead'>{link('Start')}{link('News')}{link('Video and pictures')}</div>"),
+         (True, f"<div><h1>Snow closes the pass</h1><p>{snow}</p><p>{tea}</p><p>It will be better soon.</p><p>{snow}</p></div>"),
+         (False, f"<div class='colophon'><p>© 2024 Mountain News. No part may be copied.</p>{link('Imprint')}</div>")],
+        [(False, "<table><tr><td><a href='/1'>Shop</a></td><td><a href='/2'>My basket</a></td></tr></table>"),
+         (True, f"<div><h2>Winter on the road</h2><p>{tea}</p><p>Drive safely.</p><p>{snow}</p><p>{tea}</p></div>"),
+         (False, f"<div>Get our letter every week</div>{link('Terms')}{link('Privacy')}<div>© Mountain News</div>")],
+        [(False, link("Start") + link("All news")),
+         (True, f"<div><p>{snow}</p><p>{tea}</p><h3>What next?</h3><p>{snow}</p></div>"),
+         (False, f"{link('Older story')}{link('Newer story')}<div>Printed on recycled paper.</div>")]]
+    tree = train_tree(spark)
+    assert _split_features(tree) & {0, 1, 2, 3, 6, 7, 8, 9}
+    for page in pages:
+        labels = [label for label, html in page for _ in text_blocks(html)]
+        blocks = text_blocks("".join(html for _, html in page))
+        assert [is_main(tree, features) for features in block_features(blocks)] == labels
+
+
+def test_short_and_linked_blocks_of_an_article_stay(spark):
+    html = ("<body><nav><a href='/'>Home</a></nav><article><h1>Links</h1><ul><li><a href='/a'>Map</a><li><a href='/b'>Road office</a></ul>"
+            "<p>So.<p><a href='/c'>Buses</a><p>Drive safely.</article><footer>us</footer>")
+    pages = spark.createDataFrame([(1, "u", html)], "page_id long, url string, html string")
+    assert extract_pages(pages).first().text == "Links\nMap\nRoad office\nSo.\nBuses\nDrive safely."
+    assert extract_pages(pages.limit(0)).count() == 0
+
+
 def test_regular_forms_equal_plain_patterns():
     # made-up identifiers in awkward places
     text = ("a@b.co_x@y.zz @@ q@q a.b+c@d-e.f.g. 1.2.3.4.5.6.7.8 300.1.1.1 1.2.3; 4111 1111-1111 1111; 4111111111111112; "
