@@ -62,29 +62,39 @@ def _sum_money(c: Column) -> Column:
 
 
 def daily_kpis(tx: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = 90) -> DataFrame:
-    """Sixteen order, customer and revenue metrics per UTC day."""
-    done = completed()
-    daily = (
+    """Sixteen order, customer and revenue metrics per UTC day.
+
+    Each order counts towards its customer and its product. Those are summed up per day
+    first, so that distinct customers and products become plain counts: two rows per order
+    before the map-side aggregate, where three distinct counts would make four."""
+    done, by_customer = completed(), F.col("of.kind") == "customer"
+    amount, hour = F.when(done, F.col("total_amount")), F.col("transaction_hour")
+    category = F.col("revenue_category")
+    counts = {
+        "total_orders": F.lit(True), "completed_orders": done,
+        "returned_orders": F.col("status") == "returned", "refunded_orders": F.col("status") == "refunded",
+        "weekend_orders": F.col("is_weekend"), "business_hours_orders": hour.between(9, 17),
+        "high_value_orders": category == "high", "medium_value_orders": category == "medium",
+        "low_value_orders": category == "low", "amounts": amount.isNotNull(),
+    }
+    of = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id")) for kind in ("customer", "product")])
+    per_id = (
         lookback(tx, as_of, days)
-        .groupBy(F.to_date("transaction_date").alias("date"))
-        .agg(
-            F.count(F.lit(1)).alias("total_orders"),
-            F.count_if(done).alias("completed_orders"),
-            F.count_if(F.col("status") == "returned").alias("returned_orders"),
-            F.count_if(F.col("status") == "refunded").alias("refunded_orders"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-            F.count_distinct(F.when(done, F.col("customer_id"))).alias("paying_customers"),
-            _sum_money(F.when(done, F.col("total_amount"))).alias("revenue"),
-            avg_double(F.when(done, F.col("total_amount"))).alias("avg_order_value"),
-            F.coalesce(F.sum(F.when(done, F.col("quantity"))), F.lit(0)).cast("long")
-            .alias("units_sold"),
-            F.count_distinct("product_id").alias("unique_products_sold"),
-            F.count_if("is_weekend").alias("weekend_orders"),
-            F.count_if(F.col("transaction_hour").between(9, 17)).alias("business_hours_orders"),
-            F.count_if(F.col("revenue_category") == "high").alias("high_value_orders"),
-            F.count_if(F.col("revenue_category") == "medium").alias("medium_value_orders"),
-            F.count_if(F.col("revenue_category") == "low").alias("low_value_orders"),
-        )
+        .select("*", F.explode(of).alias("of"))
+        .groupBy(F.to_date("transaction_date").alias("date"), "of")
+        .agg(*[F.count_if(by_customer & rule).alias(name) for name, rule in counts.items()],
+             F.sum(F.when(by_customer, amount)).alias("amount"),
+             F.sum(F.when(by_customer & done, F.col("quantity"))).alias("units"))
+    )
+    known = F.col("of.id").isNotNull()
+    daily = per_id.groupBy("date").agg(
+        *[F.sum(name).alias(name) for name in counts],
+        F.count_if(known & by_customer).alias("unique_customers"),
+        F.count_if(known & by_customer & (F.col("completed_orders") > 0)).alias("paying_customers"),
+        F.count_if(known & ~by_customer).alias("unique_products_sold"),
+        _sum_money("amount").alias("revenue"),
+        (F.sum("amount").cast("double") / F.sum("amounts")).alias("avg_order_value"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units_sold"),
     )
     return daily.select(
         "date", "total_orders", "completed_orders", "returned_orders", "refunded_orders",
