@@ -13,7 +13,8 @@ stored result covers every key once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,20 @@ def run_to_sink(df: DataFrame, path: str, checkpoint: str, mode: str = "append",
     query.awaitTermination()
 
 
+@contextmanager
+def sessions_merged_early(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block merge a key's events into sessions before they are
+    shuffled, so a customer with very many events sends few rows to one task. The
+    session's own setting comes back afterwards."""
+    name = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def close_bounded(spark: SparkSession, emitted_path: str, schema: T.StructType,
                   batch_result: DataFrame, key: Sequence[str]) -> DataFrame:
     """Emitted rows plus the batch rows for keys the stream has not emitted.
@@ -211,7 +226,8 @@ def stream_sessions(spark: SparkSession, root: str, gap: str = "30 minutes",
     base = work_path(spark, "stream-sessions")
     clicks = table_stream(spark, root, "clickstream", CLICKSTREAM.schema).withWatermark(
         "timestamp", delay)
-    run_to_sink(gap_sessions(clicks, gap), f"{base}/sessions", f"{base}/checkpoint")
+    with sessions_merged_early(spark):
+        run_to_sink(gap_sessions(clicks, gap), f"{base}/sessions", f"{base}/checkpoint")
     # Emitted sessions are final and leave each key in time order, so only a key's events
     # after its last emitted session can form sessions still open: a tail as long as the
     # watermark delay, not the whole history.

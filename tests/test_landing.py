@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from cartlake.contracts import DATASETS
 from cartlake.operators import landing, storage
 
 FILES = "path string, modification_time timestamp, length bigint, content binary"
@@ -15,19 +16,26 @@ def files(spark, items):
     return spark.createDataFrame(rows, FILES)
 
 
-def test_routing_and_extensions(spark):
-    df = files(spark, [(f"raw/{d}/date=2025-01-15/file.{e}", b"")
-                       for d, e in [("transactions", "csv"), ("products", "json"),
-                                    ("clickstream", "json"), ("reviews", "csv")]]
-               + [("raw/unknown/file.csv", b""), ("raw/transactions/file.json", b""),
-                  ("raw/transactions/file.CSV", b"")])
-    routed = {r.path: r.dataset for r in landing.route_files(df).collect()}
-    assert routed["raw/unknown/file.csv"] is None
-    assert routed["raw/reviews/date=2025-01-15/file.csv"] == "reviews"
-    fmt = {r.path: r.format_ok for r in landing.check_file_format(df).collect()}
-    assert fmt["raw/transactions/file.json"] is False
-    assert fmt["raw/transactions/file.CSV"] is False
-    assert fmt["raw/transactions/date=2025-01-15/file.csv"] is True
+def test_a_file_belongs_to_the_dataset_whose_folder_holds_it(spark):
+    expected = {
+        "lake/landing/north/reviews/2024/week 7.csv": "reviews",
+        "lake/reviews/from/products/list.json": "products",     # both folders: products is declared first
+        "lake/clickstream/transactions.csv": "clickstream",     # a file name is no folder
+        "reviews/top.csv": None,                                # nothing in front of the folder
+        "lake/old-reviews/a.csv": None,
+        "lake/Reviews/a.csv": None,
+        "": None,
+    }
+    routed = landing.route_files(files(spark, [(path, b"") for path in expected]))
+    assert {r.path: r.dataset for r in routed.collect()} == expected
+
+
+def test_only_the_declared_format_of_a_dataset_passes(spark):
+    endings = [".csv", ".json", ".jsonl", ".csv.gz", ".Json", "", "."]
+    paths = {f"lake/{name}/v1.2/part{end}": end == f".{contract.raw_format}"
+             for name, contract in DATASETS.items() for end in endings}
+    checked = landing.check_file_format(files(spark, [(path, b"") for path in [*paths, "lake/other/part.csv"]]))
+    assert {r.path: r.format_ok for r in checked.collect()} == paths
 
 
 def test_csv_headers_in_any_order_with_quoted_newlines(spark):
