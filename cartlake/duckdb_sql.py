@@ -78,6 +78,8 @@ DEPENDS = {
     "status_distribution": ["clean"],
     "revenue_summary": ["clean"],
     "customer_cohorts": ["clean"],
+    "customer_churn": ["clean"],
+    "price_history": ["clean"],
     "attribute_orders": ["clean"],
     "revenue_restatements": ["clean"],
     "recover_rows": ["clean"],

@@ -152,3 +152,23 @@ def customer_cohorts(tx: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return cohorts.withColumn("cohort_size", size).select(
         "cohort_week", "weeks_since", "cohort_size", "active_customers",
         pct("active_customers", "cohort_size").alias("retention_pct"), "revenue")
+
+
+def customer_churn(tx: DataFrame, as_of: str = DEFAULT_AS_OF, min_orders: int = 3, factor: int = 3) -> DataFrame:
+    """Customers who have been silent for more than ``factor`` times their usual gap between
+    completed orders, with what they spent in the last year. The usual gap is the mean one;
+    customers with fewer than ``min_orders`` orders, or all at one time, have none.
+    ``missed_orders`` is the number of usual gaps since the last order."""
+    before, now = F.col("transaction_date") < as_of_lit(as_of), F.unix_seconds(as_of_lit(as_of))
+    last_year = F.col("transaction_date") >= as_of_lit(as_of) - F.expr("INTERVAL 365 DAYS")
+    per = tx.where((F.col("status") == "completed") & before).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.min("transaction_date").alias("first"),
+        F.max("transaction_date").alias("last_purchase"),
+        F.coalesce(F.sum(F.when(last_year, F.col("total_amount"))), F.lit(0)).cast(MONEY).alias("revenue_at_stake"))
+    silent, active = now - F.unix_seconds("last_purchase"), F.unix_seconds("last_purchase") - F.unix_seconds("first")
+    gaps = F.col("orders") - 1
+    return per.where((F.col("orders") >= min_orders) & (active > 0) & (silent * gaps > active * factor)).select(
+        "customer_id", "orders", "last_purchase",
+        F.call_function("div", active, gaps * 3600).alias("usual_gap_hours"),
+        F.call_function("div", silent, F.lit(86400)).alias("days_silent"),
+        F.call_function("div", silent * gaps, active).alias("missed_orders"), "revenue_at_stake")

@@ -490,3 +490,19 @@ def recommend_products(tx: DataFrame, n: int = 10, min_support: int = 5) -> Data
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
             .select("customer_id", "rank", "product_id", "score"))
+
+
+def price_history(tx: DataFrame) -> DataFrame:
+    """What each product sold for, week by week: the mean price of a completed unit and the
+    units sold, each with its change from the product's last week with sales. Weeks start on
+    Monday. Facts shuffle once, as one row per product and week."""
+    cents = F.sum((F.col("price") * F.col("quantity") * 100).cast("long"))
+    weekly = (tx.where((F.col("status") == "completed") & F.col("transaction_date").isNotNull())
+              .groupBy("product_id", F.trunc("transaction_date", "week").alias("week"))
+              .agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").cast("long").alias("units"), cents.alias("cents")))
+    mean = F.call_function("div", F.col("cents") * 2 + F.col("units"), F.col("units") * 2)  # rounded half up
+    before = Window.partitionBy("product_id").orderBy("week")
+    return (weekly.withColumn("mean_price", (mean.cast("decimal(20,0)") / 100).cast("decimal(18,2)"))
+            .select("product_id", "week", "orders", "units", "mean_price",
+                    (F.col("mean_price") - F.lag("mean_price").over(before)).cast("decimal(18,2)").alias("price_change"),
+                    (F.col("units") - F.lag("units").over(before)).alias("units_change")))

@@ -191,24 +191,19 @@ def check_range(df: DataFrame, table: str, column: str, lo: float = 1, hi: float
 
 def check_references(child: DataFrame, parent: DataFrame, key: str, child_table: str,
                      parent_table: str) -> DataFrame:
-    """Child rows whose key is null or matches no parent row (a left anti join; the
-    parent side is reduced to its distinct keys first)."""
-    parents = parent.select(key).where(F.col(key).isNotNull()).distinct()
-    orphans = child.select(key).join(parents, key, "left_anti").agg(
-        F.count(F.lit(1)).alias("orphans"))
-    rows = child.agg(F.count(F.lit(1)).alias("child_rows"))
-    return _one_row_join(rows, orphans).select(
+    """Child rows whose key is null or matches no parent row. The child is read once and
+    counted per key before the join, so a key with very many rows travels as one."""
+    parents = parent.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_known", F.lit(True))
+    counts = child.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).join(parents, key, "left").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("child_rows"),
+        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_n"))), F.lit(0)).alias("orphans"))
+    return counts.select(
         F.lit(child_table).alias("child_table"), F.lit(parent_table).alias("parent_table"),
         F.lit(key).alias("key_column"), "child_rows", "orphans",
         (F.col("orphans") == 0).alias("passed"),
     )
 
 
-def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Put two one-row aggregates side by side."""
-    return left.withColumn("_k", F.lit(1)).join(right.withColumn("_k", F.lit(1)), "_k").drop("_k")
-
-
 def transaction_rules(as_of: str = DEFAULT_AS_OF) -> list[tuple[str, Column]]:
     """Documented rules on cleaned transactions: (name, violation). Nulls never violate."""
     return [

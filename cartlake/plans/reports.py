@@ -113,6 +113,10 @@ def customer_ltv(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_ltv(customer_metrics(spark, root))
 
 
+def customer_churn(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return customers.customer_churn(open_lake(spark, root, as_of).transactions(), as_of)
+
+
 def customer_cohorts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return customers.customer_cohorts(open_lake(spark, root, as_of).transactions(), as_of)
 
@@ -163,6 +167,10 @@ def enrich_products(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     return products.enrich_products(lake.products(), lake.transactions(), as_of, days)
 
 
+def price_history(spark: SparkSession, root: str) -> DataFrame:
+    return products.price_history(open_lake(spark, root).transactions())
+
+
 def forecast_demand(spark: SparkSession, root: str, as_of: str = "2025-03-02 00:00:00") -> DataFrame:
     """The 30 days after ``as_of``; the default leaves them in the lake, to compare with."""
     lake = open_lake(spark, root, as_of)

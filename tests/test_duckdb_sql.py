@@ -74,6 +74,8 @@ JOBS = {
     "status_distribution": reports.status_distribution,
     "revenue_summary": reports.revenue_summary,
     "customer_cohorts": reports.customer_cohorts,
+    "customer_churn": reports.customer_churn,
+    "price_history": reports.price_history,
     "attribute_orders": reports.attribute_orders,
     "revenue_restatements": reports.revenue_restatements,
     "recover_rows": reports.recover_rows,

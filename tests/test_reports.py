@@ -151,3 +151,19 @@ def test_scorecard_flags_nulls_duplicates_and_orphans(spark):
     assert rows[("products", "completeness", "rating")].passed is False
     assert rows[("clickstream", "freshness", "timestamp")].passed
     assert not rows[("reviews", "completeness", "review_date")].passed
+
+
+def test_customers_silent_for_long_are_at_risk(spark):
+    from decimal import Decimal
+
+    # made-up orders: (customer, day in January 2025, status)
+    orders = [("weekly", 1, "completed"), ("weekly", 8, "completed"), ("weekly", 15, "completed"),
+              ("monthly", 1, "completed"), ("monthly", 30, "completed"), ("monthly", 31, "returned"),
+              ("still", 1, "completed"), ("still", 15, "completed"), ("still", 29, "completed"),
+              ("once", 2, "completed"), ("once", 2, "completed"), ("once", 2, "completed")]
+    tx = spark.createDataFrame([(c, f"2025-01-{d:02} 12:00:00", s, Decimal("10.00")) for c, d, s in orders],
+                               "customer_id string, t string, status string, total_amount decimal(21,2)")
+    tx = tx.select("*", F.to_timestamp("t").alias("transaction_date"))
+    got = customers.customer_churn(tx, "2025-02-12 12:00:00").drop("last_purchase").collect()
+    assert [tuple(r) for r in got] == [("weekly", 3, 168, 28, 4, Decimal("30.00"))]
+    assert customers.customer_churn(tx.limit(0)).count() == 0
