@@ -148,12 +148,21 @@ def scan_range(table: DataFrame, start: str, end: str,
     return table.where(day.between(date_lit(start), date_lit(end))).select(*columns)
 
 
+def processed_table(spark: SparkSession, root: str, stored: str | None) -> str:
+    """The path of a processed transaction table: ``stored`` where it is given, else a new
+    one cleaned from the lake's raw rows."""
+    if stored is None:
+        stored = work_path(spark, "processed-transactions")
+        transaction_etl(spark, root, target=stored)
+    return stored
+
+
 def scan_table(spark: SparkSession, root: str, start: str = "2025-02-01",
                end: str = "2025-02-07",
-               columns=("transaction_id", "customer_id", "total_amount", "status")) -> DataFrame:
-    target = work_path(spark, "processed-transactions")
-    transaction_etl(spark, root, target=target)
-    table = read_processed(spark, target, CLEAN_SCHEMA)
+               columns=("transaction_id", "customer_id", "total_amount", "status"),
+               stored: str | None = None) -> DataFrame:
+    """Chosen columns of the days in range, from the table at ``stored`` or a new one."""
+    table = read_processed(spark, processed_table(spark, root, stored), CLEAN_SCHEMA)
     return scan_range(table, start, end, columns)
 
 
@@ -205,9 +214,9 @@ def refresh_table_partitions(spark: SparkSession, name: str, partition_by=DAY_PA
     return spark.table(name).groupBy(*partition_by).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def refresh_partitions(spark: SparkSession, root: str) -> DataFrame:
-    target = work_path(spark, "processed-transactions")
-    transaction_etl(spark, root, target=target)
+def refresh_partitions(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    """Register the table at ``stored``, or a new one, and list its day partitions."""
+    target = processed_table(spark, root, stored)
     register_partitioned_table(spark, "processed_transactions", target, CLEAN_SCHEMA)
     refresh_table_partitions(spark, "processed_transactions")
     return refresh_table_partitions(spark, "processed_transactions").select(
@@ -314,11 +323,10 @@ REPROCESS_COLUMNS = ("transaction_id", "customer_id", "product_id", "quantity",
                      "total_amount", "transaction_date", "status", "revenue_category")
 
 
-def reprocess_date(spark: SparkSession, root: str, day: str = "2025-02-15") -> DataFrame:
-    lake = open_lake(spark, root)
-    target = work_path(spark, "processed-transactions")
-    run_transaction_etl(spark, lake.raw("transactions"), target)
-    return reprocess_day(spark, lake.raw("transactions"), target, day)
+def reprocess_date(spark: SparkSession, root: str, day: str = "2025-02-15",
+                   stored: str | None = None) -> DataFrame:
+    """Rebuild one day of the table at ``stored``, or of a new one, from the raw rows."""
+    return reprocess_day(spark, open_lake(spark, root).raw("transactions"), processed_table(spark, root, stored), day)
 
 
 def log_notify(summary: dict) -> None:

@@ -203,3 +203,18 @@ def test_lake_refresh_stops_after_a_failing_stage(spark, sf0001):
     assert all(status[s] == "skipped" for s in ("conform_products", "conform_clickstream",
                                                   "conform_reviews", "quality_suite",
                                                   "publish_curated"))
+
+
+def test_jobs_use_a_stored_table_instead_of_building_one(spark, sf0001, monkeypatch):
+    stored = work_path(spark, "test-stored-transactions")
+    rows = etl.transaction_etl(spark, sf0001, target=stored).count()
+    expected = sorted(map(tuple, etl.scan_table(spark, sf0001).collect()))
+
+    def never(*args, **kwargs):
+        raise AssertionError("the stored table was there")
+
+    monkeypatch.setattr(etl, "transaction_etl", never)
+    assert sorted(map(tuple, etl.scan_table(spark, sf0001, stored=stored).collect())) == expected
+    assert etl.refresh_partitions(spark, sf0001, stored=stored).agg({"row_count": "sum"}).first()[0] == rows
+    etl.reprocess_date(spark, sf0001, stored=stored)
+    assert etl.read_processed(spark, stored).count() == rows
