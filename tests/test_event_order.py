@@ -83,3 +83,17 @@ def test_pairs_are_counted_in_parts(spark):
     counts = [pd.concat(list(products._pair_counts_in_partition(31, held_rows=held)(iter(batches))))
               .groupby(["a", "b"])["support"].sum() for held in (50, 10**6)]
     assert counts[0].equals(counts[1]) and len(counts[0]) > 100
+
+
+def test_counting_pairs_of_many_products_takes_little_memory():
+    import tracemalloc
+
+    import pandas as pd
+
+    # made-up baskets, one of them with every product
+    rows = pd.DataFrame({"customer_id": ["all"] * 4000 + ["b"] * 3, "idx": [*range(4000), 1, 2, 3]})
+    tracemalloc.start()
+    pairs = sum(len(part) for part in products._pair_counts_in_partition(4000)(iter([rows])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pairs == 4000 * 3999 // 2 and peak < 200e6
