@@ -97,3 +97,13 @@ def test_counting_pairs_of_many_products_takes_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert pairs == 4000 * 3999 // 2 and peak < 200e6
+
+
+def test_recommendations_do_not_depend_on_how_products_are_dealt(spark):
+    # made-up baskets
+    rng = random.Random(5)
+    rows = [(f"c{i:02d}", f"p{rng.randrange(30):02d}", "completed") for i in range(50) for _ in range(6)]
+    tx = spark.createDataFrame(rows, "customer_id string, product_id string, status string")
+    few, many = (sorted(map(tuple, products.recommend_products(tx, 3, 2, tiles=tiles, cells=cells).collect()))
+                 for tiles, cells in ((1, 10 ** 6), (2, 100)))
+    assert few == many and len(few) > 100
