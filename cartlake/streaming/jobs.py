@@ -33,11 +33,13 @@ STREAM_TX_COLUMNS = ("transaction_id", "customer_id", "product_id", "quantity",
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType,
                  max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table in a folder, oldest first."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    """Stream one table of a folder, oldest files first, whether it is a single Parquet file
+    or a folder of them."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # a stream takes a single file only by a pattern; this one matches just the table's name
+    return reader.parquet(f"{literal_path(folder.rstrip('/'))}/{table}.parque[t]")
 
 
 def run_to_sink(df: DataFrame, path: str, checkpoint: str, mode: str = "append",

@@ -4,6 +4,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from cartlake.contracts import CLICKSTREAM
 from cartlake.operators import clickstream
 from cartlake.plans.lake import open_lake
 from cartlake.session import work_path
@@ -54,6 +55,19 @@ def test_stream_kpis_on_a_driver_east_of_utc(spark, sf0001, monkeypatch):
         time.tzset()
 
 
+def test_streams_read_tables_of_several_files(spark, sf0001):
+    root = work_path(spark, "test-many-files")
+    for table in ("transactions", "clickstream"):
+        (spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3)
+         .write.parquet(f"{root}/{table}.parquet"))
+    for stream in (jobs.stream_transactions, jobs.stream_kpis):
+        assert stream(spark, root).count() == stream(spark, sf0001).count() > 0
+    clicks = jobs.table_stream(spark, root, "clickstream", CLICKSTREAM.schema)
+    jobs.run_to_sink(clicks, f"{root}/out", f"{root}/checkpoint")
+    assert spark.read.schema(CLICKSTREAM.schema).parquet(f"{root}/out").count() == \
+        spark.read.parquet(f"{sf0001}/clickstream.parquet").count()
+
+
 def _land_clicks(spark, folder, events):
     """One more file of made-up events ``(customer, time, type)`` in a landing folder."""
     rows = [(customer, f"s-{customer}", time, kind) for customer, time, kind in events]
