@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+import pytest
+
 from cartlake.operators import cleaning, sales
 
 RAW = ("transaction_id string, customer_id string, product_id string, quantity string, "
@@ -121,3 +123,19 @@ def test_mask_pii(spark):
     assert rows[0].customer_id == hashlib.sha256(b"saltcust_1").hexdigest()
     assert rows[0].ip_address == "10.1.2.0" and rows[0].user_agent is None
     assert rows[1].customer_id is None and rows[1].ip_address is None
+
+
+def _conformed_events(spark, root):
+    return cleaning.conform_clickstream(spark.read.parquet(f"{root}/clickstream.parquet"))
+
+
+EVENT_JOBS = [
+    _conformed_events,
+]
+
+
+@pytest.mark.parametrize("job", EVENT_JOBS)
+def test_repeated_events_collapse_after_they_are_dealt(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    before_dealing = plan.split("REPARTITION_BY_COL", 1)[1].split("Scan parquet")[0]
+    assert "HashAggregate" not in before_dealing
