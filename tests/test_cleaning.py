@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from cartlake.operators import cleaning, sales
+from cartlake.plans import reports
 
 RAW = ("transaction_id string, customer_id string, product_id string, quantity string, "
        "price string, total_amount string, transaction_date string, status string, "
@@ -131,6 +132,7 @@ def _conformed_events(spark, root):
 
 EVENT_JOBS = [
     _conformed_events,
+    reports.clickstream_rollup,
 ]
 
 
