@@ -133,6 +133,7 @@ def _conformed_events(spark, root):
 EVENT_JOBS = [
     _conformed_events,
     reports.clickstream_rollup,
+    reports.session_metrics,
 ]
 
 
