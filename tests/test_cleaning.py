@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from cartlake.operators import cleaning, sales
-from cartlake.plans import reports
+from cartlake.plans import checks, reports
 
 RAW = ("transaction_id string, customer_id string, product_id string, quantity string, "
        "price string, total_amount string, transaction_date string, status string, "
@@ -134,6 +134,7 @@ EVENT_JOBS = [
     _conformed_events,
     reports.clickstream_rollup,
     reports.session_metrics,
+    checks.quality_scorecard,
 ]
 
 
