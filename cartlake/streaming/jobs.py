@@ -25,7 +25,7 @@ from cartlake.functions.calendar import DEFAULT_AS_OF
 from cartlake.operators import cleaning
 from cartlake.operators.clickstream import FUNNEL_STAGES
 from cartlake.session import use_utc, work_path
-from cartlake.sources.files import decoded_path, literal_path, read_csv_text, write_partition
+from cartlake.sources.files import decoded_path, literal_path, read_csv_text, write_partition, write_partitioned
 
 STREAM_TX_COLUMNS = ("transaction_id", "customer_id", "product_id", "quantity", "price",
                      "total_amount", "transaction_date", "status", "revenue_category")
@@ -262,7 +262,7 @@ def merge_batch(spark: SparkSession, batch_clean: DataFrame, table: str, staging
     parts = ("year", "month", "day")
     batch = batch_clean.select(*INGEST_COLUMNS)
     if not _exists(spark, table):
-        cleaning.deduplicate(batch).write.mode("overwrite").partitionBy(*parts).parquet(table)
+        write_partitioned(cleaning.deduplicate(batch), table, parts)
         return
     stored = spark.read.parquet(table).select(*INGEST_COLUMNS)
     ids = batch.select("transaction_id").distinct()
@@ -276,10 +276,9 @@ def merge_batch(spark: SparkSession, batch_clean: DataFrame, table: str, staging
     old = local.join(ids, "transaction_id", "left_semi")
     winners = cleaning.deduplicate(batch.unionByName(old))
     keep = local.join(ids, "transaction_id", "left_anti")
-    keep.unionByName(winners).write.mode("overwrite").partitionBy(*parts).parquet(staging)
+    write_partitioned(keep.unionByName(winners), staging, parts)
     staged = spark.read.parquet(staging).select(*INGEST_COLUMNS)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(table))
+    write_partitioned(staged, table, parts, dynamic=True)
     # Days whose last row moved to another date. They are emptied after that row is stored,
     # so a batch that stops in between and runs again finds both and keeps one.
     refilled = {_partition_key(r) for r in staged.select(*parts).distinct().collect()}
@@ -338,9 +337,11 @@ def ingest_incremental(spark: SparkSession, landing: str, table: str, checkpoint
         verdicts = landing_checks.validate_files(files, known).persist()
         good = [literal_path(r[0]) for r in verdicts.where("valid").select("path").collect()]
         rows = read_csv_text(sess, good, RAW_COLUMNS)
-        clean = cleaning.clean_transactions(rows, as_of)
-        merge_batch(sess, clean.select(*INGEST_COLUMNS), table,
-                    f"{checkpoint}-staging/batch-{batch_id}")
+        clean = cleaning.clean_transactions(rows, as_of).select(*INGEST_COLUMNS)
+        # merging reads the batch several times, the files are parsed and cleaned once
+        staging = f"{checkpoint}-staging/batch-{batch_id}"
+        clean.write.mode("overwrite").parquet(f"{staging}-rows")
+        merge_batch(sess, sess.read.schema(clean.schema).parquet(f"{staging}-rows"), table, staging)
         if ledger:
             landing_checks.new_ledger_rows(verdicts, known, F.lit(as_of).cast("timestamp")) \
                 .write.mode("append").parquet(ledger)
