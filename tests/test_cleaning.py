@@ -143,3 +143,14 @@ def test_repeated_events_collapse_after_they_are_dealt(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     before_dealing = plan.split("REPARTITION_BY_COL", 1)[1].split("Scan parquet")[0]
     assert "HashAggregate" not in before_dealing
+
+
+@pytest.mark.parametrize("job", [reports.clickstream_rollup])
+def test_tasks_that_compare_events_follow_their_number(spark, sf0001, job, monkeypatch):
+    events = spark.read.parquet(f"{sf0001}/clickstream.parquet").count()
+    before = sorted(map(str, job(spark, sf0001).collect()))
+    monkeypatch.setattr(cleaning, "EVENTS_PER_TASK", 100)
+    dealt = job(spark, sf0001)
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert f", {-(-events // 100)}), REPARTITION_BY_NUM" in plan
+    assert sorted(map(str, dealt.collect())) == before
