@@ -145,7 +145,8 @@ def test_repeated_events_collapse_after_they_are_dealt(spark, sf0001, job):
     assert "HashAggregate" not in before_dealing
 
 
-@pytest.mark.parametrize("job", [reports.clickstream_rollup, reports.session_metrics])
+@pytest.mark.parametrize("job", [reports.clickstream_rollup, reports.session_metrics,
+                                 checks.quality_scorecard])
 def test_tasks_that_compare_events_follow_their_number(spark, sf0001, job, monkeypatch):
     events = spark.read.parquet(f"{sf0001}/clickstream.parquet").count()
     before = sorted(map(str, job(spark, sf0001).collect()))
