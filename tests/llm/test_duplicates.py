@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cartlake.llm import exact_duplicates as exact
 from cartlake.llm.components import components
@@ -95,9 +96,11 @@ def test_components_of_chains_stars_and_loops(spark):
     assert {r.node: r.root for r in got} == {x: r for x, r in expected.items() if x != r}
 
 
-@pytest.mark.parametrize(("length", "crowded"), [(256, 10_000), (400, 10_000), (400, 1)])
-def test_repeated_spans_equal_comparing_all_strings(spark, odd_docs, monkeypatch, length, crowded):
+@pytest.mark.parametrize(("length", "crowded", "frequent"), [
+    (256, 10_000, 10_000), (400, 10_000, 10_000), (400, 1, 10_000), (400, 10_000, 1)])
+def test_repeated_spans_equal_comparing_all_strings(spark, odd_docs, monkeypatch, length, crowded, frequent):
     monkeypatch.setattr(repeated_spans, "CROWDED", crowded)
+    monkeypatch.setattr(repeated_spans, "FREQUENT", frequent)
     shared, other = prose(20, 120), prose(21, 90)
     rows = [(200, prose(22, 80) + shared + prose(23, 10)), (201, shared + other), (202, prose(24, 30) + other + shared),
             (203, shared[:length]), (204, shared[1:length]), (205, other + other), (206, "ab" * 400)]
@@ -117,5 +120,25 @@ def test_repeated_spans_equal_comparing_all_strings(spark, odd_docs, monkeypatch
     assert all(r.n_bytes - len(r.kept) == sum(s.end - s.start for s in r.removed) for r in got)
 
 
+def test_places_of_a_frequent_passage_stay_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "FREQUENT", 100)
+    passage = prose(30, 150)
+    # the passage in 300 texts, and without its first bytes in 40 more
+    rows = [(i, (prose(1000 + i, 5) + passage[10 * max(0, i - 299):]).encode()) for i in range(340)]
+    texts = spark.createDataFrame(rows, "row long, content binary")
+    joined = []
+    join = type(texts).join
+
+    def watched(left, right, on=None, how=None):
+        if on == ["anchor", "run"] and how is None:
+            joined.append(left.groupBy("anchor", "run").count().agg(F.max("count")).first()[0])
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(type(texts), "join", watched)
+    spans = repeated_spans.repeated_spans(texts, 400)
+    assert spans.select("row").distinct().count() == 340
+    assert joined and max(x or 0 for x in joined) <= 100
+
+
 def test_merge_spans():
     assert merge_spans([(5, 9), (0, 3), (3, 4), (8, 12)]) == [[0, 4], [5, 12]]
